@@ -113,3 +113,9 @@ def problem_summary(id_: Column | str, title: Column | str, description: Column
         F.concat(F.lit("Difficulty: "), _col(difficulty_label)),
         F.concat(F.lit("URL: "), _col(url)),
     )
+
+
+def whitespace_sql() -> str:
+    """The trimmed white-space set as a SQL string expression of ``chr`` calls,
+    for reference SQL."""
+    return "(" + " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE) + ")"

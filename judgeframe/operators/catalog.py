@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from judgeframe.functions.labels import label_difficulty
-from judgeframe.functions.text import extract_title
+from judgeframe.functions.text import extract_title, whitespace_sql
 from judgeframe.operators.ranking import rank_within
 
 PAGE_SIZE = 30
@@ -206,3 +206,93 @@ def completed_for_user(completions: DataFrame) -> DataFrame:
     return rank_within(completions, ["user_id"], [F.desc("completed_at"), F.asc("challenge_id")]).select(
         "user_id", "position", "challenge_id", "completed_at", "best_solution_id"
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the catalog queries return; tests compare the operators with it.
+_TITLES_SQL = f"""
+  SELECT *,
+    CASE WHEN starts_with(d, '# ') THEN
+      CASE WHEN strpos(d, chr(10)) > 0 THEN substring(d, 3, strpos(d, chr(10)) - 3) ELSE substring(d, 3) END
+    ELSE title END AS x_title,
+    CASE WHEN starts_with(d, '# ') THEN
+      CASE WHEN strpos(d, chr(10)) > 0 THEN substring(d, strpos(d, chr(10)) + 1) ELSE '' END
+    ELSE d END AS x_description
+  FROM (SELECT *, trim(description, {whitespace_sql()}) AS d FROM challenges)
+"""
+
+EXTRACT_TITLE_SQL = f"SELECT id, x_title AS title, x_description AS description FROM ({_TITLES_SQL})"
+
+LABEL_DIFFICULTY_SQL = """
+SELECT id, CASE difficulty WHEN 1 THEN 'Easy' WHEN 2 THEN 'Medium' WHEN 3 THEN 'Hard' ELSE 'Not tagged' END AS label
+FROM challenges
+"""
+
+COUNT_CHALLENGES_SQL = "SELECT count(*) AS count FROM challenges"
+
+USER_PROFILE_SQL = "SELECT id, username, true AS logged_in, '' AS avatar FROM users"
+
+LIST_USERS_SQL = """
+SELECT row_number() OVER (ORDER BY username, id) AS position, id, username, password, created_at, updated_at
+FROM users
+"""
+
+LIST_CHALLENGES_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC, id) AS position,
+       id, title, description, difficulty, test_count, created_at, updated_at
+FROM challenges
+"""
+
+CHALLENGES_PAGINATED_FIRST_PAGE_SQL = """
+SELECT CAST(position AS INTEGER) AS position, id, title, description, difficulty, test_count, created_at, updated_at
+FROM (SELECT row_number() OVER (ORDER BY test_count DESC, id) AS position, * FROM challenges)
+WHERE position BETWEEN 1 AND 30
+"""
+
+CATALOG_FIRST_PAGE_SQL = f"""
+WITH r AS (SELECT row_number() OVER (ORDER BY test_count DESC, id) AS rk, * FROM ({_TITLES_SQL})),
+p AS (SELECT * FROM r WHERE rk BETWEEN 1 AND 30)
+SELECT CAST(rk AS INTEGER) AS position, id, x_title AS title, x_description AS description, difficulty, test_count,
+       false AS has_prev, (SELECT count(*) FROM p) = 30 AS has_next,
+       CAST(0 AS BIGINT) AS prev_page, CAST(2 AS BIGINT) AS next_page, CAST(1 AS BIGINT) AS current_page
+FROM p
+"""
+
+CATALOG_ALL_PAGES_SQL = f"""
+WITH r AS (SELECT row_number() OVER (ORDER BY test_count DESC, id) AS rk, * FROM ({_TITLES_SQL}))
+SELECT id, CAST((rk - 1) // 30 + 1 AS BIGINT) AS page, CAST((rk - 1) % 30 + 1 AS INTEGER) AS position,
+       x_title AS title, x_description AS description, difficulty, test_count,
+       ((rk - 1) // 30 + 1) * 30 <= (SELECT count(*) FROM challenges) AS has_next
+FROM r
+"""
+
+TESTS_FOR_CHALLENGE_SQL = """
+SELECT challenge_id, row_number() OVER (PARTITION BY challenge_id ORDER BY id) AS position,
+       id, input_data, expected_output, created_at
+FROM challenge_tests
+"""
+
+TEST_DATA_BY_LENGTH_SQL = """
+SELECT challenge_id, row_number() OVER (PARTITION BY challenge_id ORDER BY length(input_data), id) AS position,
+       id, input_data AS input, expected_output AS output
+FROM challenge_tests
+"""
+
+SOLUTIONS_FOR_CHALLENGE_SQL = """
+SELECT challenge_id, row_number() OVER (PARTITION BY challenge_id ORDER BY created_at DESC, id) AS position,
+       id, user_id, code, language, status, runtime_info, created_at
+FROM solutions
+"""
+
+USER_SOLUTIONS_SQL = """
+SELECT user_id, challenge_id,
+       row_number() OVER (PARTITION BY user_id, challenge_id ORDER BY created_at DESC, id) AS position,
+       id, code, language, status, runtime_info, created_at
+FROM solutions
+"""
+
+COMPLETED_FOR_USER_SQL = """
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY completed_at DESC, challenge_id) AS position,
+       challenge_id, completed_at, best_solution_id
+FROM user_completed_challenges
+"""

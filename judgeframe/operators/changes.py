@@ -256,3 +256,82 @@ def update_passwords(users: DataFrame, account_requests: DataFrame) -> tuple[Dat
         )
     )
     return new_users, rejected
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the counter queries return; tests compare the operators with it.
+_DISTINCT_CHANGES_SQL = """
+  SELECT change_id, any_value(test_id) AS test_id, any_value(old_challenge_id) AS old_challenge_id,
+         any_value(new_challenge_id) AS new_challenge_id
+  FROM test_changes GROUP BY change_id
+"""
+
+_DELTAS_SQL = f"""
+  SELECT old_challenge_id AS challenge_id, -1 AS delta FROM ({_DISTINCT_CHANGES_SQL})
+  WHERE old_challenge_id IS NOT NULL AND (new_challenge_id IS NULL OR new_challenge_id <> old_challenge_id)
+  UNION ALL
+  SELECT new_challenge_id, 1 FROM ({_DISTINCT_CHANGES_SQL})
+  WHERE new_challenge_id IS NOT NULL AND (old_challenge_id IS NULL OR new_challenge_id <> old_challenge_id)
+"""
+
+APPLY_TEST_CHANGES_SQL = f"""
+SELECT c.id, c.title, c.description, c.difficulty,
+       CAST(c.test_count + COALESCE(d.delta, 0) AS BIGINT) AS test_count, c.created_at, c.updated_at
+FROM challenges c LEFT JOIN (SELECT challenge_id, sum(delta) AS delta FROM ({_DELTAS_SQL}) GROUP BY challenge_id) d
+  ON d.challenge_id = c.id
+"""
+
+TEST_COUNT_ON_INSERT_SQL = f"""
+SELECT c.id, CAST(c.test_count + COALESCE(n, 0) AS BIGINT) AS test_count
+FROM challenges c LEFT JOIN (
+  SELECT new_challenge_id, count(*) AS n FROM ({_DISTINCT_CHANGES_SQL})
+  WHERE old_challenge_id IS NULL AND new_challenge_id IS NOT NULL GROUP BY new_challenge_id) i
+  ON i.new_challenge_id = c.id
+"""
+
+TEST_COUNT_ON_DELETE_SQL = """
+SELECT c.id, CAST(c.test_count - COALESCE(n, 0) AS BIGINT) AS test_count
+FROM challenges c LEFT JOIN (
+  SELECT t.challenge_id, count(*) AS n FROM challenge_tests t
+  WHERE t.id IN (SELECT test_id FROM test_changes WHERE new_challenge_id IS NULL AND old_challenge_id IS NOT NULL)
+  GROUP BY t.challenge_id) d ON d.challenge_id = c.id
+"""
+
+TEST_COUNT_ON_MOVE_SQL = f"""
+WITH m AS (SELECT * FROM ({_DISTINCT_CHANGES_SQL})
+           WHERE old_challenge_id IS NOT NULL AND new_challenge_id IS NOT NULL
+             AND old_challenge_id <> new_challenge_id)
+SELECT c.id, CAST(c.test_count - (SELECT count(*) FROM m WHERE old_challenge_id = c.id)
+                  + (SELECT count(*) FROM m WHERE new_challenge_id = c.id) AS BIGINT) AS test_count
+FROM challenges c
+"""
+
+RECONCILE_TEST_COUNTS_SQL = """
+SELECT c.id, c.test_count AS stored, CAST(COALESCE(a.n, 0) AS BIGINT) AS actual,
+       c.test_count - COALESCE(a.n, 0) AS diff
+FROM challenges c LEFT JOIN (SELECT challenge_id, count(*) AS n FROM challenge_tests GROUP BY challenge_id) a
+  ON a.challenge_id = c.id
+WHERE c.test_count <> COALESCE(a.n, 0)
+"""
+
+STREAM_TEST_COUNTS_SQL = f"""
+WITH ids AS (
+  SELECT id AS challenge_id FROM challenges
+  UNION SELECT old_challenge_id FROM test_changes WHERE old_challenge_id IS NOT NULL
+  UNION SELECT new_challenge_id FROM test_changes WHERE new_challenge_id IS NOT NULL),
+a AS (SELECT challenge_id, count(*) AS n FROM challenge_tests GROUP BY challenge_id),
+d AS (SELECT challenge_id, sum(delta) AS delta FROM ({_DELTAS_SQL}) GROUP BY challenge_id)
+SELECT ids.challenge_id, CAST(COALESCE(a.n, 0) + COALESCE(d.delta, 0) AS BIGINT) AS test_count
+FROM ids LEFT JOIN a USING (challenge_id) LEFT JOIN d USING (challenge_id)
+"""
+
+UPDATE_PASSWORDS_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (request_id) request_id, user_id, password, requested_at FROM account_requests
+  WHERE kind = 'password' AND user_id IS NOT NULL AND password IS NOT NULL),
+one AS (SELECT user_id, any_value(password) AS pw, any_value(requested_at) AS at
+        FROM c GROUP BY user_id HAVING count(*) = 1)
+SELECT u.id, u.username, COALESCE(one.pw, u.password) AS password, u.created_at,
+       COALESCE(one.at, u.updated_at) AS updated_at
+FROM users u LEFT JOIN one ON one.user_id = u.id
+"""

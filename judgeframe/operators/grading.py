@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from judgeframe.functions.labels import COMPILE_ERROR_PREFIX, build_error_message
-from judgeframe.functions.text import outputs_match, trim_ws, mismatch_offsets
+from judgeframe.functions.text import mismatch_offsets, trim_ws, whitespace_sql
 from judgeframe.schemas import SUPPORTED_LANGUAGES
 
 
@@ -188,13 +188,14 @@ def _solution_stats(g: DataFrame) -> DataFrame:
 
 
 def verdict_frame(solutions: DataFrame, challenge_tests: DataFrame, runs: DataFrame,
-                  builds: DataFrame) -> tuple[DataFrame, DataFrame]:
+                  builds: DataFrame, pairs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-test results and a per-solution frame with everything verdicts need.
 
-    Both come from one solution-partitioned plan: the per-solution aggregate
-    reuses the window's partitioning, so it adds no shuffle.
+    Both come from one solution-partitioned plan (``graded_pairs``, or
+    ``pairs`` when already computed): the per-solution aggregate reuses the
+    window's partitioning, so it adds no shuffle.
     """
-    g = graded_pairs(solutions, challenge_tests, runs)
+    g = pairs if pairs is not None else graded_pairs(solutions, challenge_tests, runs)
     stats = _solution_stats(g)
     flags = _build_flags(builds)
     sol = solutions.select(F.col("id").alias("solution_id"), "language")
@@ -378,11 +379,7 @@ def challenge_acceptance(challenges: DataFrame, solutions: DataFrame, verdicts:
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what grade_outputs and submission_verdicts return; tests compare the
 # operators with it.
-_WS_SQL = "(" + " || ".join(
-    f"chr({cp})" for cp in (
-        9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
-    )
-) + ")"
+_WS_SQL = whitespace_sql()
 
 _GRADED_PAIRS_SQL = f"""
 WITH t AS (
@@ -444,3 +441,120 @@ LEFT JOIN bf ON bf.solution_id = s.id
 LEFT JOIN fe ON fe.solution_id = s.id
 LEFT JOIN rs ON rs.solution_id = s.id
 """
+
+STOP_AT_FIRST_ERROR_SQL = _GRADED_PAIRS_SQL + """
+SELECT k.solution_id, k.test_id, k.test_index, fe.first_err IS NOT NULL AS errored
+FROM kept k JOIN fe USING (solution_id)
+"""
+
+NUMBER_TESTS_SQL = """
+SELECT id AS test_id, challenge_id,
+       CAST(row_number() OVER (PARTITION BY challenge_id ORDER BY id) - 1 AS INTEGER) AS test_index,
+       'Test #' || (row_number() OVER (PARTITION BY challenge_id ORDER BY id) - 1) AS name
+FROM challenge_tests
+"""
+
+CLEAN_RUNS_SQL = """
+SELECT solution_id, test_id, output, exit_code, recorded_at, n_rows, n_distinct FROM (
+  SELECT *,
+         row_number() OVER (PARTITION BY solution_id, test_id
+                            ORDER BY recorded_at DESC, exit_code DESC, output DESC) AS rn,
+         count(*) OVER (PARTITION BY solution_id, test_id) AS n_rows
+  FROM runs) r
+JOIN (SELECT solution_id, test_id, count(*) AS n_distinct
+      FROM (SELECT DISTINCT * FROM runs) GROUP BY solution_id, test_id) d USING (solution_id, test_id)
+WHERE rn = 1
+"""
+
+OUTPUTS_MATCH_SQL = f"""
+SELECT r.solution_id, r.test_id, r.recorded_at,
+       trim(r.output, {_WS_SQL}) = trim(t.expected_output, {_WS_SQL}) AS match
+FROM runs r JOIN challenge_tests t ON t.id = r.test_id
+"""
+
+CLASSIFY_BUILD_ERRORS_SQL = """
+SELECT solution_id,
+       CASE WHEN starts_with(error, 'Error compiling') THEN 'compile' ELSE 'system' END AS kind,
+       CASE WHEN starts_with(error, 'Error compiling') THEN
+         CASE WHEN strpos(error, chr(10)) > 0 THEN substring(error, strpos(error, chr(10)) + 1) ELSE '' END
+       END AS message
+FROM builds
+"""
+
+LABEL_RESULTS_SQL = _GRADED_PAIRS_SQL + """
+SELECT k.solution_id, k.test_id, 'Test #' || k.test_index AS name,
+       CASE WHEN k.pass THEN 'Pass' ELSE 'Fail' END AS label
+FROM kept k JOIN gradable USING (solution_id)
+"""
+
+EXPAND_SUBMISSION_TESTS_SQL = """
+SELECT s.id AS solution_id, t.id AS test_id,
+       CAST(row_number() OVER (PARTITION BY s.id ORDER BY t.id) - 1 AS INTEGER) AS test_index,
+       s.language, s.code, t.input_data
+FROM solutions s JOIN challenge_tests t ON s.challenge_id = t.challenge_id
+"""
+
+DERIVE_COMPLETIONS_SQL = """
+SELECT user_id, challenge_id, min(created_at) AS completed_at, arg_min(id, (created_at, id)) AS best_solution_id
+FROM solutions WHERE status = 'accepted' GROUP BY user_id, challenge_id
+"""
+
+_VERDICTS_CTE = "WITH v AS (" + SUBMISSION_VERDICTS_SQL + ")"
+
+MERGE_COMPLETIONS_SQL = _VERDICTS_CTE + """,
+d AS (
+  SELECT user_id, challenge_id, min(created_at) AS d_at, arg_min(id, (created_at, id)) AS d_best
+  FROM solutions s JOIN v ON v.solution_id = s.id AND v.status = 'accepted'
+  GROUP BY user_id, challenge_id)
+SELECT COALESCE(s.user_id, d.user_id) AS user_id, COALESCE(s.challenge_id, d.challenge_id) AS challenge_id,
+       CASE WHEN s.completed_at IS NULL THEN d.d_at WHEN d.d_at IS NULL THEN s.completed_at
+            ELSE least(s.completed_at, d.d_at) END AS completed_at,
+       CASE WHEN s.completed_at IS NULL THEN d.d_best
+            WHEN d.d_at IS NOT NULL AND (d.d_at < s.completed_at OR s.best_solution_id IS NULL) THEN d.d_best
+            ELSE s.best_solution_id END AS best_solution_id
+FROM user_completed_challenges s FULL OUTER JOIN d ON s.user_id = d.user_id AND s.challenge_id = d.challenge_id
+"""
+
+CHALLENGE_ACCEPTANCE_SQL = _VERDICTS_CTE + """
+SELECT c.id AS challenge_id,
+       CAST(count(s.id) AS BIGINT) AS submissions,
+       CAST(count(CASE WHEN v.status = 'accepted' THEN 1 END) AS BIGINT) AS accepted,
+       CAST(count(DISTINCT CASE WHEN v.status = 'accepted' THEN s.user_id END) AS BIGINT) AS solvers
+FROM challenges c LEFT JOIN solutions s ON s.challenge_id = c.id LEFT JOIN v ON v.solution_id = s.id
+GROUP BY c.id
+"""
+
+UPDATE_SOLUTION_STATUS_SQL = _VERDICTS_CTE + """
+SELECT s.id, v.status, CAST(NULL AS VARCHAR) AS runtime_info
+FROM solutions s JOIN v ON v.solution_id = s.id
+"""
+
+OUTPUT_MISMATCHES_SQL = _GRADED_PAIRS_SQL + f""",
+failed AS (
+  SELECT k.solution_id, k.test_id,
+         hex(encode(trim(c.output, {_WS_SQL}))) AS gh, hex(encode(trim(t.expected_output, {_WS_SQL}))) AS eh
+  FROM kept k JOIN gradable USING (solution_id)
+  JOIN chosen c ON c.solution_id = k.solution_id AND c.test_id = k.test_id
+  JOIN challenge_tests t ON t.id = k.test_id
+  WHERE k.pass = false),
+offs AS (
+  SELECT solution_id, test_id, i AS "offset",
+         substring(gh, 2 * i + 1, 2) AS g, substring(eh, 2 * i + 1, 2) AS e
+  FROM failed, range(0, CAST(least(length(gh), length(eh)) / 2 AS BIGINT)) AS r(i)
+  WHERE substring(gh, 2 * i + 1, 2) <> substring(eh, 2 * i + 1, 2)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY solution_id, test_id ORDER BY "offset") AS k FROM offs)
+SELECT solution_id, test_id, CAST("offset" AS INTEGER) AS "offset",
+       CAST(('0x' || g)::BIGINT AS INTEGER) AS got, CAST(('0x' || e)::BIGINT AS INTEGER) AS expected
+FROM ranked WHERE k <= 5
+"""
+
+STREAM_GRADE_OUTPUTS_SQL = f"""
+WITH t AS (
+  SELECT id AS test_id, expected_output,
+         CAST(row_number() OVER (PARTITION BY challenge_id ORDER BY id) - 1 AS INTEGER) AS test_index
+  FROM challenge_tests)
+SELECT r.solution_id, r.test_id, r.recorded_at, t.test_index, 'Test #' || t.test_index AS name,
+       r.exit_code <> 0 AS error,
+       trim(r.output, {_WS_SQL}) = trim(t.expected_output, {_WS_SQL}) AS pass
+FROM runs r JOIN t ON t.test_id = r.test_id
+"""

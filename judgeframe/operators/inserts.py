@@ -192,3 +192,57 @@ def raise_test_counts(challenges: DataFrame, increments: DataFrame) -> DataFrame
     return challenges.join(inc, "id", "left").withColumn(
         "test_count", (F.col("test_count") + F.coalesce(F.col("__d"), F.lit(0))).cast("bigint")
     ).drop("__d")
+
+
+# Reference SQL (DuckDB dialect) stating what the insert queries return; tests
+# compare the operators with it.
+VALIDATE_SUBMISSIONS_SQL = """
+SELECT user_id, challenge_id, submitted_at, language,
+       CASE WHEN language IS NULL OR language = '' THEN 'missing language'
+            WHEN code IS NULL OR code = '' THEN 'missing code'
+            WHEN language NOT IN ('go', 'c', 'cpp', 'rust') THEN 'unsupported language: ' || language
+       END AS reject_reason
+FROM new_submissions
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT (SELECT COALESCE(max(id), 0) FROM solutions)
+       + row_number() OVER (ORDER BY submitted_at NULLS FIRST, user_id NULLS FIRST, challenge_id NULLS FIRST,
+                                     language NULLS FIRST, code NULLS FIRST) AS id,
+       user_id, challenge_id, language, code, submitted_at
+FROM new_submissions
+"""
+
+INSERT_SOLUTIONS_SQL = """
+SELECT (SELECT COALESCE(max(id), 0) FROM solutions)
+       + row_number() OVER (ORDER BY submitted_at, user_id, challenge_id, language, code) AS id,
+       user_id, challenge_id, code, language, 'pending' AS status, CAST(NULL AS VARCHAR) AS runtime_info,
+       submitted_at AS created_at
+FROM new_submissions
+WHERE language IS NOT NULL AND code IS NOT NULL
+  AND user_id IN (SELECT id FROM users) AND challenge_id IN (SELECT id FROM challenges)
+"""
+
+INGEST_NEW_SUBMISSIONS_SQL = """
+SELECT (SELECT COALESCE(max(id), 0) FROM solutions)
+       + row_number() OVER (ORDER BY submitted_at, user_id, challenge_id, language, code) AS id,
+       user_id, challenge_id, code, language,
+       CASE WHEN language IN ('go', 'c', 'cpp', 'rust') THEN 'pending' ELSE 'runtime_error' END AS status,
+       CASE WHEN language IN ('go', 'c', 'cpp', 'rust') THEN NULL ELSE 'unsupported language: ' || language END
+         AS runtime_info,
+       submitted_at AS created_at
+FROM new_submissions
+WHERE language IS NOT NULL AND language <> '' AND code IS NOT NULL AND code <> ''
+  AND user_id IN (SELECT id FROM users) AND challenge_id IN (SELECT id FROM challenges)
+"""
+
+INSERT_USERS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM account_requests WHERE kind = 'signup'),
+ok AS (SELECT * FROM r WHERE username IS NOT NULL AND password IS NOT NULL
+        AND username NOT IN (SELECT username FROM users)),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY username ORDER BY requested_at, request_id) AS k
+                          FROM ok) WHERE k = 1)
+SELECT (SELECT COALESCE(max(id), 0) FROM users) + row_number() OVER (ORDER BY requested_at, request_id) AS id,
+       username, password, requested_at AS created_at, requested_at AS updated_at, request_id
+FROM firsts
+"""

@@ -163,3 +163,96 @@ def integrity_report(constraints: DataFrame, orphans: DataFrame, duplicates: Dat
         F.lit("test_count_drift").alias("check"), F.lit("challenges").alias("target"), "n"
     ).where(F.col("n") > 0)
     return c.unionByName(o).unionByName(d).unionByName(t).select("check", "target", F.col("n").cast("bigint").alias("n"))
+
+
+# Reference SQL (DuckDB dialect) stating what the checks return; tests compare
+# the operators with it.
+FIND_ORPHANS_SQL = """
+SELECT 'challenge_tests.challenge_id' AS fk, CAST(id AS VARCHAR) AS child_key, challenge_id AS missing_id
+FROM challenge_tests WHERE challenge_id NOT IN (SELECT id FROM challenges)
+UNION ALL
+SELECT 'solutions.user_id', CAST(id AS VARCHAR), user_id FROM solutions WHERE user_id NOT IN (SELECT id FROM users)
+UNION ALL
+SELECT 'solutions.challenge_id', CAST(id AS VARCHAR), challenge_id FROM solutions
+WHERE challenge_id NOT IN (SELECT id FROM challenges)
+UNION ALL
+SELECT 'user_completed_challenges.user_id', user_id || ',' || challenge_id, user_id FROM user_completed_challenges
+WHERE user_id NOT IN (SELECT id FROM users)
+UNION ALL
+SELECT 'user_completed_challenges.challenge_id', user_id || ',' || challenge_id, challenge_id
+FROM user_completed_challenges WHERE challenge_id NOT IN (SELECT id FROM challenges)
+UNION ALL
+SELECT 'user_completed_challenges.best_solution_id', user_id || ',' || challenge_id, best_solution_id
+FROM user_completed_challenges
+WHERE best_solution_id IS NOT NULL AND best_solution_id NOT IN (SELECT id FROM solutions)
+"""
+
+FIND_DUPLICATE_KEYS_SQL = """
+SELECT 'users.id' AS key_name, CAST(id AS VARCHAR) AS key_value, count(*) AS n FROM users GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'users.username', username, count(*) FROM users GROUP BY username HAVING count(*) > 1
+UNION ALL SELECT 'challenges.id', CAST(id AS VARCHAR), count(*) FROM challenges GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'challenge_tests.id', CAST(id AS VARCHAR), count(*) FROM challenge_tests GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'solutions.id', CAST(id AS VARCHAR), count(*) FROM solutions GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'user_completed_challenges.user_id,challenge_id', user_id || ',' || challenge_id, count(*)
+  FROM user_completed_challenges GROUP BY user_id, challenge_id HAVING count(*) > 1
+UNION ALL SELECT 'runs.solution_id,test_id', solution_id || ',' || test_id, count(*)
+  FROM runs GROUP BY solution_id, test_id HAVING count(*) > 1
+UNION ALL SELECT 'builds.solution_id', CAST(solution_id AS VARCHAR), count(*) FROM builds GROUP BY solution_id HAVING count(*) > 1
+"""
+
+FIND_DUPLICATE_CHALLENGES_SQL = """
+SELECT min(id) AS first_id, list_sort(list(id)) AS ids, count(*) AS n, title, difficulty
+FROM challenges GROUP BY title, description, difficulty HAVING count(*) > 1
+"""
+
+CHECK_ROW_CONSTRAINTS_SQL = """
+SELECT * FROM (
+  SELECT 'challenges' AS table_name, 'difficulty_range' AS rule, count(*) AS n_rows FROM challenges
+  WHERE difficulty NOT BETWEEN 0 AND 3
+  UNION ALL SELECT 'solutions', 'status_list', count(*) FROM solutions
+  WHERE status NOT IN ('pending', 'accepted', 'wrong_answer', 'runtime_error')
+  UNION ALL SELECT 'solutions', 'not_null:' || c, n FROM (
+    SELECT 'id' AS c, count(*) - count(id) AS n FROM solutions UNION ALL
+    SELECT 'user_id', count(*) - count(user_id) FROM solutions UNION ALL
+    SELECT 'challenge_id', count(*) - count(challenge_id) FROM solutions UNION ALL
+    SELECT 'code', count(*) - count(code) FROM solutions UNION ALL
+    SELECT 'language', count(*) - count(language) FROM solutions UNION ALL
+    SELECT 'status', count(*) - count(status) FROM solutions UNION ALL
+    SELECT 'created_at', count(*) - count(created_at) FROM solutions)
+  UNION ALL SELECT 'user_completed_challenges', 'not_null:' || c, n FROM (
+    SELECT 'user_id' AS c, count(*) - count(user_id) AS n FROM user_completed_challenges UNION ALL
+    SELECT 'challenge_id', count(*) - count(challenge_id) FROM user_completed_challenges UNION ALL
+    SELECT 'completed_at', count(*) - count(completed_at) FROM user_completed_challenges)
+  UNION ALL SELECT 'users', 'not_null:' || c, n FROM (
+    SELECT 'id' AS c, count(*) - count(id) AS n FROM users UNION ALL
+    SELECT 'username', count(*) - count(username) FROM users UNION ALL
+    SELECT 'password', count(*) - count(password) FROM users UNION ALL
+    SELECT 'created_at', count(*) - count(created_at) FROM users UNION ALL
+    SELECT 'updated_at', count(*) - count(updated_at) FROM users)
+  UNION ALL SELECT 'challenges', 'not_null:' || c, n FROM (
+    SELECT 'id' AS c, count(*) - count(id) AS n FROM challenges UNION ALL
+    SELECT 'title', count(*) - count(title) FROM challenges UNION ALL
+    SELECT 'description', count(*) - count(description) FROM challenges UNION ALL
+    SELECT 'difficulty', count(*) - count(difficulty) FROM challenges UNION ALL
+    SELECT 'test_count', count(*) - count(test_count) FROM challenges UNION ALL
+    SELECT 'created_at', count(*) - count(created_at) FROM challenges UNION ALL
+    SELECT 'updated_at', count(*) - count(updated_at) FROM challenges)
+  UNION ALL SELECT 'challenge_tests', 'not_null:' || c, n FROM (
+    SELECT 'id' AS c, count(*) - count(id) AS n FROM challenge_tests UNION ALL
+    SELECT 'challenge_id', count(*) - count(challenge_id) FROM challenge_tests UNION ALL
+    SELECT 'input_data', count(*) - count(input_data) FROM challenge_tests UNION ALL
+    SELECT 'expected_output', count(*) - count(expected_output) FROM challenge_tests UNION ALL
+    SELECT 'created_at', count(*) - count(created_at) FROM challenge_tests)
+  UNION ALL SELECT 'new_submissions', 'not_null:' || c, n FROM (
+    SELECT 'user_id' AS c, count(*) - count(user_id) AS n FROM new_submissions UNION ALL
+    SELECT 'challenge_id', count(*) - count(challenge_id) FROM new_submissions UNION ALL
+    SELECT 'language', count(*) - count(language) FROM new_submissions UNION ALL
+    SELECT 'code', count(*) - count(code) FROM new_submissions)
+  UNION ALL SELECT 'account_requests', 'not_null:username', count(*) FROM account_requests
+  WHERE kind = 'signup' AND username IS NULL
+  UNION ALL SELECT 'account_requests', 'not_null:password', count(*) FROM account_requests
+  WHERE kind IN ('signup', 'password') AND password IS NULL
+  UNION ALL SELECT 'account_requests', 'not_null:user_id', count(*) FROM account_requests
+  WHERE kind = 'password' AND user_id IS NULL
+) WHERE n_rows > 0
+"""

@@ -74,9 +74,15 @@ def _graded_verdicts(spark: SparkSession, root: str, work: str) -> tuple[DataFra
     """Results and the verdict frame, written once to ``work`` and read back so
     the grading plan runs once for all the tables derived from it."""
     s = Store(spark, root)
-    results, frame = G.verdict_frame(s.solutions, s.challenge_tests, s.runs, s.builds)
+    solutions, tests, runs, builds = s.solutions, s.challenge_tests, s.runs, s.builds
+    pairs = write_snapshot(
+        G.graded_pairs(solutions, tests, runs).select(
+            "solution_id", "test_id", "test_index", "exit_code", "pass", "error", "first_error", "before_error"
+        ),
+        os.path.join(work, "graded_pairs.parquet"),
+    )
+    results, frame = G.verdict_frame(solutions, tests, runs, builds, pairs=pairs)
     results = write_snapshot(results, os.path.join(work, "grade_results.parquet"))
-    frame = write_snapshot(frame, os.path.join(work, "verdict_frame.parquet"))
     return results, frame
 
 
