@@ -129,7 +129,7 @@ def null_best_solutions(completions: DataFrame, removed_solution_ids: DataFrame)
     j = completions.join(gone, completions["best_solution_id"] == gone["__gone"], "left")
     hit = F.coalesce(F.col("__hit"), F.lit(False))
     out = j.withColumn("best_solution_id", F.when(hit, F.lit(None).cast("bigint")).otherwise(F.col("best_solution_id")))
-    return out.withColumn("__nulled", hit).drop("__gone", "__hit"), F.col("__nulled")
+    return out.withColumn("best_solution_nulled", hit).drop("__gone", "__hit"), F.col("best_solution_nulled")
 
 
 def delete_solutions_set_null(solutions: DataFrame, completions: DataFrame,
@@ -141,7 +141,7 @@ def delete_solutions_set_null(solutions: DataFrame, completions: DataFrame,
     ids = _ids(solution_ids, "id")
     remaining = solutions.join(ids, "id", "left_anti")
     comp, _ = null_best_solutions(completions, ids)
-    return remaining, comp.drop("__nulled")
+    return remaining, comp.drop("best_solution_nulled")
 
 
 def delete_challenges_cascade(challenges: DataFrame, challenge_tests: DataFrame, solutions: DataFrame,
@@ -150,7 +150,7 @@ def delete_challenges_cascade(challenges: DataFrame, challenge_tests: DataFrame,
     not the challenge existed), nulling best-solution links to removed solutions.
 
     Returns the new tables by name; ``user_completed_challenges`` carries a
-    ``__nulled`` flag column for reporting.
+    ``best_solution_nulled`` flag column for reporting.
     """
     d = _ids(challenge_ids, "challenge_id")
     removed_solutions = solutions.join(d, "challenge_id", "left_semi").select("id")

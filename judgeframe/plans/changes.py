@@ -62,7 +62,7 @@ def reconcile_test_counts(spark: SparkSession, root: str) -> DataFrame:
 def _summary(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, new in after.items():
-        nulled = F.count_if(F.col("__nulled")) if "__nulled" in new.columns else F.lit(0)
+        nulled = F.count_if(F.col("best_solution_nulled")) if "best_solution_nulled" in new.columns else F.lit(0)
         n_new = new.agg(F.count(F.lit(1)).alias("remaining"), nulled.cast("bigint").alias("nulled"))
         n_old = before[name].agg(F.count(F.lit(1)).alias("__before"))
         parts.append(
@@ -80,13 +80,13 @@ def _summary(spark: SparkSession, before: dict[str, DataFrame], after: dict[str,
 
 
 def _write_tables(tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    """Write each new table; a table carrying the ``__nulled`` flag is written
+    """Write each new table; a table carrying the ``best_solution_nulled`` flag is written
     once with the flag (for the summary) and once without it (the snapshot)."""
     written = {}
     for name, df in tables.items():
-        if "__nulled" in df.columns:
+        if "best_solution_nulled" in df.columns:
             flagged = write_snapshot(df, os.path.join(out, "_flagged", f"{name}.parquet"))
-            write_snapshot(flagged.drop("__nulled"), table_path(out, name))
+            write_snapshot(flagged.drop("best_solution_nulled"), table_path(out, name))
             written[name] = flagged
         else:
             written[name] = write_snapshot(df, table_path(out, name))
