@@ -335,3 +335,15 @@ SELECT u.id, u.username, COALESCE(one.pw, u.password) AS password, u.created_at,
        COALESCE(one.at, u.updated_at) AS updated_at
 FROM users u LEFT JOIN one ON one.user_id = u.id
 """
+
+
+def change_times(test_changes: DataFrame) -> DataFrame:
+    """Each change with its time as whole epoch seconds (the stored format)."""
+    from judgeframe.functions.labels import stamp_epoch
+
+    return test_changes.select("change_id", stamp_epoch("changed_at").alias("changed_at_s"))
+
+
+STAMP_EPOCH_SQL = """
+SELECT change_id, CAST(floor(epoch_us(changed_at) / 1000000) AS BIGINT) AS changed_at_s FROM test_changes
+"""

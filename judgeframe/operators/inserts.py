@@ -246,3 +246,14 @@ SELECT (SELECT COALESCE(max(id), 0) FROM users) + row_number() OVER (ORDER BY re
        username, password, requested_at AS created_at, requested_at AS updated_at, request_id
 FROM firsts
 """
+
+
+def submission_echo(new_submissions: DataFrame) -> DataFrame:
+    """The submit endpoint's JSON echo of each accepted submission form: rows
+    whose language and code are both present and non-empty; repeats stay."""
+    from judgeframe.functions.labels import submission_json
+
+    ok = ~_empty_or_null(F.col("language")) & ~_empty_or_null(F.col("code"))
+    return new_submissions.where(ok).select(
+        "user_id", "challenge_id", "submitted_at", submission_json("language", "code").alias("json")
+    )

@@ -135,3 +135,7 @@ def update_passwords(spark: SparkSession, root: str, out: str | None = None) ->
     users, rejected = CH.update_passwords(s.users, s.account_requests)
     write_snapshot(rejected, table_path(out, "password_rejections"))
     return write_snapshot(users, table_path(out, "users"))
+
+
+def stamp_epoch(spark: SparkSession, root: str) -> DataFrame:
+    return CH.change_times(Store(spark, root).test_changes)

@@ -100,3 +100,7 @@ def process_account_requests(spark: SparkSession, root: str, out: str | None = N
     write_snapshot(ids, table_path(out, "processed_account_requests"))
     users = updated.unionByName(new_rows.drop("request_id"))
     return write_snapshot(users, table_path(out, "users"))
+
+
+def submission_json(spark: SparkSession, root: str) -> DataFrame:
+    return INS.submission_echo(Store(spark, root).new_submissions)

@@ -197,3 +197,18 @@ def test_duplicate_challenges(spark):
     got = [(r.first_id, r.ids, r.n, r.title, r.difficulty)
            for r in I.find_duplicate_challenges(spark.createDataFrame(rows, CHALLENGES)).collect()]
     assert got == [(1, [1, 3, 5], 3, "A", 1)]
+
+
+def test_submission_echo_parses_as_json(spark, sf01):
+    import json
+
+    from judgeframe.store import Store
+
+    subs = Store(spark, sf01).new_submissions
+    echoed = INS.submission_echo(subs).collect()
+    expected = [r for r in subs.collect() if r.language and r.code]
+    assert len(echoed) == len(expected)
+    got = sorted((r.user_id, r.challenge_id, r.submitted_at, json.dumps(json.loads(r.json), sort_keys=True)) for r in echoed)
+    want = sorted((r.user_id, r.challenge_id, r.submitted_at,
+                   json.dumps({"Language": r.language, "Code": r.code}, sort_keys=True)) for r in expected)
+    assert got == want
