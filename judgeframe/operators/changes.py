@@ -227,8 +227,9 @@ def update_passwords(users: DataFrame, account_requests: DataFrame) -> tuple[Dat
     """Apply password changes, refreshing ``updated_at`` to the request time.
 
     A user with two or more changes in the batch is rejected entirely;
-    changes to unknown users are unmatched. Returns (new users, rejections
-    with ``request_id, user_id, reason``).
+    changes to unknown users are unmatched; requests without a user id or a
+    password are rejected. Returns (new users, rejections with
+    ``request_id, user_id, reason``).
     """
     changes = password_changes(account_requests)
     per_user = changes.groupBy("user_id").agg(
@@ -248,8 +249,20 @@ def update_passwords(users: DataFrame, account_requests: DataFrame) -> tuple[Dat
     )
     known = users.select(F.col("id").alias("user_id"))
     dup_ids = per_user.where(F.col("__n") > 1).select("user_id")
+    incomplete = (
+        account_requests.where(
+            (F.col("kind") == "password") & (F.col("user_id").isNull() | F.col("password").isNull())
+        )
+        .dropDuplicates(["request_id"])
+        .select(
+            "request_id", "user_id",
+            F.when(F.col("user_id").isNull(), F.lit("missing user id")).otherwise(F.lit("missing password")).alias("reason"),
+        )
+    )
     rejected = (
-        changes.join(known, "user_id", "left_anti").select("request_id", "user_id", F.lit("unknown user").alias("reason"))
+        incomplete.unionByName(
+            changes.join(known, "user_id", "left_anti").select("request_id", "user_id", F.lit("unknown user").alias("reason"))
+        )
         .unionByName(
             changes.join(known, "user_id", "left_semi").join(dup_ids, "user_id", "left_semi")
             .select("request_id", "user_id", F.lit("several changes for one user").alias("reason"))

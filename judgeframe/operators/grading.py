@@ -558,3 +558,21 @@ SELECT r.solution_id, r.test_id, r.recorded_at, t.test_index, 'Test #' || t.test
        trim(r.output, {_WS_SQL}) = trim(t.expected_output, {_WS_SQL}) AS pass
 FROM runs r JOIN t ON t.test_id = r.test_id
 """
+
+GRADE_AND_RECORD_SQL = "WITH v AS (" + SUBMISSION_VERDICTS_SQL + "),\nee AS (" + _GRADED_PAIRS_SQL + """
+  SELECT solution_id, min(test_index) AS idx, arg_min(exit_code, test_index) AS code FROM g WHERE err
+  GROUP BY solution_id),
+cm AS (
+  SELECT solution_id,
+         min(CASE WHEN strpos(error, chr(10)) > 0 THEN substring(error, strpos(error, chr(10)) + 1) ELSE '' END) AS msg
+  FROM builds WHERE starts_with(error, 'Error compiling') GROUP BY solution_id)
+SELECT s.id, s.user_id, s.challenge_id, s.code, s.language, v.status,
+       CASE WHEN s.language NOT IN ('go', 'c', 'cpp', 'rust') THEN 'unsupported language: ' || s.language
+            WHEN cm.solution_id IS NOT NULL THEN cm.msg
+            WHEN ee.solution_id IS NOT NULL THEN 'Error running test #' || ee.idx || ': exit status ' || ee.code
+       END AS runtime_info,
+       s.created_at
+FROM solutions s JOIN v ON v.solution_id = s.id
+LEFT JOIN cm ON cm.solution_id = s.id
+LEFT JOIN ee ON ee.solution_id = s.id
+"""
