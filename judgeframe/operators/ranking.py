@@ -15,6 +15,9 @@ either:
    (a group spans at most as many rows there as partitions it touches);
 4. join the offsets back on (partition, group).
 
+The numbered rows are pinned with a reliable checkpoint before they are used
+twice, so a retried task or a lost executor cannot renumber them.
+
 The order must be total (end the order keys with a unique column) for ranks
 to be reproducible; rows equal in every order key are interchangeable, so
 either of them may take either rank. The numbering does not depend on how the
@@ -28,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from judgeframe.session import shuffle_partitions
+from judgeframe.session import checkpoint_root, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -50,11 +53,19 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     order_cols = _as_cols(order)
     sort_cols = [c.asc_nulls_first() for c in key_cols] + order_cols
 
-    ranged = (
+    numbered = (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("__mid", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright(F.col("__mid"), _ROW_BITS))
+    )
+    # The numbered rows feed both the offsets and the final join. A reliable
+    # checkpoint (in the shared spark.checkpoint.dir) pins them, so both read
+    # the same numbering even if range bounds would be sampled twice or an
+    # executor is lost.
+    checkpoint_root(spark)
+    numbered = numbered.checkpoint(eager=True)
+    ranged = (
+        numbered.withColumn("__part", F.shiftright(F.col("__mid"), _ROW_BITS))
         .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     )
     stats = ranged.groupBy("__part", *keys).agg(

@@ -83,6 +83,7 @@ def _graded_verdicts(spark: SparkSession, root: str, work: str) -> tuple[DataFra
     )
     results, frame = G.verdict_frame(solutions, tests, runs, builds, pairs=pairs)
     results = write_snapshot(results, os.path.join(work, "grade_results.parquet"))
+    frame = write_snapshot(frame, os.path.join(work, "_verdict_frame.parquet"))
     return results, frame
 
 

@@ -96,17 +96,24 @@ def pair_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def import_problem_tree(spark: SparkSession, root: str, now: int | Column | None = None,
                         out: str | None = None) -> DataFrame:
-    """Import problem folders: append challenges and their tests, raise no
-    counters beyond the imported test counts, report failed roots and orphan
-    sample folders. Returns the added challenges with their folder path."""
+    """Import problem folders: append challenges and their tests (the new
+    challenges' counters hold their number of samples), report failed roots
+    and orphan sample folders. Returns the added challenges with their
+    folder path.
+
+    The new challenges are written first and their tests are built from the
+    written rows, so the id assignment runs once.
+    """
     out = _out(spark, out, "import_tree")
     s = Store(spark, root)
     stored, stored_tests = s.challenges, s.challenge_tests
-    res = ING.import_problem_tree(stored, stored_tests, s.problem_tree_files, now)
-    new_challenges = write_snapshot(res["challenges"], table_path(out, "imported_challenges"))
-    new_tests = write_snapshot(res["tests"], table_path(out, "imported_tests"))
-    write_snapshot(res["failed_roots"], table_path(out, "failed_roots"))
-    write_snapshot(res["orphans"], table_path(out, "orphan_samples"))
+    plan = ING.tree_import_plan(s.problem_tree_files)
+    new_challenges = write_snapshot(ING.new_tree_challenges(stored, plan["problems"], now),
+                                    table_path(out, "imported_challenges"))
+    new_tests = write_snapshot(ING.attach_samples(new_challenges, plan["samples"], stored_tests, now),
+                               table_path(out, "imported_tests"))
+    write_snapshot(ING.failed_roots(plan["roots"]), table_path(out, "failed_roots"))
+    write_snapshot(plan["orphans"], table_path(out, "orphan_samples"))
     write_snapshot(stored.unionByName(new_challenges.drop("problem_path")), table_path(out, "challenges"))
     write_snapshot(
         stored_tests.unionByName(new_tests.select("id", "challenge_id", "input_data", "expected_output", "created_at")),
