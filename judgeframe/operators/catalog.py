@@ -94,14 +94,15 @@ def challenge_detail(challenges: DataFrame, ids: DataFrame | Iterable) -> DataFr
 
 def list_users(users: DataFrame) -> DataFrame:
     """All users with ``position`` by username (byte-wise), then id."""
-    return rank_within(users, [], ["username", "id"]).select(
+    return rank_within(users, [], ["username", "id"], row_id="id", order_columns=["username"]).select(
         "position", "id", "username", "password", "created_at", "updated_at"
     )
 
 
 def list_challenges(challenges: DataFrame) -> DataFrame:
     """All challenges with ``position``, newest first (ties by id)."""
-    return rank_within(challenges, [], [F.desc("created_at"), F.asc("id")]).select("position", *CHALLENGE_COLUMNS)
+    ranked = rank_within(challenges, [], [F.desc("created_at"), F.asc("id")], row_id="id", order_columns=["created_at"])
+    return ranked.select("position", *CHALLENGE_COLUMNS)
 
 
 def _window_rows(challenges: DataFrame, offset: int, limit: int) -> DataFrame:
@@ -112,7 +113,7 @@ def _window_rows(challenges: DataFrame, offset: int, limit: int) -> DataFrame:
         page = challenges.orderBy(*catalog_order()).offset(offset).limit(limit)
         w = Window.orderBy(*catalog_order())  # at most `limit` rows, already in one partition
         return page.withColumn("position", F.row_number().over(w))
-    ranked = rank_within(challenges, [], catalog_order(), name="__rank")
+    ranked = rank_within(challenges, [], catalog_order(), name="__rank", row_id="id", order_columns=["test_count"])
     return ranked.where((F.col("__rank") > offset) & (F.col("__rank") <= offset + limit)).withColumn(
         "position", (F.col("__rank") - offset).cast("int")
     ).drop("__rank")
@@ -158,7 +159,7 @@ def catalog_page(challenges: DataFrame, page: str | int | None) -> DataFrame:
 def catalog_all_pages(challenges: DataFrame) -> DataFrame:
     """The whole catalog laid out as pages of 30: each challenge with its page,
     position on the page, extracted title, and whether its page is full."""
-    ranked = rank_within(challenges, [], catalog_order(), name="__rank")
+    ranked = rank_within(challenges, [], catalog_order(), name="__rank", row_id="id", order_columns=["test_count"])
     total = challenges.agg(F.count(F.lit(1))).scalar()
     page = F.floor((F.col("__rank") - 1) / PAGE_SIZE).cast("bigint") + 1
     out = with_titles(ranked).select(
@@ -173,7 +174,7 @@ def catalog_all_pages(challenges: DataFrame) -> DataFrame:
 
 def tests_for_challenge(challenge_tests: DataFrame) -> DataFrame:
     """Every challenge's tests with ``position`` by id within the challenge."""
-    return rank_within(challenge_tests, ["challenge_id"], ["id"]).select(
+    return rank_within(challenge_tests, ["challenge_id"], ["id"], row_id="id").select(
         "challenge_id", "position", "id", "input_data", "expected_output", "created_at"
     )
 
@@ -181,7 +182,7 @@ def tests_for_challenge(challenge_tests: DataFrame) -> DataFrame:
 def test_data_by_length(challenge_tests: DataFrame) -> DataFrame:
     """Every challenge's test data, shortest input first (in characters), then id."""
     t = challenge_tests.withColumn("__len", F.char_length("input_data"))
-    return rank_within(t, ["challenge_id"], ["__len", "id"]).select(
+    return rank_within(t, ["challenge_id"], ["__len", "id"], row_id="id", order_columns=["__len"]).select(
         "challenge_id", "position", "id",
         F.col("input_data").alias("input"), F.col("expected_output").alias("output"),
     )
@@ -189,14 +190,16 @@ def test_data_by_length(challenge_tests: DataFrame) -> DataFrame:
 
 def solutions_for_challenge(solutions: DataFrame) -> DataFrame:
     """Every challenge's solutions, newest first, then id."""
-    return rank_within(solutions, ["challenge_id"], [F.desc("created_at"), F.asc("id")]).select(
+    return rank_within(solutions, ["challenge_id"], [F.desc("created_at"), F.asc("id")],
+                       row_id="id", order_columns=["created_at"]).select(
         "challenge_id", "position", "id", "user_id", "code", "language", "status", "runtime_info", "created_at"
     )
 
 
 def user_solutions(solutions: DataFrame) -> DataFrame:
     """Each user's solutions to each challenge, newest first, then id."""
-    return rank_within(solutions, ["user_id", "challenge_id"], [F.desc("created_at"), F.asc("id")]).select(
+    return rank_within(solutions, ["user_id", "challenge_id"], [F.desc("created_at"), F.asc("id")],
+                       row_id="id", order_columns=["created_at"]).select(
         "user_id", "challenge_id", "position", "id", "code", "language", "status", "runtime_info", "created_at"
     )
 

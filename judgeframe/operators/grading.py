@@ -13,7 +13,8 @@ Plan shape (all built-in expressions, no Python UDF):
   (map-side) aggregation, then judged against the trimmed expected output; the
   judged rows carry only ids, the exit code and a boolean;
 * solutions are paired with their challenge's tests (ids only) and left-joined
-  to the judged runs; a window per solution finds the first run error.
+  to the judged runs; a window per solution (one solution's pairs) finds the
+  first run error.
 
 The hot keys (the warm-up challenge and its single test) meet AQE's skew-join
 splitting in the two joins keyed by them; every later step is keyed by
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from judgeframe.functions.labels import COMPILE_ERROR_PREFIX, build_error_message
 from judgeframe.functions.text import mismatch_offsets, trim_ws, whitespace_sql
+from judgeframe.operators.ranking import rank_within
 from judgeframe.schemas import SUPPORTED_LANGUAGES
 
 
@@ -44,14 +46,14 @@ def number_tests(challenge_tests: DataFrame) -> DataFrame:
     """``(test_id, challenge_id, test_index, name)``: zero-based position by id
     within the challenge.
 
-    A challenge holds a handful of tests, so a window per challenge is small
-    even for the warm-up challenge.
+    Uses the distributed ranking, so a challenge with very many tests is
+    spread over several tasks rather than held by one.
     """
-    w = Window.partitionBy("challenge_id").orderBy("id")
-    return challenge_tests.select(
+    ranked = rank_within(challenge_tests.select("id", "challenge_id"), ["challenge_id"], ["id"], name="__pos")
+    return ranked.select(
         F.col("id").alias("test_id"),
         "challenge_id",
-        (F.row_number().over(w) - 1).cast("int").alias("test_index"),
+        (F.col("__pos") - 1).cast("int").alias("test_index"),
     ).withColumn("name", test_name())
 
 
@@ -113,20 +115,21 @@ def graded_pairs(solutions: DataFrame, challenge_tests: DataFrame, runs: DataFra
     ``first_error``: the solution's smallest test_index whose run erred.
 
     Builds and language are not consulted here. The result is partitioned by
-    solution_id.
+    solution_id, so per-solution aggregates over it need no further shuffle.
     """
     numbered = number_tests(challenge_tests)
     pairs = solutions.select(F.col("id").alias("solution_id"), "challenge_id").join(
         numbered.select("test_id", "challenge_id", "test_index"), "challenge_id"
     )
     judged = judge_runs(chosen_runs(runs), challenge_tests)
-    g = pairs.join(judged, ["solution_id", "test_id"], "left")
     err = F.coalesce(F.col("exit_code") != 0, F.lit(False))
+    g = pairs.join(judged, ["solution_id", "test_id"], "left").withColumn("error", err)
+    # One pass: a window per solution finds its first error. A window group is
+    # one solution's own pairs (one row per test of its challenge), never more
+    # than that solution's results.
     w = Window.partitionBy("solution_id")
-    return (
-        g.withColumn("error", err)
-        .withColumn("first_error", F.min(F.when(err, F.col("test_index"))).over(w))
-        .withColumn("before_error", F.col("first_error").isNull() | (F.col("test_index") < F.col("first_error")))
+    return g.withColumn("first_error", F.min(F.when(F.col("error"), F.col("test_index"))).over(w)).withColumn(
+        "before_error", F.col("first_error").isNull() | (F.col("test_index") < F.col("first_error"))
     )
 
 
@@ -192,8 +195,8 @@ def verdict_frame(solutions: DataFrame, challenge_tests: DataFrame, runs: DataFr
     """Per-test results and a per-solution frame with everything verdicts need.
 
     Both come from one solution-partitioned plan (``graded_pairs``, or
-    ``pairs`` when already computed): the per-solution aggregate reuses the
-    window's partitioning, so it adds no shuffle.
+    ``pairs`` when already computed): the per-solution aggregate reuses that
+    partitioning, so it adds no shuffle.
     """
     g = pairs if pairs is not None else graded_pairs(solutions, challenge_tests, runs)
     stats = _solution_stats(g)

@@ -41,12 +41,23 @@ def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                name: str = "position", num_partitions: int | None = None) -> DataFrame:
+                name: str = "position", num_partitions: int | None = None,
+                row_id: str | None = None, order_columns: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the 1-based rank of each row among rows with the same
     ``keys`` (all rows when ``keys`` is empty), ordered by ``order``.
 
     ``order`` entries may be sort Columns (``F.desc(...)``, ``.asc_nulls_first()``).
+    With ``row_id`` (a unique column), only the narrow projection of the id,
+    the keys and ``order_columns`` (the columns ``order`` reads) is ranked and
+    pinned, and ranks join back to the full rows by id, so wide columns are
+    neither range-shuffled nor checkpointed.
     """
+    if row_id is not None:
+        needed = list(dict.fromkeys([row_id, *keys, *order_columns]))
+        narrow = rank_within(df.select(*needed), keys, order, name=name, num_partitions=num_partitions)
+        ranks = narrow.select(F.col(row_id).alias("__rid"), F.col(name).alias("__rank"))
+        joined = df.join(ranks, df[row_id] == ranks["__rid"], "inner")
+        return joined.drop("__rid").withColumnRenamed("__rank", name)
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     key_cols = [F.col(k) for k in keys]
