@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from judgeframe.operators import ingest as ING
 from judgeframe.session import new_work_dir

@@ -10,8 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from judgeframe.schemas import TABLES
 
 
@@ -20,12 +18,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a store, cast to the declared column types."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read one table of a store with its declared schema (no schema inference:
+    the Parquet footers are not read on the Spark driver)."""
     schema = TABLES.get(name)
     if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 class Store:
@@ -47,4 +45,4 @@ class Store:
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet snapshot at ``path`` and read it back."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
