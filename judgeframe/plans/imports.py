@@ -121,9 +121,19 @@ def import_problem_tree(spark: SparkSession, root: str, now: int | Column | None
     return new_challenges
 
 
-def attach_samples(spark: SparkSession, root: str, now: int | Column | None = None) -> DataFrame:
+def attach_samples(spark: SparkSession, root: str, now: int | Column | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Test rows for the samples of the folders an import would add, with the
+    new challenge ids; orphan samples (folders without a description file)
+    are written to ``<out>/orphan_samples.parquet``."""
+    out = _out(spark, out, "attach_samples")
     s = Store(spark, root)
-    return ING.import_problem_tree(s.challenges, s.challenge_tests, s.problem_tree_files, now)["tests"]
+    plan = ING.tree_import_plan(s.problem_tree_files)
+    write_snapshot(plan["orphans"], table_path(out, "orphan_samples"))
+    new_challenges = write_snapshot(ING.new_tree_challenges(s.challenges, plan["problems"], now),
+                                    table_path(out, "imported_challenges"))
+    return write_snapshot(ING.attach_samples(new_challenges, plan["samples"], s.challenge_tests, now),
+                          table_path(out, "imported_tests"))
 
 
 def import_dry_run(spark: SparkSession, root: str) -> DataFrame:
