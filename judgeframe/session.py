@@ -24,6 +24,12 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Delete checkpoint files (written by the ranking) once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (de-duplicated change ids, per-challenge sums) lives in
+    # RocksDB on local disk rather than on the JVM heap, with changelog
+    # checkpoints so each micro-batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
