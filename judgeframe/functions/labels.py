@@ -18,6 +18,7 @@ def _col(c: Column | str) -> Column:
 
 
 def label_difficulty(difficulty: Column | str) -> Column:
+    """1, 2, 3 as Easy, Medium, Hard; any other code, 0 included, as 'Not tagged'."""
     c = _col(difficulty)
     return (
         F.when(c == 1, F.lit("Easy"))
@@ -39,6 +40,7 @@ def label_result(passed: Column | str) -> Column:
 
 
 def build_error_kind(error: Column | str) -> Column:
+    """'compile' for a build error starting 'Error compiling' (the user's), else 'system'."""
     return F.when(_col(error).startswith(COMPILE_ERROR_PREFIX), F.lit("compile")).otherwise(F.lit("system"))
 
 

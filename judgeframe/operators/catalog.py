@@ -50,10 +50,12 @@ def lookup(df: DataFrame, column: str, values: DataFrame | Iterable) -> DataFram
 
 
 def challenge_by_id(challenges: DataFrame, ids: DataFrame | Iterable) -> DataFrame:
+    """Challenges whose id is in ``ids``, stored columns unchanged."""
     return lookup(challenges, "id", ids).select(*CHALLENGE_COLUMNS)
 
 
 def user_by_id(users: DataFrame, ids: DataFrame | Iterable) -> DataFrame:
+    """Users whose id is in ``ids``, stored columns unchanged."""
     return lookup(users, "id", ids).select("id", "username", "password", "created_at", "updated_at")
 
 
@@ -68,6 +70,7 @@ def user_profile(users: DataFrame) -> DataFrame:
 
 
 def count_challenges(challenges: DataFrame) -> DataFrame:
+    """One row with the number of challenges in a column named ``count``."""
     return challenges.agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
@@ -78,10 +81,12 @@ def with_titles(challenges: DataFrame) -> DataFrame:
 
 
 def extract_titles(challenges: DataFrame) -> DataFrame:
+    """``(id, title, description)`` with the title taken from a leading heading."""
     return with_titles(challenges).select("id", "title", "description")
 
 
 def label_difficulties(challenges: DataFrame) -> DataFrame:
+    """``(id, label)``: each challenge's difficulty label."""
     return challenges.select("id", label_difficulty("difficulty").alias("label"))
 
 

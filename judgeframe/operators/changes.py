@@ -46,6 +46,7 @@ def change_deltas(changes: DataFrame, keep_zero: bool = False) -> DataFrame:
 
 
 def sum_deltas(deltas: DataFrame) -> DataFrame:
+    """Net delta per challenge id (combines map-side)."""
     return deltas.groupBy("challenge_id").agg(F.sum("delta").cast("bigint").alias("delta"))
 
 
@@ -103,6 +104,7 @@ def test_count_on_move(challenges: DataFrame, test_changes: DataFrame) -> DataFr
 
 
 def actual_test_counts(challenge_tests: DataFrame) -> DataFrame:
+    """``(challenge_id, actual)``: the real number of tests per challenge id."""
     return challenge_tests.groupBy("challenge_id").agg(F.count(F.lit(1)).cast("bigint").alias("actual"))
 
 

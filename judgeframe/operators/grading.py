@@ -33,11 +33,13 @@ from judgeframe.schemas import SUPPORTED_LANGUAGES
 
 
 def supported_language(language: Column | str = "language") -> Column:
+    """True when the language is exactly go, c, cpp or rust (never null)."""
     c = F.col(language) if isinstance(language, str) else language
     return F.coalesce(c.isin(*SUPPORTED_LANGUAGES), F.lit(False))
 
 
 def test_name(test_index: Column | str = "test_index") -> Column:
+    """'Test #' followed by the zero-based test index."""
     c = F.col(test_index) if isinstance(test_index, str) else test_index
     return F.concat(F.lit("Test #"), c.cast("string"))
 

@@ -43,6 +43,7 @@ def submission_reject_reason(language: Column | str = "language", code: Column |
 
 
 def validate_submissions(new_submissions: DataFrame) -> DataFrame:
+    """Each received submission with its ``reject_reason`` (null when acceptable)."""
     return new_submissions.select(
         "user_id", "challenge_id", "submitted_at", "language",
         submission_reject_reason().alias("reject_reason"),
@@ -124,6 +125,7 @@ def ingest_new_submissions(solutions: DataFrame, new_submissions: DataFrame, use
 
 
 def signup_requests(account_requests: DataFrame) -> DataFrame:
+    """Sign-up requests, one per request id (double clicks count once)."""
     return account_requests.where(F.col("kind") == "signup").dropDuplicates(["request_id"])
 
 

@@ -30,6 +30,7 @@ def _rule_counts(df: DataFrame, table: str, rules: list[tuple[str, Column]]) ->
 
 
 def stored_table_rules(table: str) -> list[tuple[str, Column]]:
+    """``(rule name, broken condition)`` pairs of one stored table."""
     rules = [
         (f"not_null:{f.name}", F.col(f.name).isNull())
         for f in TABLES[table].fields

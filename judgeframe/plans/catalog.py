@@ -16,68 +16,85 @@ def catalog_page(spark: SparkSession, root: str, page: str | int | None = "1") -
 
 
 def catalog_all_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The whole catalog as pages of 30: page, position and extracted title per challenge."""
     return C.catalog_all_pages(Store(spark, root).challenges)
 
 
 def challenges_paginated(spark: SparkSession, root: str, limit: int = C.PAGE_SIZE, offset: int = 0) -> DataFrame:
+    """Challenges at ranks offset+1 .. offset+limit, most tests first, stored columns unchanged."""
     return C.challenges_paginated(Store(spark, root).challenges, limit, offset)
 
 
 def extract_title(spark: SparkSession, root: str) -> DataFrame:
+    """Each challenge's displayed title and description."""
     return C.extract_titles(Store(spark, root).challenges)
 
 
 def label_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Each challenge's difficulty label."""
     return C.label_difficulties(Store(spark, root).challenges)
 
 
 def count_challenges(spark: SparkSession, root: str) -> DataFrame:
+    """The number of challenges."""
     return C.count_challenges(Store(spark, root).challenges)
 
 
 def list_challenges(spark: SparkSession, root: str) -> DataFrame:
+    """All challenges with their position, newest first."""
     return C.list_challenges(Store(spark, root).challenges)
 
 
 def list_users(spark: SparkSession, root: str) -> DataFrame:
+    """All users with their position by username (byte-wise)."""
     return C.list_users(Store(spark, root).users)
 
 
 def user_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The public profile of every user (no password)."""
     return C.user_profile(Store(spark, root).users)
 
 
 def tests_for_challenge(spark: SparkSession, root: str) -> DataFrame:
+    """Every challenge's tests with their position by id."""
     return C.tests_for_challenge(Store(spark, root).challenge_tests)
 
 
 def test_data_by_length(spark: SparkSession, root: str) -> DataFrame:
+    """Every challenge's test data, shortest input first."""
     return C.test_data_by_length(Store(spark, root).challenge_tests)
 
 
 def solutions_for_challenge(spark: SparkSession, root: str) -> DataFrame:
+    """Every challenge's solutions with their position, newest first."""
     return C.solutions_for_challenge(Store(spark, root).solutions)
 
 
 def user_solutions(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's solutions per challenge with their position, newest first."""
     return C.user_solutions(Store(spark, root).solutions)
 
 
 def completed_for_user(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's completions with their position, latest first."""
     return C.completed_for_user(Store(spark, root).user_completed_challenges)
 
 
 def challenge_by_id(spark: SparkSession, root: str, ids: DataFrame | Iterable) -> DataFrame:
+    """Challenges with the given ids."""
     return C.challenge_by_id(Store(spark, root).challenges, ids)
 
 
 def challenge_detail(spark: SparkSession, root: str, ids: DataFrame | Iterable) -> DataFrame:
+    """Problem page records of the given challenge ids."""
     return C.challenge_detail(Store(spark, root).challenges, ids)
 
 
 def user_by_id(spark: SparkSession, root: str, ids: DataFrame | Iterable) -> DataFrame:
+    """Users with the given ids."""
     return C.user_by_id(Store(spark, root).users, ids)
 
 
 def user_by_name(spark: SparkSession, root: str, names: DataFrame | Iterable) -> DataFrame:
+    """Users with exactly the given usernames."""
     return C.user_by_name(Store(spark, root).users, names)

@@ -40,21 +40,25 @@ def apply_test_changes(spark: SparkSession, root: str, out: str | None = None,
 
 
 def test_count_on_insert(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counters raised by the inserts of the change feed."""
     s = Store(spark, root)
     return CH.test_count_on_insert(s.challenges, s.test_changes)
 
 
 def test_count_on_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counters lowered by the deletes of the change feed."""
     s = Store(spark, root)
     return CH.test_count_on_delete(s.challenges, s.challenge_tests, s.test_changes)
 
 
 def test_count_on_move(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counters after the moves of the change feed."""
     s = Store(spark, root)
     return CH.test_count_on_move(s.challenges, s.test_changes)
 
 
 def reconcile_test_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Challenges whose stored counter differs from their real number of tests."""
     s = Store(spark, root)
     return CH.reconcile_test_counts(s.challenges, s.challenge_tests)
 
@@ -138,4 +142,5 @@ def update_passwords(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def stamp_epoch(spark: SparkSession, root: str) -> DataFrame:
+    """Each change's time as whole epoch seconds."""
     return CH.change_times(Store(spark, root).test_changes)

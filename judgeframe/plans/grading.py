@@ -25,11 +25,13 @@ def submission_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stop_at_first_error(spark: SparkSession, root: str) -> DataFrame:
+    """Each solution's tests before its first run error, ignoring builds and language."""
     s = Store(spark, root)
     return G.stop_at_first_error(s.solutions, s.challenge_tests, s.runs)
 
 
 def number_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Every test with its zero-based position in its challenge and its name."""
     return G.number_tests(Store(spark, root).challenge_tests)
 
 
@@ -43,24 +45,29 @@ def clean_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFr
 
 
 def outputs_match(spark: SparkSession, root: str) -> DataFrame:
+    """Every run of an existing test with whether its trimmed output matches."""
     s = Store(spark, root)
     return G.outputs_match_runs(s.runs, s.challenge_tests)
 
 
 def output_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """The first five differing byte offsets of every failed test."""
     s = Store(spark, root)
     return G.output_mismatches(s.solutions, s.challenge_tests, s.runs, s.builds)
 
 
 def classify_build_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Every build failure as a user compile error (with its message) or a system error."""
     return G.classify_build_errors(Store(spark, root).builds)
 
 
 def label_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every graded test result labelled Pass or Fail."""
     return G.label_results(grade_outputs(spark, root))
 
 
 def expand_submission_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The outside runner's work list: each solution with each test of its challenge."""
     s = Store(spark, root)
     return G.expand_submission_tests(s.solutions, s.challenge_tests)
 
@@ -99,6 +106,7 @@ def merge_completions(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def challenge_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    """Per challenge: stored solutions, graded-accepted ones and distinct solvers."""
     s = Store(spark, root)
     verdicts = G.submission_verdicts(s.solutions, s.challenge_tests, s.runs, s.builds)
     return G.challenge_acceptance(s.challenges, s.solutions, verdicts)

@@ -16,34 +16,42 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
 
 
 def read_problem_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The raw 19 fields of every kept record of well-formed CSV files."""
     return CSV.read_problem_csv(Store(spark, root).problem_csv_files)
 
 
 def parse_problem_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed problem records of the CSV files an import accepts."""
     return CSV.parse_problem_rows(CSV.importable_records(Store(spark, root).problem_csv_files))
 
 
 def encode_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV record's difficulty text, code and validity."""
     return CSV.difficulty_fields(read_problem_csv(spark, root))
 
 
 def lenient_int(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV record's number fields, as read leniently."""
     return CSV.lenient_int_fields(read_problem_csv(spark, root))
 
 
 def lenient_bool(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV record's yes/no fields, as read leniently."""
     return CSV.lenient_bool_fields(read_problem_csv(spark, root))
 
 
 def split_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV record's company and topic lists."""
     return CSV.split_tag_fields(read_problem_csv(spark, root))
 
 
 def extract_similar(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV record's similar-question entries."""
     return CSV.similar_fields(read_problem_csv(spark, root))
 
 
 def problem_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The five-line text summary of every importable CSV problem."""
     return CSV.problem_summaries(parse_problem_rows(spark, root))
 
 
@@ -77,19 +85,23 @@ def insert_challenges(spark: SparkSession, root: str, now: int | Column | None =
 
 
 def scan_problem_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of the problem folder listing with its content."""
     return TREE.scan_problem_tree(Store(spark, root).problem_tree_files)
 
 
 def classify_tree_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed file classified as description, sample half or ignored."""
     c = TREE.classify_tree_files(Store(spark, root).problem_tree_files)
     return c.select("path", "problem_path", "folder", "file_name", "kind", "sample_no", "bad")
 
 
 def pick_description(spark: SparkSession, root: str) -> DataFrame:
+    """The chosen description of every problem folder holding a description file."""
     return TREE.pick_description(TREE.classify_tree_files(Store(spark, root).problem_tree_files))
 
 
 def pair_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Sample input and output files paired by number, per problem folder."""
     return TREE.pair_samples(TREE.classify_tree_files(Store(spark, root).problem_tree_files))
 
 
@@ -137,5 +149,6 @@ def attach_samples(spark: SparkSession, root: str, now: int | Column | None = No
 
 
 def import_dry_run(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each CSV file and folder root would import, and what it would add."""
     s = Store(spark, root)
     return ING.import_dry_run(s.problem_csv_files, s.problem_tree_files)

@@ -15,6 +15,7 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
 
 
 def validate_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Every received submission with its rejection reason, if any."""
     return INS.validate_submissions(Store(spark, root).new_submissions)
 
 
@@ -102,4 +103,5 @@ def process_account_requests(spark: SparkSession, root: str, out: str | None = N
 
 
 def submission_json(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON echo of every acceptable received submission."""
     return INS.submission_echo(Store(spark, root).new_submissions)

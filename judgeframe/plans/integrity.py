@@ -19,18 +19,22 @@ def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
 
 
 def check_row_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking each row rule, in stored tables and incoming batches."""
     return I.check_row_constraints(_tables(spark, root, (*STORED_TABLES, "new_submissions", "account_requests")))
 
 
 def find_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking any of the six foreign keys."""
     return I.find_orphans(_tables(spark, root, STORED_TABLES))
 
 
 def find_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row where they must be unique."""
     return I.find_duplicate_keys(_tables(spark, root, (*STORED_TABLES, "runs", "builds")))
 
 
 def find_duplicate_challenges(spark: SparkSession, root: str) -> DataFrame:
+    """Challenges imported more than once."""
     return I.find_duplicate_challenges(Store(spark, root).challenges)
 
 

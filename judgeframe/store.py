@@ -14,6 +14,7 @@ from judgeframe.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in the store folder ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 

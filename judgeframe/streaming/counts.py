@@ -41,6 +41,7 @@ def _writer(sink: str):
 def start_count_stream(spark: SparkSession, changes_dir: str, sink: str, checkpoint: str,
                        file_glob: str | None = None, available_now: bool = True, schema=None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start keeping test counts from the change files arriving in ``changes_dir``; delta sums go to ``sink``."""
     reader = spark.readStream.format("parquet")
     if schema is None:
         schema = spark.read.parquet(changes_dir if file_glob is None else f"{changes_dir}/{file_glob}").schema
