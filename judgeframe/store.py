@@ -44,6 +44,9 @@ class Store:
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new Parquet snapshot at ``path`` and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet snapshot at ``path`` and read it back.
+
+    The path must not exist yet: a snapshot never replaces data.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

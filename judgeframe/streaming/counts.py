@@ -9,14 +9,17 @@ lateness do not matter and no watermark is needed; the de-duplication state
 grows with the number of distinct changes (use the RocksDB state store for
 large feeds).
 
-Each micro-batch's updated sums are written by ``foreachBatch`` to
-``<sink>/batch_id=<n>`` with overwrite, so a batch replayed after a failure
-replaces its own output. The current counts are the latest sum per challenge
+Each micro-batch's updated sums are written by ``foreachBatch`` to a new
+folder ``<sink>/batch_id=<n>/attempt=<id>``; a batch replayed after a failure
+writes an identical attempt, and readers keep one attempt per batch, so
+nothing is ever overwritten or deleted. The current counts are the latest sum per challenge
 plus the stored number of tests.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,9 @@ def delta_sums(changes: DataFrame) -> DataFrame:
 
 def _writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        # Each attempt of a batch writes a folder of its own; a batch replayed
+        # after a failure adds an identical attempt, and readers keep one.
+        batch.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
 
@@ -64,6 +69,9 @@ def latest_delta_sums(spark: SparkSession, sink: str) -> DataFrame:
         emitted = spark.read.parquet(sink)
     except AnalysisException:  # no batch has written yet
         return spark.createDataFrame([], "challenge_id bigint, delta bigint")
+    # One attempt per batch: replays of a batch write identical attempts.
+    kept = emitted.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    emitted = emitted.join(kept, ["batch_id", "attempt"], "left_semi")
     return emitted.groupBy("challenge_id").agg(F.max_by("delta", "batch_id").alias("delta"))
 
 

@@ -11,7 +11,7 @@ from tests.oracle import normalize
 
 
 def _arrive(df, folder, name):
-    df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "_staging", name))
+    df.coalesce(1).write.parquet(os.path.join(folder, "_staging", name))
     staged = os.path.join(folder, "_staging", name)
     part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
     os.link(os.path.join(staged, part), os.path.join(folder, f"{name}.parquet"))
@@ -60,3 +60,14 @@ def test_count_stream_counts_each_change_once(spark, sf01, workdir):
     streamed = SC.current_counts(s.challenges, s.challenge_tests, SC.latest_delta_sums(spark, sink))
     batch = SC.current_counts(s.challenges, s.challenge_tests, SC.delta_sums(changes))
     assert normalize(streamed.collect()) == normalize(batch.collect())
+
+
+def test_replayed_batch_counts_once(spark, workdir):
+    sink = os.path.join(workdir, "sums")
+    write = SC._writer(sink)
+    first = spark.createDataFrame([(1, 2), (2, -1)], "challenge_id bigint, delta bigint")
+    write(first, 0)
+    write(first, 0)  # the same batch again, as after a failure before its commit
+    write(spark.createDataFrame([(1, 5)], "challenge_id bigint, delta bigint"), 1)
+    got = {r.challenge_id: r.delta for r in SC.latest_delta_sums(spark, sink).collect()}
+    assert got == {1: 5, 2: -1}
