@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from judgeframe.session import checkpoint_root, shuffle_partitions
+from judgeframe.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -59,13 +59,18 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         joined = df.join(ranks, df[row_id] == ranks["__rid"], "inner")
         return joined.drop("__rid").withColumnRenamed("__rank", name)
     spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
     key_cols = [F.col(k) for k in keys]
     order_cols = _as_cols(order)
     sort_cols = [c.asc_nulls_first() for c in key_cols] + order_cols
 
+    # Without an explicit count, AQE coalesces adjacent range partitions to
+    # its advisory size; merged partitions stay contiguous and in order, which
+    # is all the numbering needs.
+    ranged_input = (
+        df.repartitionByRange(num_partitions, *sort_cols) if num_partitions else df.repartitionByRange(*sort_cols)
+    )
     numbered = (
-        df.repartitionByRange(n, *sort_cols)
+        ranged_input
         .sortWithinPartitions(*sort_cols)
         .withColumn("__mid", F.monotonically_increasing_id())
     )

@@ -44,11 +44,6 @@ def build_session(master: str | None = None, app_name: str = "judgeframe",
     return builder.getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used for explicit repartitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
