@@ -129,17 +129,16 @@ def signup_requests(account_requests: DataFrame) -> DataFrame:
     return account_requests.where(F.col("kind") == "signup").dropDuplicates(["request_id"])
 
 
-def insert_users(users: DataFrame, account_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Register sign-up requests as users with consecutive ids.
+def signup_decisions(users: DataFrame, account_requests: DataFrame) -> DataFrame:
+    """Every distinct sign-up request with its rejection ``reason`` (null when
+    accepted).
 
     Requests are taken in order of ``requested_at``, then ``request_id``. A
     request is rejected when username or password is null, when the name is
     taken (byte for byte), or when an earlier accepted request in this batch
-    has the same name. Returns (new user rows with ``request_id``, rejected
-    requests with ``reason``).
-
-    The first request per name is found with a combinable ``min`` aggregate,
-    so a name requested many times costs one small row per task.
+    has the same name. The first request per name is found with a combinable
+    ``min`` aggregate, so a name requested many times costs one small row per
+    task.
     """
     req = signup_requests(account_requests)
     missing = F.col("username").isNull() | F.col("password").isNull()
@@ -157,16 +156,30 @@ def insert_users(users: DataFrame, account_requests: DataFrame) -> tuple[DataFra
         .when(F.col("__is_taken"), F.lit("username taken"))
         .when(~F.col("__first_ok"), F.lit("username requested earlier in batch"))
     )
-    r = r.withColumn("reason", reason)
-    accepted = r.where(F.col("reason").isNull())
-    rows = assign_ids(accepted, [F.col("requested_at"), F.col("request_id")], max_id(users)).select(
+    return r.select("request_id", "kind", "user_id", "username", "password", "requested_at", reason.alias("reason"))
+
+
+def register_signups(users: DataFrame, decisions: DataFrame) -> DataFrame:
+    """New user rows for the accepted sign-ups: ids after the largest user id
+    in request order, both times the request time, ``request_id`` kept."""
+    accepted = decisions.where(F.col("reason").isNull())
+    return assign_ids(accepted, [F.col("requested_at"), F.col("request_id")], max_id(users)).select(
         "id", "username", "password",
         F.col("requested_at").cast("bigint").alias("created_at"),
         F.col("requested_at").cast("bigint").alias("updated_at"),
         "request_id",
     )
-    rejected = r.where(F.col("reason").isNotNull()).select("request_id", "kind", "user_id", "username", "reason")
-    return rows, rejected
+
+
+def insert_users(users: DataFrame, account_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Register sign-up requests as users with consecutive ids.
+
+    Returns (new user rows with ``request_id``, rejected requests with
+    ``reason``); see ``signup_decisions`` for the rules.
+    """
+    decisions = signup_decisions(users, account_requests)
+    rejected = decisions.where(F.col("reason").isNotNull()).select("request_id", "kind", "user_id", "username", "reason")
+    return register_signups(users, decisions), rejected
 
 
 def insert_tests(challenge_tests: DataFrame, challenges: DataFrame, batch: DataFrame,

@@ -117,8 +117,9 @@ def import_problem_tree(spark: SparkSession, root: str, now: int | Column | None
     """
     out = _out(spark, out, "import_tree")
     s = Store(spark, root)
-    stored, stored_tests = s.challenges, s.challenge_tests
-    plan = ING.tree_import_plan(s.problem_tree_files)
+    stored, stored_tests, files = s.challenges, s.challenge_tests, s.problem_tree_files
+    folders = write_snapshot(ING.problem_folders(TREE.classify_tree_files(files)), table_path(out, "problem_folders"))
+    plan = ING.tree_import_plan(files, folders)
     new_challenges = write_snapshot(ING.new_tree_challenges(stored, plan["problems"], now),
                                     table_path(out, "imported_challenges"))
     new_tests = write_snapshot(ING.attach_samples(new_challenges, plan["samples"], stored_tests, now),

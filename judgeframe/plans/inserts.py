@@ -89,9 +89,11 @@ def process_account_requests(spark: SparkSession, root: str, out: str | None = N
     processed = spark.read.parquet(processed_path) if processed_path else None
     if processed is not None:
         requests = requests.join(processed.select("request_id"), "request_id", "left_anti")
-    updated, pw_rejected = CH.update_passwords(s.users, requests)
-    new_rows, su_rejected = INS.insert_users(s.users, requests)
-    new_rows = write_snapshot(new_rows, table_path(out, "new_users"))
+    users = s.users
+    updated, pw_rejected = CH.update_passwords(users, requests)
+    decisions = write_snapshot(INS.signup_decisions(users, requests), table_path(out, "signup_decisions"))
+    new_rows = write_snapshot(INS.register_signups(users, decisions), table_path(out, "new_users"))
+    su_rejected = decisions.where("reason IS NOT NULL")
     quarantine = pw_rejected.select("request_id", "reason").unionByName(su_rejected.select("request_id", "reason"))
     write_snapshot(quarantine, table_path(out, "account_request_quarantine"))
     ids = requests.select("request_id").distinct()
