@@ -30,7 +30,9 @@ def stream_test_counts(spark: SparkSession, root: str, work: str | None = None)
     """Count tests per challenge from the store's change feed as a stream."""
     work = work or new_work_dir(spark, "stream_counts")
     sink, checkpoint = os.path.join(work, "delta_sums"), os.path.join(work, "checkpoint")
-    q = SC.start_count_stream(spark, root, sink, checkpoint, file_glob="test_changes.parquet")
+    # One state partition per core of the cluster.
+    q = SC.start_count_stream(spark, root, sink, checkpoint, file_glob="test_changes.parquet",
+                              state_partitions=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
     s = Store(spark, root)
     return SC.current_counts(s.challenges, s.challenge_tests, SC.latest_delta_sums(spark, sink))

@@ -45,8 +45,14 @@ def _writer(sink: str):
 
 def start_count_stream(spark: SparkSession, changes_dir: str, sink: str, checkpoint: str,
                        file_glob: str | None = None, available_now: bool = True, schema=None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start keeping test counts from the change files arriving in ``changes_dir``; delta sums go to ``sink``."""
+                       max_files_per_trigger: int | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
+    """Start keeping test counts from the change files arriving in ``changes_dir``; delta sums go to ``sink``.
+
+    ``state_partitions`` fixes the number of state partitions of a new query
+    (Spark takes it from ``spark.sql.shuffle.partitions`` when the query first
+    starts and keeps it in the checkpoint); a restarted query keeps its own.
+    """
     reader = spark.readStream.format("parquet")
     if schema is None:
         schema = spark.read.parquet(changes_dir if file_glob is None else f"{changes_dir}/{file_glob}").schema
@@ -60,7 +66,14 @@ def start_count_stream(spark: SparkSession, changes_dir: str, sink: str, checkpo
         sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_writer(sink))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def latest_delta_sums(spark: SparkSession, sink: str) -> DataFrame:
