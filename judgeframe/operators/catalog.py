@@ -113,6 +113,9 @@ def list_challenges(challenges: DataFrame) -> DataFrame:
 def _window_rows(challenges: DataFrame, offset: int, limit: int) -> DataFrame:
     """Rows at ranks offset+1 .. offset+limit of the catalog order, with
     ``position`` 1.. within the window."""
+    if offset >= 2**62:
+        # Far past any table's end (and past 64-bit rank arithmetic).
+        return challenges.where(F.lit(False)).withColumn("position", F.lit(1))
     if offset + limit <= TOP_K_MAX_ROWS:
         # TakeOrderedAndProject: each task keeps offset + limit rows.
         page = challenges.orderBy(*catalog_order()).offset(offset).limit(limit)
@@ -144,6 +147,12 @@ def normalize_page(page: str | int | None) -> int:
     return value
 
 
+def _wrap64(value: int) -> int:
+    """``value`` as 64-bit two's-complement arithmetic leaves it (the page after
+    the largest page number wraps around)."""
+    return (value + 2**63) % 2**64 - 2**63
+
+
 def catalog_page(challenges: DataFrame, page: str | int | None) -> DataFrame:
     """One catalog page of 30: most tests first, extracted titles, and navigation fields."""
     p = normalize_page(page)
@@ -156,7 +165,7 @@ def catalog_page(challenges: DataFrame, page: str | int | None) -> DataFrame:
         F.lit(p > 1).alias("has_prev"),
         (n_rows == PAGE_SIZE).alias("has_next"),
         F.lit(p - 1).cast("bigint").alias("prev_page"),
-        F.lit(p + 1).cast("bigint").alias("next_page"),
+        F.lit(_wrap64(p + 1)).cast("bigint").alias("next_page"),
         F.lit(p).cast("bigint").alias("current_page"),
     )
 

@@ -86,3 +86,11 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert results[0] == results[1] == results[2]
     ids = [r[3] for r in results[0]]
     assert sorted(ids) == list(range(1001, 1001 + len(rows)))
+
+
+def test_far_pages_are_empty(spark):
+    df, _ = challenges(spark, n=5)
+    page = C.catalog_page(df, str(2**63 - 1))
+    rows = page.collect()
+    assert rows == [] and "current_page" in page.columns
+    assert C.challenges_paginated(df, limit=30, offset=2**63 - 1).count() == 0
