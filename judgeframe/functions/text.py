@@ -32,32 +32,51 @@ def outputs_match(got: Column | str, expected: Column | str) -> Column:
     return trim_ws(got) == trim_ws(expected)
 
 
+MISMATCH_CHUNK_BYTES = 64
+
+
 def mismatch_offsets(got: Column | str, expected: Column | str, limit: int = 5) -> Column:
     """Array of structs ``(offset, got, expected)``: the first ``limit`` byte offsets
     where the trimmed texts differ, as UTF-8 bytes, up to the shorter length.
 
-    Bytes are compared as two-digit hex pairs of the whole binary value, so the
-    comparison runs JVM-side over the full texts.
+    Each text is cut once into 64-byte chunks (as hex); the chunks are zipped
+    and compared, and only the first ``limit`` differing chunk pairs are
+    expanded into bytes, since the first differing bytes lie in them. The
+    lambdas read only their own elements (an outer expression inside a lambda
+    would be evaluated once per element), so the work is linear in the text
+    length with a small constant, JVM-side over the whole texts.
     """
-    g = F.hex(trim_ws(got).cast("binary"))
-    e = F.hex(trim_ws(expected).cast("binary"))
-    n = F.least(F.length(g), F.length(e)) / 2
+    width = 2 * MISMATCH_CHUNK_BYTES
 
-    def byte_at(h: Column, i: Column) -> Column:
-        return F.conv(F.substring(h, i * 2 + 1, 2), 16, 10).cast("int")
+    def chunks(c: Column | str) -> Column:
+        return F.regexp_extract_all(F.hex(trim_ws(c).cast("binary")), F.lit(f"(.{{1,{width}}})"), 1)
 
-    offsets = F.filter(
-        F.sequence(F.lit(0), (n - 1).cast("int")),
-        lambda i: F.substring(g, i * 2 + 1, 2) != F.substring(e, i * 2 + 1, 2),
+    zipped = F.zip_with(chunks(got), chunks(expected), lambda a, b: F.struct(a.alias("g"), b.alias("e")))
+    numbered = F.transform(zipped, lambda x, i: F.struct(i.alias("chunk"), x["g"].alias("g"), x["e"].alias("e")))
+    differing = F.slice(
+        F.filter(numbered, lambda x: x["g"].isNotNull() & x["e"].isNotNull() & (x["g"] != x["e"])), 1, limit
     )
-    firsts = F.slice(offsets, 1, limit)
-    pairs = F.transform(
-        firsts,
-        lambda i: F.struct(i.alias("offset"), byte_at(g, i).alias("got"), byte_at(e, i).alias("expected")),
+
+    def chunk_bytes(x: Column) -> Column:
+        pairs = F.transform(
+            F.sequence(F.lit(0), F.lit(MISMATCH_CHUNK_BYTES - 1)),
+            lambda k: F.struct(
+                (x["chunk"] * MISMATCH_CHUNK_BYTES + k).alias("offset"),
+                F.substring(x["g"], k * 2 + 1, 2).alias("g"),
+                F.substring(x["e"], k * 2 + 1, 2).alias("e"),
+            ),
+        )
+        return F.filter(pairs, lambda y: (F.length(y["g"]) == 2) & (F.length(y["e"]) == 2) & (y["g"] != y["e"]))
+
+    found = F.flatten(F.transform(differing, chunk_bytes))
+    return F.transform(
+        F.slice(found, 1, limit),
+        lambda y: F.struct(
+            y["offset"].cast("int").alias("offset"),
+            F.conv(y["g"], 16, 10).cast("int").alias("got"),
+            F.conv(y["e"], 16, 10).cast("int").alias("expected"),
+        ),
     )
-    # sequence(0, -1) counts down, so an empty shorter side must give no offsets.
-    empty = F.array().cast("array<struct<offset:int,got:int,expected:int>>")
-    return F.when(n > 0, pairs).otherwise(empty)
 
 
 def extract_title(title: Column | str, description: Column | str) -> tuple[Column, Column]:

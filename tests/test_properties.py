@@ -81,3 +81,24 @@ def test_lenient_parsing(spark, raws):
     assert [r.v for r in rows] == [lenient(x) for x in raws]
     assert [r.t for r in rows] == [x.split(",") for x in raws]
     assert [r.s for r in rows] == [similar(x) for x in raws]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 300), st.lists(st.integers(0, 320), max_size=8), st.integers(0, 40)),
+                min_size=1, max_size=20))
+def test_offsets_in_long_texts(spark, specs):
+    # Long texts that differ at chosen byte positions and in length.
+    pairs = []
+    for length, flips, extra in specs:
+        base = ("ab" * 200)[:length]
+        other = list(base + "é" * extra)
+        for f in flips:
+            if f < len(other):
+                other[f] = "Z"
+        pairs.append((base, "".join(other)))
+    df = spark.createDataFrame(pairs, "o string, e string")
+    rows = df.select(mismatch_offsets("o", "e").alias("mm")).collect()
+    for (o, e), r in zip(pairs, rows):
+        g, x = trim(o).encode(), trim(e).encode()
+        want = [(i, g[i], x[i]) for i in range(min(len(g), len(x))) if g[i] != x[i]][:5]
+        assert [(m.offset, m.got, m.expected) for m in r.mm] == want
