@@ -62,8 +62,11 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {k: _value(v) for k, v in kwargs.items()}
     if args.out and "out" in inspect.signature(fn).parameters:
         kwargs["out"] = args.out
+    from pyspark.sql import SparkSession
+
     from judgeframe.session import build_session
 
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master)
     result = fn(spark, args.root, **kwargs)
     if args.save:
@@ -72,7 +75,8 @@ def main(argv: list[str] | None = None) -> int:
         result.show(args.show, truncate=60)
     if not args.save and not args.show:
         print(result.count())
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
