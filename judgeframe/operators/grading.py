@@ -98,20 +98,23 @@ def chosen_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def judge_runs(chosen: DataFrame, challenge_tests: DataFrame) -> DataFrame:
+def judge_runs(chosen: DataFrame, challenge_tests: DataFrame, with_mismatches: bool = False) -> DataFrame:
     """``(solution_id, test_id, exit_code, pass)`` for chosen runs of existing tests.
 
     The expected output is trimmed once per test; the output text does not
-    travel past this join.
+    travel past this join. With ``with_mismatches``, failing runs also carry
+    ``mismatches``, their first five differing bytes, found in the same pass.
     """
     expected = challenge_tests.select(F.col("id").alias("test_id"), trim_ws("expected_output").alias("__exp"))
-    return chosen.join(expected, "test_id").select(
-        "solution_id", "test_id", "exit_code",
-        (trim_ws("output") == F.col("__exp")).alias("pass"),
-    )
+    passed = trim_ws("output") == F.col("__exp")
+    cols = ["solution_id", "test_id", "exit_code", passed.alias("pass")]
+    if with_mismatches:
+        cols.append(F.when(~passed, mismatch_offsets("output", "__exp")).alias("mismatches"))
+    return chosen.join(expected, "test_id").select(*cols)
 
 
-def graded_pairs(solutions: DataFrame, challenge_tests: DataFrame, runs: DataFrame) -> DataFrame:
+def graded_pairs(solutions: DataFrame, challenge_tests: DataFrame, runs: DataFrame,
+                 with_mismatches: bool = False) -> DataFrame:
     """Every solution paired with every numbered test of its challenge, with its
     chosen run's exit code and pass flag (null without a run), and
     ``first_error``: the solution's smallest test_index whose run erred.
@@ -123,7 +126,7 @@ def graded_pairs(solutions: DataFrame, challenge_tests: DataFrame, runs: DataFra
     pairs = solutions.select(F.col("id").alias("solution_id"), "challenge_id").join(
         numbered.select("test_id", "challenge_id", "test_index"), "challenge_id"
     )
-    judged = judge_runs(chosen_runs(runs), challenge_tests)
+    judged = judge_runs(chosen_runs(runs), challenge_tests, with_mismatches)
     err = F.coalesce(F.col("exit_code") != 0, F.lit(False))
     g = pairs.join(judged, ["solution_id", "test_id"], "left").withColumn("error", err)
     # One pass: a window per solution finds its first error. A window group is
@@ -263,19 +266,18 @@ def runtime_info(frame: DataFrame) -> Column:
 
 
 def output_mismatches(solutions: DataFrame, challenge_tests: DataFrame, runs: DataFrame,
-                      builds: DataFrame, limit: int = 5) -> DataFrame:
-    """For each failed test, the first ``limit`` differing byte offsets of the
-    trimmed output and expected output ``(solution_id, test_id, offset, got, expected)``."""
-    failed = grade_outputs(solutions, challenge_tests, runs, builds).where(F.col("pass") == F.lit(False))
-    texts = (
-        failed.select("solution_id", "test_id")
-        .join(chosen_runs(runs).select("solution_id", "test_id", "output"), ["solution_id", "test_id"])
-        .join(challenge_tests.select(F.col("id").alias("test_id"), "expected_output"), "test_id")
+                      builds: DataFrame) -> DataFrame:
+    """For each failed test, the first five differing byte offsets of the
+    trimmed output and expected output ``(solution_id, test_id, offset, got,
+    expected)``. The offsets are found while the runs are judged, so the
+    texts are read once."""
+    g = graded_pairs(solutions, challenge_tests, runs, with_mismatches=True)
+    failed = g.where(F.col("before_error") & (F.col("pass") == F.lit(False))).join(
+        gradable_solutions(solutions, builds), "solution_id", "left_semi"
+    )
+    return failed.select("solution_id", "test_id", F.explode("mismatches").alias("m")).select(
+        "solution_id", "test_id", "m.offset", "m.got", "m.expected"
     )
-    return texts.select(
-        "solution_id", "test_id",
-        F.explode(mismatch_offsets("output", "expected_output", limit)).alias("m"),
-    ).select("solution_id", "test_id", "m.offset", "m.got", "m.expected")
 
 
 def outputs_match_runs(runs: DataFrame, challenge_tests: DataFrame) -> DataFrame:
