@@ -144,3 +144,58 @@ def test_derive_completions_ties(spark):
     )
     got = {(x.user_id, x.challenge_id): (x.completed_at, x.best_solution_id) for x in G.derive_completions(s).collect()}
     assert got == {(1, 1): (10, 3), (1, 2): (4, 9)}
+
+
+def test_hot_challenge_is_split_and_graded_right(spark):
+    """A third of all solutions on one challenge: with sort-merge joins forced
+    and small skew thresholds, AQE splits the hot partition, and every
+    verdict still follows the rules."""
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        n = 12000
+        sol = spark.range(n).select(
+            (F.col("id") + 1).alias("id"), (F.col("id") % 50).alias("user_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 97 + 2).alias("challenge_id"),
+            F.lit("c").alias("code"), F.lit("go").alias("language"), F.lit("pending").alias("status"),
+            F.lit(None).cast("string").alias("runtime_info"), F.col("id").alias("created_at"),
+        )
+        tests = spark.range(1, 100).select(
+            (F.col("id") + 10**6).alias("id"), F.col("id").alias("challenge_id"), F.lit("").alias("input_data"),
+            F.lit("ok").alias("expected_output"), F.lit(0).alias("created_at"),
+        )
+        # every solution's run passes, except those of solutions divisible by 7, which print "no"
+        runs = sol.join(tests, "challenge_id").select(
+            sol["id"].alias("solution_id"), tests["id"].alias("test_id"),
+            F.when(sol["id"] % 7 == 0, F.lit("no")).otherwise(F.lit("ok")).alias("output"),
+            F.lit(0).alias("exit_code"), F.lit(T0).alias("recorded_at"),
+        )
+        builds = spark.createDataFrame([], "solution_id bigint, error string, recorded_at timestamp")
+        df = G.submission_verdicts(sol, tests, runs, builds)
+        rows = df.collect()
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            df.explain()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == n
+    assert all(r.status == ("wrong_answer" if r.solution_id % 7 == 0 else "accepted") for r in rows)
+    assert "isFinalPlan=true" in plan.getvalue() and "skew=true" in plan.getvalue()
