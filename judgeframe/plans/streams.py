@@ -21,7 +21,7 @@ def stream_grade_outputs(spark: SparkSession, root: str, work: str | None = None
     work = work or new_work_dir(spark, "stream_grade")
     sink, checkpoint = os.path.join(work, "graded_runs"), os.path.join(work, "checkpoint")
     q = SG.start_grade_stream(spark, root, Store(spark, root).challenge_tests, sink, checkpoint,
-                              file_glob="runs.parquet")
+                              file_glob="runs.parquet", static_dir=os.path.join(work, "graded_tests.parquet"))
     q.awaitTermination()
     return spark.read.parquet(sink)
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from judgeframe.functions.text import trim_ws
 from judgeframe.operators.grading import number_tests
+from judgeframe.store import write_snapshot
 
 
 def graded_tests(challenge_tests: DataFrame) -> DataFrame:
@@ -27,7 +28,11 @@ def graded_tests(challenge_tests: DataFrame) -> DataFrame:
 def grade_runs(runs: DataFrame, challenge_tests: DataFrame) -> DataFrame:
     """One row per run of an existing test: position, name, whether the run
     erred, and whether its output matches. Works on a stream or a batch."""
-    return runs.join(graded_tests(challenge_tests), "test_id").select(
+    return _grade_against(runs, graded_tests(challenge_tests))
+
+
+def _grade_against(runs: DataFrame, static: DataFrame) -> DataFrame:
+    return runs.join(static, "test_id").select(
         "solution_id", "test_id", "recorded_at", "test_index", "name",
         (F.col("exit_code") != 0).alias("error"),
         (trim_ws("output") == F.col("__exp")).alias("pass"),
@@ -36,9 +41,17 @@ def grade_runs(runs: DataFrame, challenge_tests: DataFrame) -> DataFrame:
 
 def start_grade_stream(spark: SparkSession, runs_dir: str, challenge_tests: DataFrame, sink: str,
                        checkpoint: str, file_glob: str | None = None, available_now: bool = True,
-                       schema=None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       schema=None, max_files_per_trigger: int | None = None,
+                       static_dir: str | None = None) -> StreamingQuery:
     """Start grading the run files arriving in ``runs_dir`` into the Parquet
-    folder ``sink``. ``file_glob`` limits the files read (e.g. ``runs*.parquet``)."""
+    folder ``sink``. ``file_glob`` limits the files read (e.g. ``runs*.parquet``).
+
+    With ``static_dir`` (a new folder), the numbered tests are written there
+    once as Parquet: each micro-batch then scans that table instead of
+    re-running the numbering and the join with the expected outputs, and the
+    planner sizes the join from the table's files (a small table is
+    broadcast).
+    """
     reader = spark.readStream.format("parquet")
     if schema is None:
         schema = spark.read.parquet(runs_dir if file_glob is None else f"{runs_dir}/{file_glob}").schema
@@ -47,7 +60,10 @@ def start_grade_stream(spark: SparkSession, runs_dir: str, challenge_tests: Data
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    graded = grade_runs(reader.load(runs_dir), challenge_tests)
+    static = graded_tests(challenge_tests)
+    if static_dir is not None:
+        static = write_snapshot(static, static_dir)
+    graded = _grade_against(reader.load(runs_dir), static)
     writer = graded.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(sink)
