@@ -272,3 +272,16 @@ def submission_echo(new_submissions: DataFrame) -> DataFrame:
     return new_submissions.where(ok).select(
         "user_id", "challenge_id", "submitted_at", submission_json("language", "code").alias("json")
     )
+
+
+def _process_account_requests_sql() -> str:
+    from judgeframe.operators.changes import UPDATE_PASSWORDS_SQL
+
+    return f"""
+SELECT * FROM ({UPDATE_PASSWORDS_SQL})
+UNION ALL
+SELECT id, username, password, created_at, updated_at FROM ({INSERT_USERS_SQL})
+"""
+
+
+PROCESS_ACCOUNT_REQUESTS_SQL = _process_account_requests_sql()

@@ -257,3 +257,19 @@ SELECT * FROM (
   WHERE kind = 'password' AND user_id IS NULL
 ) WHERE n_rows > 0
 """
+
+
+def _integrity_report_sql() -> str:
+    from judgeframe.operators.changes import RECONCILE_TEST_COUNTS_SQL
+
+    return f"""
+WITH c AS ({CHECK_ROW_CONSTRAINTS_SQL}), o AS ({FIND_ORPHANS_SQL}), d AS ({FIND_DUPLICATE_KEYS_SQL}),
+r AS ({RECONCILE_TEST_COUNTS_SQL})
+SELECT 'constraint' AS "check", table_name || '/' || rule AS target, n_rows AS n FROM c
+UNION ALL SELECT 'orphan', fk, count(*) FROM o GROUP BY fk
+UNION ALL SELECT 'duplicate_key', key_name, count(*) FROM d GROUP BY key_name
+UNION ALL SELECT 'test_count_drift', 'challenges', count(*) FROM r HAVING count(*) > 0
+"""
+
+
+INTEGRITY_REPORT_SQL = _integrity_report_sql()
