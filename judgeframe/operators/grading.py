@@ -372,10 +372,15 @@ def challenge_acceptance(challenges: DataFrame, solutions: DataFrame, verdicts:
     sol = solutions.select(F.col("id").alias("solution_id"), "challenge_id", "user_id").join(
         acc, "solution_id", "left"
     )
-    per = sol.groupBy("challenge_id").agg(
-        F.count(F.lit(1)).alias("submissions"),
-        F.count_if(F.col("__acc").isNotNull()).alias("accepted"),
-        F.count_distinct(F.when(F.col("__acc").isNotNull(), F.col("user_id"))).alias("solvers"),
+    # Two combinable aggregations instead of a distinct count (which Spark
+    # would expand): per (challenge, user), then per challenge.
+    per_user = sol.groupBy("challenge_id", "user_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.count_if(F.col("__acc").isNotNull()).alias("__acc_n")
+    )
+    per = per_user.groupBy("challenge_id").agg(
+        F.sum("__n").alias("submissions"),
+        F.sum("__acc_n").alias("accepted"),
+        F.count_if(F.col("__acc_n") > 0).alias("solvers"),
     )
     return challenges.select(F.col("id").alias("challenge_id")).join(per, "challenge_id", "left").select(
         "challenge_id",
