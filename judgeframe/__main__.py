@@ -7,7 +7,8 @@
 
 Jobs are the functions of ``judgeframe.plans`` taking ``(spark, root)``;
 ``--param name=value`` passes further keyword arguments (integers when they
-look like integers). ``--save`` writes the result as Parquet to a new folder.
+look like integers, lists when comma-separated, e.g. ``--param ids=3,7``).
+``--save`` writes the result as Parquet to a new folder.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ def jobs() -> dict:
 
 
 def _value(text: str):
+    """An integer when the text looks like one; comma-separated text is a list."""
+    if "," in text:
+        return [_value(part) for part in text.split(",")]
     return int(text) if text.lstrip("+-").isdigit() else text
 
 

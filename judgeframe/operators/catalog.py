@@ -36,6 +36,8 @@ def catalog_order() -> list[Column]:
 def _keys_frame(df: DataFrame, values: DataFrame | Iterable, column: str) -> DataFrame:
     if isinstance(values, DataFrame):
         return values.select(F.col(values.columns[0]).alias(column))
+    if isinstance(values, (str, int)):
+        values = [values]
     spark = df.sparkSession
     field = df.schema[column]
     return spark.createDataFrame([(v,) for v in values], f"`{column}` {field.dataType.simpleString()}")

@@ -21,3 +21,11 @@ def test_list_and_run(spark, sf001, workdir, capsys):
     assert spark.read.parquet(saved).count() == min(30, spark.read.parquet(os.path.join(sf001, "challenges.parquet")).count())
     assert main(["count_challenges", sf001]) == 0
     assert capsys.readouterr().out.strip().isdigit()
+
+
+def test_lookup_parameters(spark, sf001, capsys):
+    ids = [r.id for r in spark.read.parquet(os.path.join(sf001, "challenges.parquet")).limit(2).collect()]
+    assert main(["challenge_by_id", sf001, "--param", f"ids={ids[0]},{ids[1]},-5"]) == 0
+    assert capsys.readouterr().out.strip() == "2"
+    assert main(["challenge_by_id", sf001, "--param", f"ids={ids[0]}"]) == 0
+    assert capsys.readouterr().out.strip() == "1"
