@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from judgeframe.llm import language_id, line_dedup, packing, piece_tokens, web_archive
+from judgeframe.llm import language_id, line_dedup, near_duplicates, packing, piece_tokens, web_archive
 from judgeframe.llm.work import pin
 from judgeframe.session import new_work_dir
 from judgeframe.store import read_table
@@ -67,3 +67,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     kept = line_dedup.drop_repeated_lines(documents)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share four fifths of their five-word shingles, in order."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
