@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from judgeframe.llm import language_id, line_dedup, near_duplicates, packing, piece_tokens, web_archive
+from judgeframe.llm import language_id, line_dedup, near_duplicates, packing, piece_tokens, vector_duplicates, vector_search, web_archive
 from judgeframe.llm.work import pin
 from judgeframe.session import new_work_dir
 from judgeframe.store import read_table
@@ -72,3 +72,13 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share four fifths of their five-word shingles, in order."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Link all vectors with a cosine of at least 0.95."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    return vector_search.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
