@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from judgeframe.llm import language_id, line_dedup, near_duplicates, packing, piece_tokens, vector_duplicates, vector_search, web_archive
+from judgeframe.llm import (
+    language_id,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    packing,
+    personal_data,
+    piece_tokens,
+    vector_duplicates,
+    vector_search,
+    web_archive,
+)
 from judgeframe.llm.work import pin
 from judgeframe.session import new_work_dir
 from judgeframe.store import read_table
@@ -82,3 +93,29 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one."""
     return vector_search.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Find personal data in every document; the counts and the digest are of the fixed patterns."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, personal_data.learn_spans(documents))
+    base = F.filter("spans", lambda s: s["pattern"])
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal_data.KINDS)
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a language model learned from four of five folds."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    model = language_model.learn_model(documents.where(_fold("doc_id") != 1))
+    scored = language_model.score_texts(documents, model)
+    return scored.select(
+        "doc_id", (_fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
