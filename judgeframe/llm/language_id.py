@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from judgeframe.llm.work import text_bytes
+from judgeframe.llm.work import small_batches, text_bytes
 
 UNKNOWN = "und"
 ROW = 128
@@ -178,7 +178,7 @@ def predict_language(df: DataFrame, profiles: Profiles, text_column: str = "text
         own: Profiles = known.value
         table = _symbol_table(own.letters)
         names = np.array([*own.languages, UNKNOWN], object)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [(t or b"").decode("utf-8", "replace") for t in text_bytes(batch.column(at))]
             best, sure = np.full(len(texts), len(own.languages)), np.zeros(len(texts))
             if own.languages and texts:

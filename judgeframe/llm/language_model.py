@@ -31,10 +31,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from judgeframe.llm.work import free_name, pin, text_bytes
+from judgeframe.llm.work import free_name, pin, small_batches, text_bytes
 
 END = b""
-_COUNTED_TOKENS = 400_000
+_COUNTED_TOKENS = 200_000
 _AT_ONCE = 1 << 13
 
 
@@ -124,7 +124,7 @@ def count_tokens(df: DataFrame, text_column: str = "text") -> DataFrame:
                                               names=["token", "n"])
 
         found: Counter[bytes] = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in text_bytes(batch.column(0)):
                 found.update(tokens_of(text))
                 if len(found) > _COUNTED_TOKENS:
@@ -169,7 +169,7 @@ def learn_model(df: DataFrame, words: int = 160, endings: int = 350, frequent: i
     known = df.sparkSession.sparkContext.broadcast(classes)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [np.array([0, 0, *map(known.value, tokens_of(t))], "<u2").tobytes() for t in text_bytes(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
 
@@ -211,7 +211,7 @@ def score_texts(df: DataFrame, model: Model, text_column: str = "text") -> DataF
         class_of = np.array([*map(classes, frequent), 0], np.int64)
         log_of = np.append(np.log10(np.array(list(frequent.values()), np.float64) + 0.5), 0.0)
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [tokens_of(t) for t in text_bytes(batch.column(at))]
             flat = list(chain.from_iterable(texts))
             places = np.array(list(map(place.get, flat, repeat(len(place)))), np.int64)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from judgeframe.llm.work import free_name, pin, text_bytes, text_column as to_text
+from judgeframe.llm.work import free_name, pin, small_batches, text_bytes, text_column as to_text
 
 _COUNTED_KEYS = 200_000
 
@@ -102,7 +102,7 @@ def count_lines(df: DataFrame, text_column: str, min_chars: int) -> DataFrame:
                 names=["high", "low", "n"])
 
         found: Counter[bytes] = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in text_bytes(batch.column(0)):
                 keys = set(map(_key, text.split(b"\n"))) if text else ()
                 found.update(k for k in keys if k and (min_chars < 2 or len(k.decode("utf-8", "replace")) >= min_chars))
@@ -164,15 +164,17 @@ def drop_repeated_lines(df: DataFrame, min_documents: int = 10, min_chars: int =
     marks = free_name(df, "__dropped")
     at = df.columns.index(text_column)
     marked = df.withColumn(marks, F.lit(None).cast("binary"))
-    for shards in groups:
+    for number, shards in enumerate(groups, 1):
         arrays = spark.sparkContext.broadcast(
             {r["shard"]: (r["levels"], r["prints"], r["counts"]) for r in index.where(F.col("shard").isin(shards)).collect()})
-        marked = marked.mapInArrow(_prober(arrays, n_shards, at, min_documents), marked.schema)
+        probe = _prober(arrays, n_shards, at, min_documents)
+        if number < len(groups):
+            marked = marked.mapInArrow(probe, marked.schema)
 
     schema = T.StructType([*df.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in probe(batches):
             texts, n_lines, n_dropped = [], [], []
             for text, dropped in zip(text_bytes(batch.column(at)), batch.column(len(schema) - 2).to_pylist()):
                 n_lines.append((text or b"").count(b"\n") + 1)
@@ -194,7 +196,7 @@ def _prober(arrays, n_shards: int, at: int, min_documents: int):
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = {k: (PerfectHash([np.frombuffer(x, "<u8") for x in levels]), np.frombuffer(prints, "<u8"), np.frombuffer(counts, "<u4"))
                   for k, (levels, prints, counts) in arrays.value.items()}
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = text_bytes(batch.column(at))
             lines = [text.split(b"\n") if text else [] for text in texts]
             keys = np.frombuffer(b"".join(_hash(_key(x)) for found in lines for x in found), "<u8").reshape(-1, 2)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from judgeframe.llm.components import connected_components
-from judgeframe.llm.work import list_column, pin, text_bytes
+from judgeframe.llm.work import list_column, pin, small_batches, text_bytes
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SKETCHED = 1 << 21  # hash values held at once for one text
@@ -40,7 +40,7 @@ class _WordHashes(dict):
     """A 64-bit number for every word, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 700_000:
+        if len(self) > 250_000:
             self.clear()
         self[word] = found = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return found
@@ -129,7 +129,7 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             digests, buckets = [], []
             for text in text_bytes(batch.column(1)):
                 found = shingles(text or b"", words, hashes)
@@ -193,12 +193,12 @@ def _verified(pairs: DataFrame, rows: DataFrame, words: int, similarity: float)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shingles(t or b"", words, hashes).astype("<u4").tobytes() for t in text_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=schema.names)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = zip(*(batch.column(c).to_pylist() for c in ("text_a", "text_b")))
             keep = [aligned_similarity(_distinct(a), _distinct(b), similarity) >= similarity for a, b in texts]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))

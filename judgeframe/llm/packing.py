@@ -30,14 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from judgeframe.llm.work import text_bytes
+from judgeframe.llm.work import small_batches, text_bytes
 from judgeframe.operators.ranking import rank_within
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SPACES = re.compile(r"\s\s")
 # Where the byte-level tokenizer splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 250_000
 _RANK_BITS = 44
 
 
@@ -92,7 +92,7 @@ def cut_pieces(df: DataFrame, tokenizer_file: str, length: int = 2048, end_id: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, piece, start, size, ids = [], [], [], [], []
             texts = [(t or b"").decode("utf-8", "replace") for t in text_bytes(batch.column(1))]
             for row, encoded in enumerate(encoder.encode(texts)):
@@ -198,7 +198,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...]
                            T.StructField("offset", T.LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             length = batch.column("length").to_numpy()
             key = length << _RANK_BITS | batch.column("__rank").to_numpy() - 1
             first, times, base, offset = slots[np.searchsorted(slots[:, 0], key, "right") - 1].T

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from judgeframe.llm.work import text_bytes
+from judgeframe.llm.work import small_batches, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 16
@@ -267,7 +267,7 @@ def learn_spans(df: DataFrame, sample_rows: int = 2000, id_column: str = "doc_id
     texts = rows.join(F.broadcast(picked), "id").where(F.col("text").rlike("[0-9@]"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for text in text_bytes(batch.column(0)):
                 text = text.decode("utf-8", "replace")
@@ -308,7 +308,7 @@ def find_personal_data(df: DataFrame, model: SpanModel, text_column: str = "text
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.bool_())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, texts = [], []
             for text in batch.column(at).to_pylist():
                 base, added = find_spans(text or "", known.value)

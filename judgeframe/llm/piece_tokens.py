@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from judgeframe.llm.work import list_column, text_bytes, text_column as to_text
+from judgeframe.llm.work import list_column, small_batches, text_bytes, text_column as to_text
 
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 250_000
 _NONE = np.iinfo(np.int64).max
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -167,7 +167,7 @@ def encode_pieces(df: DataFrame, model_file: str, text_column: str = "text", ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(proto.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = model.encode([(t or b"").decode("utf-8", "replace") for t in text_bytes(batch.column(at))])
             flat = np.frombuffer(b"".join(found), "<i4")
             texts = [model.decode(np.frombuffer(x, "<i4").tolist()) for x in found]
