@@ -11,7 +11,9 @@ Texts with the same words form one class from the start; only one text of each
 class goes on. In a bucket, texts are compared with its first text, in later
 rounds with twice as many, and only with texts they are not yet connected to.
 A bucket is done when all its texts are connected or have been compared, so no
-link is lost, and a large group of copies takes one comparison each.
+link is lost, and a large group of copies takes one comparison each. Only texts
+that share at least ``agreement`` buckets are compared; with the defaults, two
+texts right at the similarity limit fail that about once in 20,000 times.
 
 Two texts are linked if an alignment within a band keeps enough of their
 shingles: kept shingles / (all shingles of both - kept) >= ``similarity``.
@@ -112,7 +114,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float) -> float
     return len(ends) / (len(a) + len(b) - len(ends))
 
 
-def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sketches: int = 24, picks: int = 4,
+def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sketches: int = 24, picks: int = 4, agreement: int = 2,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The group of near-duplicate texts each row belongs to.
 
@@ -161,7 +163,10 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
         if best_only:
             # The text it shares most buckets with settles most texts.
             pairs = pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
-        found = pin(_verified(pairs.select("a", "b"), rows, words, similarity), "links")
+        for side in ("a", "b"):
+            pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("buckets").alias(f"buckets_{side}")), side)
+        agreeing = pairs.where(F.size(F.array_intersect("buckets_a", "buckets_b")) >= agreement).select("a", "b")
+        found = pin(_verified(agreeing, rows, words, similarity), "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)
