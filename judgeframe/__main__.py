@@ -35,11 +35,11 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    """An integer when the text looks like one; comma-separated text is a list."""
-    if "," in text:
-        return [_value(part) for part in text.split(",")]
-    return int(text) if text.lstrip("+-").isdigit() else text
+def _value(text: str, annotation: str):
+    """An integer where the parameter takes one, a list where it takes several values, else text."""
+    if "Iterable" in annotation:
+        return text.split(",")
+    return int(text) if "int" in annotation.split(" | ") and text.lstrip("+-").isdigit() else text
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -63,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing root folder")
     fn = available[args.job]
     kwargs = dict(p.split("=", 1) for p in args.param)
-    kwargs = {k: _value(v) for k, v in kwargs.items()}
+    parameters = inspect.signature(fn).parameters
+    kwargs = {k: _value(v, str(parameters[k].annotation) if k in parameters else "") for k, v in kwargs.items()}
     if args.out and "out" in inspect.signature(fn).parameters:
         kwargs["out"] = args.out
     from pyspark.sql import SparkSession

@@ -21,10 +21,6 @@ from judgeframe.operators.ranking import rank_within
 
 PAGE_SIZE = 30
 
-# Pages up to this depth are cut with a bounded top-k (each task keeps at most
-# offset + limit rows); deeper pages rank the whole catalog instead.
-TOP_K_MAX_ROWS = 100_000
-
 CHALLENGE_COLUMNS = ("id", "title", "description", "difficulty", "test_count", "created_at", "updated_at")
 
 
@@ -38,9 +34,9 @@ def _keys_frame(df: DataFrame, values: DataFrame | Iterable, column: str) -> Dat
         return values.select(F.col(values.columns[0]).alias(column))
     if isinstance(values, (str, int)):
         values = [values]
-    spark = df.sparkSession
-    field = df.schema[column]
-    return spark.createDataFrame([(v,) for v in values], f"`{column}` {field.dataType.simpleString()}")
+    # Keys may come as text, from a command line; they take the column's type.
+    keys = df.sparkSession.createDataFrame([(str(v),) for v in values if v is not None], f"`{column}` string")
+    return keys.select(F.col(column).try_cast(df.schema[column].dataType).alias(column))
 
 
 def lookup(df: DataFrame, column: str, values: DataFrame | Iterable) -> DataFrame:
@@ -115,18 +111,12 @@ def list_challenges(challenges: DataFrame) -> DataFrame:
 def _window_rows(challenges: DataFrame, offset: int, limit: int) -> DataFrame:
     """Rows at ranks offset+1 .. offset+limit of the catalog order, with
     ``position`` 1.. within the window."""
-    if offset >= 2**62:
-        # Far past any table's end (and past 64-bit rank arithmetic).
-        return challenges.where(F.lit(False)).withColumn("position", F.lit(1))
-    if offset + limit <= TOP_K_MAX_ROWS:
-        # TakeOrderedAndProject: each task keeps offset + limit rows.
-        page = challenges.orderBy(*catalog_order()).offset(offset).limit(limit)
-        w = Window.orderBy(*catalog_order())  # at most `limit` rows, already in one partition
-        return page.withColumn("position", F.row_number().over(w))
-    ranked = rank_within(challenges, [], catalog_order(), name="__rank", row_id="id", order_columns=["test_count"])
-    return ranked.where((F.col("__rank") > offset) & (F.col("__rank") <= offset + limit)).withColumn(
-        "position", (F.col("__rank") - offset).cast("int")
-    ).drop("__rank")
+    # Only ids and test counts are ranked; the window's full rows are fetched by id.
+    last = 2**63 - 1
+    ranked = rank_within(challenges.select("id", "test_count"), [], catalog_order(), name="position").where(
+        (F.col("position") > min(offset, last)) & (F.col("position") <= min(offset + limit, last)))
+    ranked = ranked.select("id", (F.col("position") - min(offset, last)).cast("int").alias("position"))
+    return challenges.join(ranked, "id")
 
 
 def challenges_paginated(challenges: DataFrame, limit: int, offset: int) -> DataFrame:

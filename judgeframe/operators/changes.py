@@ -13,6 +13,8 @@ Key sets are DataFrames, applied with anti and semi joins.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,14 +122,18 @@ def reconcile_test_counts(challenges: DataFrame, challenge_tests: DataFrame) ->
 
 # --- deletes -----------------------------------------------------------------
 
-def _ids(keys: DataFrame, name: str) -> DataFrame:
+def _ids(table: DataFrame, keys: DataFrame | Iterable, name: str) -> DataFrame:
+    """Distinct ids from a one-column DataFrame, a list or a single id."""
+    if not isinstance(keys, DataFrame):
+        keys = [keys] if isinstance(keys, (str, int)) else keys
+        keys = table.sparkSession.createDataFrame([(int(k),) for k in keys], "id bigint")
     return keys.select(F.col(keys.columns[0]).cast("bigint").alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
 def null_best_solutions(completions: DataFrame, removed_solution_ids: DataFrame) -> tuple[DataFrame, Column]:
     """Completions with ``best_solution_id`` nulled where it names a removed
     solution, and a column flagging the rows nulled."""
-    gone = _ids(removed_solution_ids, "__gone").withColumn("__hit", F.lit(True))
+    gone = _ids(completions, removed_solution_ids, "__gone").withColumn("__hit", F.lit(True))
     j = completions.join(gone, completions["best_solution_id"] == gone["__gone"], "left")
     hit = F.coalesce(F.col("__hit"), F.lit(False))
     out = j.withColumn("best_solution_id", F.when(hit, F.lit(None).cast("bigint")).otherwise(F.col("best_solution_id")))
@@ -140,7 +146,7 @@ def delete_solutions_set_null(solutions: DataFrame, completions: DataFrame,
 
     Returns (remaining solutions, new completions).
     """
-    ids = _ids(solution_ids, "id")
+    ids = _ids(solutions, solution_ids, "id")
     remaining = solutions.join(ids, "id", "left_anti")
     comp, _ = null_best_solutions(completions, ids)
     return remaining, comp.drop("best_solution_nulled")
@@ -154,7 +160,7 @@ def delete_challenges_cascade(challenges: DataFrame, challenge_tests: DataFrame,
     Returns the new tables by name; ``user_completed_challenges`` carries a
     ``best_solution_nulled`` flag column for reporting.
     """
-    d = _ids(challenge_ids, "challenge_id")
+    d = _ids(challenges, challenge_ids, "challenge_id")
     removed_solutions = solutions.join(d, "challenge_id", "left_semi").select("id")
     comp = completions.join(d, "challenge_id", "left_anti")
     comp, _ = null_best_solutions(comp, removed_solutions)
@@ -170,7 +176,7 @@ def delete_users_cascade(users: DataFrame, solutions: DataFrame, completions: Da
                          user_ids: DataFrame) -> dict[str, DataFrame]:
     """Remove users with their solutions and completions, nulling best-solution
     links to the removed solutions."""
-    d = _ids(user_ids, "user_id")
+    d = _ids(users, user_ids, "user_id")
     removed_solutions = solutions.join(d, "user_id", "left_semi").select("id")
     comp = completions.join(d, "user_id", "left_anti")
     comp, _ = null_best_solutions(comp, removed_solutions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from judgeframe.operators import catalog as C
 from judgeframe.store import Store
@@ -55,29 +56,37 @@ def user_profile(spark: SparkSession, root: str) -> DataFrame:
     return C.user_profile(Store(spark, root).users)
 
 
-def tests_for_challenge(spark: SparkSession, root: str) -> DataFrame:
-    """Every challenge's tests with their position by id."""
-    return C.tests_for_challenge(Store(spark, root).challenge_tests)
+def _only(table: DataFrame, **keys: int | None) -> DataFrame:
+    """The rows with the given keys; a key of None takes all. The filter reaches the scan."""
+    for column, key in keys.items():
+        if key is not None:
+            table = table.where(F.col(column) == key)
+    return table
 
 
-def test_data_by_length(spark: SparkSession, root: str) -> DataFrame:
-    """Every challenge's test data, shortest input first."""
-    return C.test_data_by_length(Store(spark, root).challenge_tests)
+def tests_for_challenge(spark: SparkSession, root: str, challenge_id: int | None = None) -> DataFrame:
+    """Every challenge's tests with their position by id; one challenge's with ``challenge_id``."""
+    return C.tests_for_challenge(_only(Store(spark, root).challenge_tests, challenge_id=challenge_id))
 
 
-def solutions_for_challenge(spark: SparkSession, root: str) -> DataFrame:
-    """Every challenge's solutions with their position, newest first."""
-    return C.solutions_for_challenge(Store(spark, root).solutions)
+def test_data_by_length(spark: SparkSession, root: str, challenge_id: int | None = None) -> DataFrame:
+    """Every challenge's test data, shortest input first; one challenge's with ``challenge_id``."""
+    return C.test_data_by_length(_only(Store(spark, root).challenge_tests, challenge_id=challenge_id))
 
 
-def user_solutions(spark: SparkSession, root: str) -> DataFrame:
-    """Every user's solutions per challenge with their position, newest first."""
-    return C.user_solutions(Store(spark, root).solutions)
+def solutions_for_challenge(spark: SparkSession, root: str, challenge_id: int | None = None) -> DataFrame:
+    """Every challenge's solutions, newest first; one challenge's with ``challenge_id``."""
+    return C.solutions_for_challenge(_only(Store(spark, root).solutions, challenge_id=challenge_id))
 
 
-def completed_for_user(spark: SparkSession, root: str) -> DataFrame:
-    """Every user's completions with their position, latest first."""
-    return C.completed_for_user(Store(spark, root).user_completed_challenges)
+def user_solutions(spark: SparkSession, root: str, user_id: int | None = None, challenge_id: int | None = None) -> DataFrame:
+    """Every user's solutions per challenge, newest first; with keys, only those."""
+    return C.user_solutions(_only(Store(spark, root).solutions, user_id=user_id, challenge_id=challenge_id))
+
+
+def completed_for_user(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
+    """Every user's completions, latest first; one user's with ``user_id``."""
+    return C.completed_for_user(_only(Store(spark, root).user_completed_challenges, user_id=user_id))
 
 
 def challenge_by_id(spark: SparkSession, root: str, ids: DataFrame | Iterable) -> DataFrame:

@@ -7,6 +7,7 @@ checkpoint root when not given) and returns the main one read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +21,21 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
     return out or new_work_dir(spark, label)
 
 
-def apply_test_changes(spark: SparkSession, root: str, out: str | None = None,
-                       applied_path: str | None = None) -> DataFrame:
+def apply_test_changes(spark: SparkSession, root: str, out: str | None = None, previous: str | None = None) -> DataFrame:
     """Apply the test change feed to the stored counters.
 
-    Change ids already listed at ``applied_path`` (a table of ``change_id``
-    written by earlier runs) are skipped; the ids applied now are written to
-    ``<out>/applied_test_changes.parquet`` together with the previous ones, so
-    a rerun pointed at that table applies none twice.
+    The new challenges and the ids of all changes they hold are written to one
+    folder, the challenges last. A later run given that folder as ``previous``
+    starts from its challenges and skips its changes, so none is lost or
+    applied twice.
     """
     out = _out(spark, out, "apply_test_changes")
-    s = Store(spark, root)
-    applied = spark.read.parquet(applied_path) if applied_path else None
-    new, now_applied = CH.apply_test_changes(s.challenges, s.test_changes, applied)
-    snap = write_snapshot(new, table_path(out, "challenges"))
+    changes = Store(spark, root).test_changes
+    applied = spark.read.parquet(table_path(previous, "applied_test_changes")) if previous else None
+    new, now_applied = CH.apply_test_changes(Store(spark, previous or root).challenges, changes, applied)
     ids = now_applied if applied is None else applied.select("change_id").unionByName(now_applied)
     write_snapshot(ids, table_path(out, "applied_test_changes"))
-    return snap
+    return write_snapshot(new, table_path(out, "challenges"))
 
 
 def test_count_on_insert(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +96,7 @@ def _write_tables(tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame
     return written
 
 
-def delete_challenges_cascade(spark: SparkSession, root: str, challenge_ids: DataFrame,
+def delete_challenges_cascade(spark: SparkSession, root: str, challenge_ids: DataFrame | Iterable,
                               out: str | None = None) -> DataFrame:
     """Delete challenges with their tests, solutions and completions; write the
     four new tables and return ``(table_name, removed, remaining, nulled)``."""
@@ -111,7 +110,7 @@ def delete_challenges_cascade(spark: SparkSession, root: str, challenge_ids: Dat
     return _summary(spark, before, _write_tables(after, out))
 
 
-def delete_users_cascade(spark: SparkSession, root: str, user_ids: DataFrame, out: str | None = None) -> DataFrame:
+def delete_users_cascade(spark: SparkSession, root: str, user_ids: DataFrame | Iterable, out: str | None = None) -> DataFrame:
     """Delete users with their solutions and completions; write the three new
     tables and return ``(table_name, removed, remaining, nulled)``."""
     out = _out(spark, out, "delete_users")
@@ -121,7 +120,7 @@ def delete_users_cascade(spark: SparkSession, root: str, user_ids: DataFrame, ou
     return _summary(spark, before, _write_tables(after, out))
 
 
-def delete_solutions_set_null(spark: SparkSession, root: str, solution_ids: DataFrame,
+def delete_solutions_set_null(spark: SparkSession, root: str, solution_ids: DataFrame | Iterable,
                               out: str | None = None) -> DataFrame:
     """Delete solutions; write both tables and return the new completions."""
     out = _out(spark, out, "delete_solutions")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from judgeframe.operators import ingest as ING
@@ -116,6 +118,7 @@ def import_problem_tree(spark: SparkSession, root: str, now: int | Column | None
     written rows, so the id assignment runs once.
     """
     out = _out(spark, out, "import_tree")
+    now = int(time.time()) if now is None else now  # challenges and tests share it
     s = Store(spark, root)
     stored, stored_tests, files = s.challenges, s.challenge_tests, s.problem_tree_files
     folders = write_snapshot(ING.problem_folders(TREE.classify_tree_files(files)), table_path(out, "problem_folders"))
@@ -140,6 +143,7 @@ def attach_samples(spark: SparkSession, root: str, now: int | Column | None = No
     new challenge ids; orphan samples (folders without a description file)
     are written to ``<out>/orphan_samples.parquet``."""
     out = _out(spark, out, "attach_samples")
+    now = int(time.time()) if now is None else now
     s = Store(spark, root)
     plan = ING.tree_import_plan(s.problem_tree_files)
     write_snapshot(plan["orphans"], table_path(out, "orphan_samples"))

@@ -74,22 +74,23 @@ def insert_tests(spark: SparkSession, root: str, batch: DataFrame, now: int | Co
 
 
 def process_account_requests(spark: SparkSession, root: str, out: str | None = None,
-                             processed_path: str | None = None) -> DataFrame:
+                             previous: str | None = None) -> DataFrame:
     """Process the account request log into a new users table.
 
     Password changes apply to users that existed before the batch; sign-ups
     are then registered. Every rejected request goes to a quarantine table
-    with its reason. Request ids already listed at ``processed_path`` are
-    skipped, and the ids processed now are written with them, so a rerun
-    processes each request once.
+    with its reason. The users table and the ids of all requests it holds are
+    written to one folder, the users last. A later run given that folder as
+    ``previous`` starts from its users and skips its requests, so each request is
+    processed once and none is lost.
     """
     out = _out(spark, out, "account_requests")
     s = Store(spark, root)
     requests = s.account_requests
-    processed = spark.read.parquet(processed_path) if processed_path else None
+    processed = spark.read.parquet(table_path(previous, "processed_account_requests")) if previous else None
     if processed is not None:
         requests = requests.join(processed.select("request_id"), "request_id", "left_anti")
-    users = s.users
+    users = Store(spark, previous or root).users
     updated, pw_rejected = CH.update_passwords(users, requests)
     decisions = write_snapshot(INS.signup_decisions(users, requests), table_path(out, "signup_decisions"))
     new_rows = write_snapshot(INS.register_signups(users, decisions), table_path(out, "new_users"))

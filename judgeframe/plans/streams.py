@@ -11,17 +11,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from judgeframe.session import new_work_dir
-from judgeframe.store import Store
+from judgeframe.schemas import TABLES
+from judgeframe.store import Store, stored_as_folder, table_path
 from judgeframe.streaming import counts as SC
 from judgeframe.streaming import grading as SG
 
 
+def _source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream table ``name`` from, and the files to take: all part
+    files of a table stored as a folder, or the table's one file."""
+    if stored_as_folder(spark, root, name):
+        return table_path(root, name), None
+    return root, f"{name}.parquet"
+
+
 def stream_grade_outputs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Grade the store's runs file as a stream; returns the sink's rows."""
     work = work or new_work_dir(spark, "stream_grade")
     sink, checkpoint = os.path.join(work, "graded_runs"), os.path.join(work, "checkpoint")
-    q = SG.start_grade_stream(spark, root, Store(spark, root).challenge_tests, sink, checkpoint,
-                              file_glob="runs.parquet", static_dir=os.path.join(work, "graded_tests.parquet"))
+    folder, files = _source(spark, root, "runs")
+    q = SG.start_grade_stream(spark, folder, Store(spark, root).challenge_tests, sink, checkpoint,
+                              file_glob=files, schema=TABLES["runs"], static_dir=os.path.join(work, "graded_tests.parquet"))
     q.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -31,7 +41,8 @@ def stream_test_counts(spark: SparkSession, root: str, work: str | None = None)
     work = work or new_work_dir(spark, "stream_counts")
     sink, checkpoint = os.path.join(work, "delta_sums"), os.path.join(work, "checkpoint")
     # One state partition per core of the cluster.
-    q = SC.start_count_stream(spark, root, sink, checkpoint, file_glob="test_changes.parquet",
+    folder, files = _source(spark, root, "test_changes")
+    q = SC.start_count_stream(spark, folder, sink, checkpoint, file_glob=files, schema=TABLES["test_changes"],
                               state_partitions=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
     s = Store(spark, root)

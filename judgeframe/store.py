@@ -18,6 +18,12 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stored_as_folder(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether table ``name`` is a folder of part files rather than one file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a store with its declared schema (no schema inference:
     the Parquet footers are not read on the Spark driver)."""

@@ -38,7 +38,7 @@ def delta_sums(changes: DataFrame) -> DataFrame:
 def _writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Each attempt of a batch writes a folder of its own; a batch replayed
-        # after a failure adds an identical attempt, and readers keep one.
+        # after a failure adds another attempt with the same rows.
         batch.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
@@ -82,9 +82,7 @@ def latest_delta_sums(spark: SparkSession, sink: str) -> DataFrame:
         emitted = spark.read.parquet(sink)
     except AnalysisException:  # no batch has written yet
         return spark.createDataFrame([], "challenge_id bigint, delta bigint")
-    # One attempt per batch: replays of a batch write identical attempts.
-    kept = emitted.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    emitted = emitted.join(kept, ["batch_id", "attempt"], "left_semi")
+    # Attempts of one batch hold the same rows, as far as each got, so all are read.
     return emitted.groupBy("challenge_id").agg(F.max_by("delta", "batch_id").alias("delta"))
 
 

@@ -50,10 +50,9 @@ def test_all_pages_and_paginated(spark):
     assert C.challenges_paginated(df, limit=0, offset=5).count() == 0
 
 
-def test_deep_pages_use_the_distributed_rank(spark, monkeypatch):
+def test_pages_rank_only_ids_and_counts(spark):
     df, rows = challenges(spark, n=65)
     order = [r[0] for r in sorted(rows, key=lambda r: (-r[4], r[0]))]
-    monkeypatch.setattr(C, "TOP_K_MAX_ROWS", 10)
     p2 = C.catalog_page(df, "2").collect()
     assert [r.id for r in sorted(p2, key=lambda r: r.position)] == order[30:60]
 
@@ -94,3 +93,15 @@ def test_far_pages_are_empty(spark):
     rows = page.collect()
     assert rows == [] and "current_page" in page.columns
     assert C.challenges_paginated(df, limit=30, offset=2**63 - 1).count() == 0
+
+
+def test_lists_for_one_key_are_slices_of_the_full_lists(spark, sf001):
+    from judgeframe.plans import catalog as PC
+
+    for query, keys in ((PC.tests_for_challenge, {"challenge_id": 1}), (PC.test_data_by_length, {"challenge_id": 1}),
+                        (PC.solutions_for_challenge, {"challenge_id": 1}), (PC.user_solutions, {"user_id": 1, "challenge_id": 1}),
+                        (PC.completed_for_user, {"user_id": 1})):
+        whole = query(spark, sf001)
+        for column, key in keys.items():
+            whole = whole.where(whole[column] == key)
+        assert sorted(map(tuple, query(spark, sf001, **keys).collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)

@@ -29,3 +29,17 @@ def test_lookup_parameters(spark, sf001, capsys):
     assert capsys.readouterr().out.strip() == "2"
     assert main(["challenge_by_id", sf001, "--param", f"ids={ids[0]}"]) == 0
     assert capsys.readouterr().out.strip() == "1"
+
+
+def test_deletes_take_lists_and_names_stay_text(spark, sf001, workdir, capsys):
+    ids = [r.id for r in spark.read.parquet(os.path.join(sf001, "challenges.parquet")).limit(2).collect()]
+    out = os.path.join(workdir, "deleted")
+    assert main(["delete_challenges_cascade", sf001, "--out", out, "--param", f"challenge_ids={ids[0]},{ids[1]}"]) == 0
+    assert spark.read.parquet(os.path.join(out, "challenges.parquet")).where(f"id in ({ids[0]}, {ids[1]})").isEmpty()
+    # A user name made of digits, made up for the test.
+    root = os.path.join(workdir, "users")
+    spark.createDataFrame([(1, "007", "x", 0, 0), (2, "7", "x", 0, 0)], spark.read.parquet(os.path.join(sf001, "users.parquet")).schema) \
+        .write.parquet(os.path.join(root, "users.parquet"))
+    capsys.readouterr()
+    assert main(["user_by_name", root, "--param", "names=007"]) == 0
+    assert capsys.readouterr().out.strip() == "1"

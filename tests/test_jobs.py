@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from judgeframe.plans import changes as PCH
 from judgeframe.plans import grading as PG
 from judgeframe.plans import inserts as PI
 from judgeframe.store import Store
@@ -46,8 +47,24 @@ def test_account_requests_quarantine_and_rerun(spark, odd, workdir):
     assert added.isdisjoint(quarantined) and applied_pw.isdisjoint(quarantined)
     assert {r.request_id for r in requests} == added | quarantined | applied_pw
     assert len(changed) == len(stored) + len(added)
-    # a rerun against the processed ids processes nothing
+    # a rerun on top of the first run processes nothing and keeps its users
     second = os.path.join(workdir, "second")
     again = PI.process_account_requests(
-        spark, odd, out=second, processed_path=os.path.join(first, "processed_account_requests.parquet"))
-    assert normalize(again.collect()) == normalize(s.users.collect())
+        spark, odd, out=second, previous=first)
+    assert normalize(again.collect()) == normalize(users.collect())
+
+
+def test_test_changes_rerun_keeps_counts_and_adds_new_ones(spark, sf001, workdir):
+    first, second = os.path.join(workdir, "first"), os.path.join(workdir, "second")
+    once = PCH.apply_test_changes(spark, sf001, out=first)
+    again = PCH.apply_test_changes(spark, sf001, out=second, previous=first)
+    assert normalize(again.collect()) == normalize(once.collect())
+    # A further change on top, made up for the test.
+    root = os.path.join(workdir, "root")
+    changes = Store(spark, sf001).test_changes
+    target = once.agg({"id": "max"}).first()[0]
+    more = spark.createDataFrame([(10**12, 10**12, None, target, None)], changes.schema)
+    changes.unionByName(more).write.parquet(os.path.join(root, "test_changes.parquet"))
+    third = PCH.apply_test_changes(spark, root, out=os.path.join(workdir, "third"), previous=second)
+    before, after = ({r.id: r.test_count for r in df.collect()} for df in (once, third))
+    assert after == before | {target: before[target] + 1}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from judgeframe.plans import streams as PS
 from judgeframe.store import Store
 from judgeframe.streaming import counts as SC
 from judgeframe.streaming import grading as SG
@@ -71,3 +72,20 @@ def test_replayed_batch_counts_once(spark, workdir):
     write(spark.createDataFrame([(1, 5)], "challenge_id bigint, delta bigint"), 1)
     got = {r.challenge_id: r.delta for r in SC.latest_delta_sums(spark, sink).collect()}
     assert got == {1: 5, 2: -1}
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, workdir):
+    root = os.path.join(workdir, "folders")
+    s = Store(spark, sf001)
+    for name in ("challenges", "challenge_tests", "test_changes", "runs"):
+        s.table(name).repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
+    for query in (PS.stream_test_counts, PS.stream_grade_outputs):
+        assert normalize(query(spark, root).collect()) == normalize(query(spark, sf001).collect())
+
+
+def test_counts_read_every_attempt_of_a_batch(spark, workdir):
+    sink = os.path.join(workdir, "sums")
+    # Made up: a first attempt that stopped after one of two rows, and its replay.
+    spark.createDataFrame([(1, 5)], "challenge_id long, delta long").write.parquet(f"{sink}/batch_id=0/attempt=a")
+    spark.createDataFrame([(1, 5), (2, 7)], "challenge_id long, delta long").write.parquet(f"{sink}/batch_id=0/attempt=b")
+    assert {(r.challenge_id, r.delta) for r in SC.latest_delta_sums(spark, sink).collect()} == {(1, 5), (2, 7)}
