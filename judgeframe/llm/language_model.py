@@ -35,7 +35,7 @@ from judgeframe.llm.work import free_name, pin, small_batches, text_bytes
 
 END = b""
 _COUNTED_TOKENS = 200_000
-_AT_ONCE = 1 << 13
+_AT_ONCE = 1 << 11
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -135,6 +135,20 @@ def count_tokens(df: DataFrame, text_column: str = "text") -> DataFrame:
     return df.select(text_column).mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """At most ``most`` tokens: all that occur at least some number of times, most frequent first."""
+    step = F.floor(8 * F.log2("n"))
+    sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("tokens")).orderBy(F.desc("step")).collect()
+    least, room = float("inf"), most
+    for row in sizes:
+        room -= row["tokens"]
+        if room < 0:
+            break
+        least = row["step"]
+    rows = counts.where(step >= least).collect()
+    return {bytes(r["token"]): r["n"] for r in sorted(rows, key=lambda r: (-r["n"], r["token"]))}
+
+
 def learn_model(df: DataFrame, words: int = 160, endings: int = 350, frequent: int = 100_000, size: int = 24, sample_rows: int = 2000,
                 sample_tokens: int = 300_000, seed: int = 5, id_column: str = "doc_id", text_column: str = "text") -> Model:
     """Count all tokens of ``df`` and train the network on a sample of it.
@@ -146,7 +160,7 @@ def learn_model(df: DataFrame, words: int = 160, endings: int = 350, frequent: i
     """
     counts = pin(count_tokens(df, text_column), "token-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = {bytes(r["token"]): r["n"] for r in counts.orderBy(F.desc("n"), "token").limit(frequent).collect()}
+    top = _most_frequent(counts, frequent)
     own = [token for token in top if token != END][:words]
     # At most one row per pair of bytes.
     by_ending = counts.where(~F.col("token").isin([END, *own])).groupBy(F.substring("token", -2, 2).alias("ending")).agg(
@@ -211,7 +225,7 @@ def score_texts(df: DataFrame, model: Model, text_column: str = "text") -> DataF
         class_of = np.array([*map(classes, frequent), 0], np.int64)
         log_of = np.append(np.log10(np.array(list(frequent.values()), np.float64) + 0.5), 0.0)
         row = TaskContext.get().partitionId() << 33
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 2 << 20):
             texts = [tokens_of(t) for t in text_bytes(batch.column(at))]
             flat = list(chain.from_iterable(texts))
             places = np.array(list(map(place.get, flat, repeat(len(place)))), np.int64)
