@@ -11,7 +11,7 @@ large feeds).
 
 Each micro-batch's updated sums are written by ``foreachBatch`` to a new
 folder ``<sink>/batch_id=<n>/attempt=<id>``; a batch replayed after a failure
-writes an identical attempt, and readers keep one attempt per batch, so
+writes another attempt with the same rows, and readers take all of them, so
 nothing is ever overwritten or deleted. The current counts are the latest sum per challenge
 plus the stored number of tests.
 """
