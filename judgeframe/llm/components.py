@@ -14,22 +14,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``a`` and ``b``, ids of any one orderable type.
     Nodes alternately hook their larger and their smaller neighbours onto the
     smallest node they know, until every component is a star around its smallest
-    node. Each step is two shuffles of at most the number of links, and the
-    number of steps grows with the logarithm of the longest path. The smallest
-    nodes, which have no link to a smaller one, are not in the result.
+    node. The number of steps grows with the logarithm of the longest path. The
+    smallest nodes, which have no link to a smaller one, are not in the result.
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct()
-    before = None
     while True:
         both = links.union(links.select("component", "node")).toDF("node", "near")
         least = both.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("least"))
-        hooked = both.where("near > node").join(least, "node").select(F.col("near").alias("node"), F.col("least").alias("near")).distinct()
+        hooked = both.where("near > node").join(least, "node").select(F.col("near").alias("node"), F.col("least").alias("near"))
         least = hooked.groupBy("node").agg(F.min("near").alias("least"))
         small = hooked.join(least, "node")
         links = small.select("node", "least").union(small.where("near != least").select("near", "least")).toDF(
             "node", "component").distinct()
         links = pin(links, "components")
-        state = links.agg(F.count("*"), F.sum(F.hash("node", "component").cast("long"))).first()
-        if state == before or not state[0]:
+        # In a star, a node has one link to a smaller node, which has none itself.
+        ends = links.select("node", F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+            links.select("component", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+        if ends.where("down + up > 1 and down > 0").isEmpty():
             return links
-        before = state

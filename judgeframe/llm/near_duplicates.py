@@ -8,8 +8,9 @@ shingles in the same order, which makes it sensitive to edits and to moved
 passages, and rare between texts that share only a passage.
 
 Texts with the same words form one class from the start; only one text of each
-class goes on. In a bucket, texts are compared with its first text, in later
-rounds with twice as many, and only with texts they are not yet connected to.
+class goes on. A text is first compared with one text, the first of its buckets
+that it shares most with. Then the texts of a bucket are compared with its first
+few, in later rounds with many more, if they are not yet connected to them.
 A bucket is done when all its texts are connected or have been compared, so no
 link is lost, and a large group of copies takes one comparison each. Only texts
 that share at least ``agreement`` buckets are compared; with the defaults, two
@@ -149,7 +150,7 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
     members = classes.select("id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     open_members = pin(members.join(shared, "bucket"), "buckets")
-    links = components = None
+    components = None
     pivots, best_only = 1, True
     while not open_members.isEmpty():
         # One row per open bucket and pivot: the window keeps only the first few of each group before the shuffle.
@@ -168,11 +169,10 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
         agreeing = pairs.where(F.size(F.array_intersect("buckets_a", "buckets_b")) >= agreement).select("a", "b")
         found = pin(_verified(agreeing, rows, words, similarity), "links")
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
+            components = connected_components(found.union(components) if components else found)
         if not best_only:
             open_members = open_members.join(first.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
-            pivots *= 2
+        pivots *= 4 if best_only else 8
         best_only = False
         open_members = open_members.select("bucket", "id")
         if components:
