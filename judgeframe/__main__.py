@@ -17,9 +17,9 @@ import argparse
 import inspect
 import sys
 
-from judgeframe.plans import catalog, changes, grading, imports, inserts, integrity, streams
+from judgeframe.plans import catalog, changes, grading, imports, inserts, integrity, reports, streams
 
-MODULES = (grading, catalog, changes, inserts, integrity, imports, streams)
+MODULES = (grading, catalog, changes, inserts, integrity, imports, reports, streams)
 
 
 def jobs() -> dict:
