@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from judgeframe.operators import changes as CH
+from judgeframe.operators.deletions import apply_effects, deletion_effects
+from judgeframe.schemas import STORED_TABLES
 from judgeframe.session import new_work_dir
 from judgeframe.store import Store, table_path, write_snapshot
 
@@ -143,3 +145,16 @@ def update_passwords(spark: SparkSession, root: str, out: str | None = None) ->
 def stamp_epoch(spark: SparkSession, root: str) -> DataFrame:
     """Each change's time as whole epoch seconds."""
     return CH.change_times(Store(spark, root).test_changes)
+
+
+def process_deletion_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Carry out the deletion requests: write new snapshots of the five stored
+    tables and return every row deleted or changed."""
+    out = _out(spark, out, "process_deletion_requests")
+    s = Store(spark, root)
+    effects = write_snapshot(
+        deletion_effects(s.deletion_requests, *[s.table(name) for name in STORED_TABLES]), table_path(out, "deletion_effects"))
+    for name in STORED_TABLES:
+        write_snapshot(apply_effects(s.table(name), name, effects), table_path(out, name))
+    row_key = F.coalesce(F.col("id").cast("string"), F.concat_ws(",", "user_id", "challenge_id"))
+    return effects.select("table_name", row_key.alias("row_key"), "action", "test_count")

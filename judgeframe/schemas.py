@@ -112,6 +112,15 @@ NEW_SUBMISSIONS = _schema(
     ("submitted_at", LongType(), False),
 )
 
+DELETION_REQUESTS = _schema(
+    ("request_id", LongType(), False),
+    ("user_id", LongType(), True),
+    ("challenge_id", LongType(), True),
+    ("solution_id", LongType(), True),
+    ("test_id", LongType(), True),
+    ("requested_at", LongType(), False),
+)
+
 GRADE_RESULTS = _schema(
     ("solution_id", LongType(), False),
     ("test_id", LongType(), False),
@@ -133,6 +142,7 @@ TABLES: dict[str, StructType] = {
     "test_changes": TEST_CHANGES,
     "account_requests": ACCOUNT_REQUESTS,
     "new_submissions": NEW_SUBMISSIONS,
+    "deletion_requests": DELETION_REQUESTS,
 }
 
 # Primary keys of the stored tables, and the other keys that must be unique.
