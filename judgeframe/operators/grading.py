@@ -255,6 +255,8 @@ def runtime_info(frame: DataFrame) -> Column:
     return (
         F.when(~F.col("supported"), F.concat(F.lit("unsupported language: "), F.col("language")))
         .when(F.col("compile_error"), F.col("compile_message"))
+        # A program that could not be built has no run errors, whatever was recorded.
+        .when(F.col("has_build"), F.lit(None))
         .when(
             F.col("first_err").isNotNull(),
             F.concat(
@@ -581,6 +583,7 @@ cm AS (
 SELECT s.id, s.user_id, s.challenge_id, s.code, s.language, v.status,
        CASE WHEN s.language NOT IN ('go', 'c', 'cpp', 'rust') THEN 'unsupported language: ' || s.language
             WHEN cm.solution_id IS NOT NULL THEN cm.msg
+            WHEN s.id IN (SELECT solution_id FROM builds) THEN NULL
             WHEN ee.solution_id IS NOT NULL THEN 'Error running test #' || ee.idx || ': exit status ' || ee.code
        END AS runtime_info,
        s.created_at

@@ -199,3 +199,16 @@ def test_hot_challenge_is_split_and_graded_right(spark):
     assert len(rows) == n
     assert all(r.status == ("wrong_answer" if r.solution_id % 7 == 0 else "accepted") for r in rows)
     assert "isFinalPlan=true" in plan.getvalue() and "skew=true" in plan.getvalue()
+
+
+def test_failed_build_hides_run_errors(spark):
+    # Rows made up for the test: the file could not be created, yet a crashed run was recorded.
+    stamp = dt.datetime(2025, 1, 1)
+    solutions = spark.createDataFrame([(1, 5, "go")], "id long, challenge_id long, language string")
+    tests = spark.createDataFrame([(7, 5, "x")], "id long, challenge_id long, expected_output string")
+    runs = spark.createDataFrame(
+        [(1, 7, "", 2, stamp)], "solution_id long, test_id long, output string, exit_code int, recorded_at timestamp")
+    builds = spark.createDataFrame(
+        [(1, "Error creating go program file:\ndisk full")], "solution_id long, error string")
+    _, frame = G.verdict_frame(solutions, tests, runs, builds)
+    assert frame.select("status", G.runtime_info(frame).alias("info")).first() == ("pending", None)
