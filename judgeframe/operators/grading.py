@@ -292,12 +292,11 @@ def outputs_match_runs(runs: DataFrame, challenge_tests: DataFrame) -> DataFrame
 
 def expand_submission_tests(solutions: DataFrame, challenge_tests: DataFrame) -> DataFrame:
     """The runner's work list: each solution with each test of its challenge, in test order."""
-    numbered = number_tests(challenge_tests)
-    pairs = solutions.select(F.col("id").alias("solution_id"), "challenge_id", "language", "code").join(
-        numbered.select("test_id", "challenge_id", "test_index"), "challenge_id"
-    )
+    # Tests get their inputs before they meet the solutions, so code is shuffled once.
     inputs = challenge_tests.select(F.col("id").alias("test_id"), "input_data")
-    return pairs.join(inputs, "test_id").select(
+    numbered = number_tests(challenge_tests).select("test_id", "challenge_id", "test_index").join(inputs, "test_id")
+    submitted = solutions.select(F.col("id").alias("solution_id"), "challenge_id", "language", "code")
+    return submitted.join(numbered, "challenge_id").select(
         "solution_id", "test_id", "test_index", "language", "code", "input_data"
     )
 

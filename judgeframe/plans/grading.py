@@ -120,6 +120,8 @@ def update_solution_status(spark: SparkSession, root: str, out: str | None = Non
     s = Store(spark, root)
     verdicts = G.submission_verdicts(s.solutions, s.challenge_tests, s.runs, s.builds)
     changes = verdicts.select(F.col("solution_id").alias("id"), "status", F.lit(None).cast("string").alias("runtime_info"))
+    # Checked for repeated ids and then applied: written once, so grading runs once.
+    changes = write_snapshot(changes, os.path.join(out, "status_changes.parquet"))
     updated, _unmatched = apply_status(s.solutions, changes)
     snap = write_snapshot(updated, os.path.join(out, "solutions.parquet"))
     return snap.select("id", "status", "runtime_info")
