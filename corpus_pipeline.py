@@ -57,9 +57,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 2048 tokens, one row per piece."""
+    """Pack the documents into sequences of at most 2048 tokens, one row per piece.
+
+    ``ids`` holds the tokens of a piece; the pieces of one ``sequence_id``, in the
+    order of ``offset``, are a training sequence.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_pieces(pin(packing.cut_pieces(docs, tokenizer).drop("ids"), "pieces"))
+    pieces = pin(packing.cut_pieces(docs, tokenizer).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return packing.pack_pieces(pieces, row_id="row").drop("row")
 
 
 STAGES = [

@@ -173,7 +173,8 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Counter,
     return plan
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("doc_id", "piece"),
+                row_id: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to ``capacity``.
 
     ``pieces`` should be a stored table, as it is read twice. ``order`` decides
@@ -181,8 +182,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...]
     depend on how the rows are partitioned; rows equal in it are
     interchangeable. Existing columns of the two names are replaced. An empty
     table stays empty.
+
+    With ``row_id``, a column of unique values, only it, the length and the
+    order are ranked; wide columns such as the ids join back by it.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    if row_id is not None:
+        narrow = pieces.select(*dict.fromkeys([row_id, "length", *order]))
+        places = pack_pieces(narrow, capacity, order).select(row_id, "sequence_id", "offset")
+        return pieces.join(places, row_id).select(*pieces.columns, "sequence_id", "offset")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     slots, taken, sequence = [], Counter(), 0
     for uses, copies in plan_sequences(counts, capacity):
