@@ -8,9 +8,12 @@ by their last two bytes, so that unseen words have a class too. Then
 
 The second factor comes from the counts. The first is a log-bilinear model: the
 vectors of the two classes before predict a vector, and its products with all
-class vectors give scores. It is trained in numpy by noise-contrastive
-estimation on a bounded sample, and normalised exactly when texts are scored:
-each batch runs its distinct contexts through one matrix product and a softmax.
+class vectors give scores. As these scores are sums over pairs of classes, the
+likelihood of any number of texts depends only on how often each pair of classes
+occurs next to each other and one apart. Spark counts these pairs in all training
+texts, and the network is trained on the counts, whose size is fixed. When texts
+are scored, each batch runs its distinct contexts through one matrix product and
+a softmax.
 
 Counts of the most frequent tokens travel with the model; those of all others
 are joined. So the model's size is bounded, but every count is exact.
@@ -77,7 +80,6 @@ class LogBilinear:
         self.before = random.normal(scale=0.1, size=(2, n, size)).astype(np.float32)
         self.next = random.normal(scale=0.1, size=(n, size)).astype(np.float32)
         share = (counts + 0.5) / (counts + 0.5).sum()
-        self.share = share.astype(np.float32)
         self.bias = np.log(share).astype(np.float32)
 
     def log10_probabilities(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -86,33 +88,37 @@ class LogBilinear:
         scores -= scores.max(axis=1, keepdims=True)
         return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.float32(math.log(10))
 
-    def train(self, first: np.ndarray, second: np.ndarray, target: np.ndarray, random: np.random.Generator, passes: int = 3,
-              batch: int = 512, noise: int = 128, rate: float = 0.1) -> None:
-        """Tell real classes from noise drawn by frequency and shared within a batch."""
-        squares = [np.full_like(x, 1e-3) for x in (self.before, self.next, self.bias)]
-        for _ in range(passes):
-            order = random.permutation(len(target))
-            for start in range(0, len(order), batch):
-                at = order[start:start + batch]
-                f, s, t = first[at], second[at], target[at]
-                drawn = random.choice(len(self.share), noise, p=self.share / self.share.sum(dtype=np.float64))
-                predicted = self.before[0, f] + self.before[1, s]
-                odds = np.einsum("ij,ij->i", predicted, self.next[t]) + self.bias[t] - np.log(noise * self.share[t])
-                real = 1 / (1 + np.exp(np.clip(odds, -30, 30)))
-                odds = predicted @ self.next[drawn].T + self.bias[drawn] - np.log(noise * self.share[drawn])
-                false = -1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-                slopes = [np.zeros_like(x) for x in (self.before, self.next, self.bias)]
-                pull = real[:, None] * self.next[t] + false @ self.next[drawn]
-                np.add.at(slopes[0][0], f, pull)
-                np.add.at(slopes[0][1], s, pull)
-                np.add.at(slopes[1], t, real[:, None] * predicted)
-                np.add.at(slopes[1], drawn, false.T @ predicted)
-                np.add.at(slopes[2], t, real)
-                np.add.at(slopes[2], drawn, false.sum(axis=0))
-                for weights, slope, square in zip((self.before, self.next, self.bias), slopes, squares):
-                    slope /= np.float32(len(at) ** 0.5)
-                    square += slope**2
-                    weights += rate * slope / np.sqrt(square)
+    def train(self, near: np.ndarray, far: np.ndarray, random: np.random.Generator, steps: int = 1000, batch: int = 512,
+              rate: float = 0.2) -> None:
+        """Raise the likelihood of texts in which class ``b`` follows ``a`` directly ``near[a, b]`` times, and one later ``far[a, b]`` times.
+
+        What the texts hold enters each step in full. What the network expects
+        is estimated from contexts drawn as often as they occur.
+        """
+        # The end stands twice before each text, and the context of a text's first token is not a pair within it.
+        contexts = near.copy()
+        contexts[:, 0] = 0
+        contexts[0, 0] = near[:, 0].sum()
+        total = near.sum()
+        near, far = (near / total).astype(np.float32), (far / total).astype(np.float32)
+        up_to = np.cumsum(contexts.reshape(-1) / total)
+        share = near.sum(axis=0)
+        squares = [np.full_like(x, 1e-8) for x in (self.before, self.next, self.bias)]
+        for step in range(steps):
+            drawn = np.searchsorted(up_to, random.random(batch) * up_to[-1], "right")
+            f, s = np.divmod(drawn, len(self.bias))
+            predicted = self.before[0, f] + self.before[1, s]
+            expected = predicted @ self.next.T + self.bias
+            expected = np.exp(expected - expected.max(axis=1, keepdims=True))
+            expected /= expected.sum(axis=1, keepdims=True) * np.float32(batch)
+            pull = expected @ self.next
+            before = np.stack([far @ self.next, near @ self.next])
+            np.subtract.at(before[0], f, pull)
+            np.subtract.at(before[1], s, pull)
+            slopes = before, far.T @ self.before[0] + near.T @ self.before[1] - expected.T @ predicted, share - expected.sum(axis=0)
+            for weights, slope, square in zip((self.before, self.next, self.bias), slopes, squares):
+                square += slope**2
+                weights += np.float32(rate * (1 - step / steps)) * slope / np.sqrt(square)
 
 
 def count_tokens(df: DataFrame, text_column: str = "text") -> DataFrame:
@@ -135,6 +141,49 @@ def count_tokens(df: DataFrame, text_column: str = "text") -> DataFrame:
     return df.select(text_column).mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def count_pairs(df: DataFrame, classes: Classes, text_column: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """How often a class follows another directly, and one later, in all texts; the end stands twice before each."""
+    known = df.sparkSession.sparkContext.broadcast(classes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = known.value
+        class_of = _ClassOfToken(classes)
+        found = np.zeros((2, classes.n**2), np.int64)
+        for batch in small_batches(batches, 2 << 20):
+            texts = [tokens_of(t) for t in text_bytes(batch.column(0))]
+            own = np.fromiter(map(class_of.__getitem__, chain.from_iterable(texts)), np.int64)
+            before = np.concatenate([[0], own[:-1]])
+            # Each text follows the end of another, or the zeros.
+            earlier = np.concatenate([[0, 0], own[:-2]])[:len(own)]
+            starts = np.cumsum([0, *map(len, texts)])[:-1]
+            earlier[starts] = 0
+            for distance, first in enumerate((before, earlier)):
+                found[distance] += np.bincount(first * classes.n + own, minlength=classes.n**2)
+        pairs = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(found.reshape(-1)[pairs])], names=["pair", "n"])
+
+    counts = df.select(text_column).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    # At most two rows per pair of classes.
+    rows = counts.toPandas()
+    found = np.zeros(2 * classes.n**2)
+    found[rows["pair"].to_numpy(np.int64)] = rows["n"]
+    near, far = found.reshape(2, classes.n, classes.n)
+    return near, far
+
+
+class _ClassOfToken(dict):
+    """The class of every token met, remembered up to a bound."""
+
+    def __init__(self, classes: Classes):
+        self.classes = classes
+
+    def __missing__(self, token: bytes) -> int:
+        if len(self) > _COUNTED_TOKENS:
+            self.clear()
+        self[token] = found = self.classes(token)
+        return found
+
+
 def _most_frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
     """At most ``most`` tokens: all that occur at least some number of times, most frequent first."""
     step = F.floor(8 * F.log2("n"))
@@ -149,14 +198,12 @@ def _most_frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
     return {bytes(r["token"]): r["n"] for r in sorted(rows, key=lambda r: (-r["n"], r["token"]))}
 
 
-def learn_model(df: DataFrame, words: int = 160, endings: int = 350, frequent: int = 100_000, size: int = 24, sample_rows: int = 2000,
-                sample_tokens: int = 300_000, seed: int = 5, id_column: str = "doc_id", text_column: str = "text") -> Model:
-    """Count all tokens of ``df`` and train the network on a sample of it.
+def learn_model(df: DataFrame, words: int = 160, endings: int = 350, frequent: int = 100_000, size: int = 24, seed: int = 5,
+                text_column: str = "text") -> Model:
+    """Count all tokens of ``df`` and all pairs of their classes, and train the network on these.
 
-    The sample is bounded: whole texts of ``sample_rows`` rows, picked by a hash of
-    their id, until ``sample_tokens`` tokens are reached. ``words``,
-    ``endings`` and ``frequent`` bound the parts of the model. An empty table
-    gives a model in which every token is unseen.
+    ``words``, ``endings`` and ``frequent`` bound the parts of the model. An empty
+    table gives a model in which every token is unseen.
     """
     counts = pin(count_tokens(df, text_column), "token-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -177,25 +224,9 @@ def learn_model(df: DataFrame, words: int = 160, endings: int = 350, frequent: i
 
     random = np.random.default_rng(seed)
     network = LogBilinear(n, size, random)
-    rows = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    # At most sample_rows ids: a bounded side.
-    picked = F.broadcast(rows.select("id").orderBy(F.xxhash64("id"), "id").limit(sample_rows).distinct())
-    known = df.sparkSession.sparkContext.broadcast(classes)
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = [np.array([0, 0, *map(known.value, tokens_of(t))], "<u2").tobytes() for t in text_bytes(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
-
-    taken, left = [], sample_tokens
-    for row in rows.join(picked, "id").select("text").mapInArrow(classify, "classes binary").toLocalIterator():
-        own_classes = np.frombuffer(row["classes"], "<u2").astype(np.int64)[:left + 2]
-        taken.append(np.stack([own_classes[:-2], own_classes[1:-1], own_classes[2:]]))
-        left -= len(own_classes) - 2
-        if left <= 0:
-            break
-    if taken:
-        network.train(*np.concatenate(taken, axis=1), random)
+    near, far = count_pairs(df, classes, text_column)
+    if near.any():
+        network.train(near, far, random)
     return Model(counts, int(totals[0]), int(totals[1]), classes, top, within, network)
 
 

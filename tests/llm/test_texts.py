@@ -114,6 +114,22 @@ def test_model_probabilities_add_up_and_beat_frequencies(spark):
     np.testing.assert_allclose((10.0 ** logs.astype(float)).sum(axis=1), 1, atol=1e-4)
 
 
+def test_network_learns_from_all_texts(spark):
+    rng = random.Random(8)
+    # One very long text comes first; only the later ones hold "left right".
+    texts = [" ".join(rng.choices("abcd", k=320_000)), *["left right " * 300] * 40, "", "a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    model = language_model.learn_model(docs)
+    left, right = model.classes(b"left"), model.classes(b"right")
+    assert 10 ** model.network.log10_probabilities(np.array([right]), np.array([left]))[0, right] > 0.8
+    near, far = np.zeros((2, model.classes.n, model.classes.n))
+    for text in texts:
+        own = [0, 0, *map(model.classes, language_model.tokens_of(text.encode()))]
+        np.add.at(near, (own[1:-1], own[2:]), 1)
+        np.add.at(far, (own[:-2], own[2:]), 1)
+    np.testing.assert_array_equal(language_model.count_pairs(docs, model.classes), [near, far])
+
+
 def test_patterns_and_model_find_personal_data():
     # Invented addresses and numbers.
     text = "mail jo.x@mail.example.com!! or +1 (555) 010-9999, host 10.0.0.300 10.0.0.3, card 4111 1111 1111 1111 not 4111111111111112"
