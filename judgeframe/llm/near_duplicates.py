@@ -5,7 +5,8 @@ is labelled with its occurrence, so all are distinct. Each of several hash
 functions picks the few shingles with the smallest values and keeps them *in
 text order*; texts whose picks agree share a bucket. Agreement needs the same
 shingles in the same order, which makes it sensitive to edits and to moved
-passages, and rare between texts that share only a passage.
+passages, and rare between texts that share only a passage. In short texts one
+edit changes a large part of the shingles, so fewer are picked there.
 
 Texts with the same words form one class from the start; only one text of each
 class goes on. A text is first compared with one text, the first of its buckets
@@ -13,8 +14,9 @@ that it shares most with. Then the texts of a bucket are compared with its first
 few, in later rounds with many more, if they are not yet connected to them.
 A bucket is done when all its texts are connected or have been compared, so no
 link is lost, and a large group of copies takes one comparison each. Only texts
-that share at least ``agreement`` buckets are compared; with the defaults, two
-texts right at the similarity limit fail that about once in 20,000 times.
+whose numbers of shingles are too far apart for a link are not compared. With the
+defaults, two texts right at the similarity limit share no bucket at most about
+once in 80,000 times, whatever their length.
 
 Two texts are linked if an alignment within a band keeps enough of their
 shingles: kept shingles / (all shingles of both - kept) >= ``similarity``.
@@ -37,6 +39,8 @@ from judgeframe.llm.work import list_column, pin, small_batches, text_bytes
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SKETCHED = 1 << 21  # hash values held at once for one text
+_SHORT = 16  # shingles of a text for which fewer are picked
+_SHORT_PICKS = 2
 
 
 class _WordHashes(dict):
@@ -96,6 +100,16 @@ def sketch(found: np.ndarray, sketches: int, picks: int) -> np.ndarray:
     return np.concatenate(buckets).view(np.int64)
 
 
+def buckets_of(found: np.ndarray, sketches: int, picks: int, similarity: float) -> np.ndarray:
+    """The buckets of a text. One that can be linked with both short and longer texts has those of both."""
+    kinds = []
+    if len(found) >= similarity * _SHORT:
+        kinds.append(sketch(found, sketches, picks))
+    if 0 < len(found) <= _SHORT:
+        kinds.append(sketch(found, sketches, min(picks, _SHORT_PICKS)))
+    return np.unique(np.concatenate(kinds)) if kinds else np.empty(0, np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
     """The share of shingles that the best alignment within a band keeps.
 
@@ -115,7 +129,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float) -> float
     return len(ends) / (len(a) + len(b) - len(ends))
 
 
-def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sketches: int = 24, picks: int = 4, agreement: int = 2,
+def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sketches: int = 24, picks: int = 4,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The group of near-duplicate texts each row belongs to.
 
@@ -128,26 +142,28 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
     kind = df.schema[id_column].dataType
     rows = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed_schema = T.StructType([T.StructField("id", kind), T.StructField("words", T.BinaryType()),
-                                  T.StructField("buckets", T.ArrayType(T.LongType()))])
+                                  T.StructField("size", T.IntegerType()), T.StructField("buckets", T.ArrayType(T.LongType()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in small_batches(batches):
-            digests, buckets = [], []
+            digests, sizes, buckets = [], [], []
             for text in text_bytes(batch.column(1)):
                 found = shingles(text or b"", words, hashes)
                 digests.append(hashlib.blake2b(b" ".join(text.lower().split()), digest_size=16).digest() if len(found) else None)
-                buckets.append(sketch(found, sketches, picks) if len(found) else np.empty(0, np.int64))
+                sizes.append(len(found))
+                buckets.append(buckets_of(found, sketches, picks, similarity))
             flat = np.concatenate(buckets) if buckets else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), list_column(flat, list(map(len, buckets)), pa.int64())],
+                [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()),
+                 list_column(flat, list(map(len, buckets)), pa.int64())],
                 names=signed_schema.names)
 
     signed = pin(rows.mapInArrow(sign, signed_schema), "text-sketches")
     with_words = signed.where("id is not null and words is not null")
-    classes = with_words.groupBy("words").agg(F.min(F.struct("id", "buckets")).alias("first"))
+    classes = with_words.groupBy("words").agg(F.min(F.struct("id", "size", "buckets")).alias("first"))
     classes = pin(classes.select("words", "first.*"), "text-classes")
-    members = classes.select("id", F.explode("buckets").alias("bucket"))
+    members = classes.select("id", "size", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     open_members = pin(members.join(shared, "bucket"), "buckets")
     components = None
@@ -156,25 +172,25 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
         # One row per open bucket and pivot: the window keeps only the first few of each group before the shuffle.
         order = Window.partitionBy("bucket").orderBy("id")
         first = open_members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        first = first.select("bucket", F.col("id").alias("pivot"), *([F.col("component").alias("pivot_component")] if components else []))
-        pairs = open_members.join(first, "bucket").where("id != pivot")
+        first = first.select("bucket", F.col("id").alias("pivot"), F.col("size").alias("pivot_size"),
+                             *([F.col("component").alias("pivot_component")] if components else []))
+        # Even if all shingles of the shorter text are kept, their share is at most the ratio of the sizes.
+        ratio = F.least("size", "pivot_size") / F.greatest("size", "pivot_size")
+        pairs = open_members.join(first, "bucket").where((F.col("id") != F.col("pivot")) & (ratio >= similarity))
         if components:
             pairs = pairs.where("component != pivot_component")
         pairs = pairs.groupBy(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).agg(F.count("*").alias("n"))
         if best_only:
             # The text it shares most buckets with settles most texts.
             pairs = pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
-        for side in ("a", "b"):
-            pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("buckets").alias(f"buckets_{side}")), side)
-        agreeing = pairs.where(F.size(F.array_intersect("buckets_a", "buckets_b")) >= agreement).select("a", "b")
-        found = pin(_verified(agreeing, rows, words, similarity), "links")
+        found = pin(_verified(pairs.select("a", "b"), rows, words, similarity), "links")
         if not found.isEmpty():
             components = connected_components(found.union(components) if components else found)
         if not best_only:
             open_members = open_members.join(first.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
         pivots *= 4 if best_only else 8
         best_only = False
-        open_members = open_members.select("bucket", "id")
+        open_members = open_members.select("bucket", "id", "size")
         if components:
             open_members = open_members.join(components.withColumnRenamed("node", "id"), "id", "left")
             open_members = open_members.withColumn("component", F.coalesce("component", "id"))

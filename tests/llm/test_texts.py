@@ -68,6 +68,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: r.group_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_short_texts_with_a_word_more_are_found(spark):
+    texts = [words(k, 9, "abcdefghijklmnop") for k in range(1000)]
+    # Four of five shingles are shared; at other lengths one word more or less counts for less.
+    texts += [words(k, 9 + k % 20, "abcdefghijklmnop") for k in range(1000, 1400)]
+    rows = [(2 * k + more, " ".join(t[:len(t) - 1 + more])) for k, t in enumerate(texts) for more in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.doc_id for r in found if r.group_id != r.doc_id // 2 * 2] == []
+
+
 def test_alignment_needs_the_same_order():
     a = np.arange(100, dtype=np.uint64)
     assert near_duplicates.aligned_similarity(a, a[5:], 0.8) == 0.95
