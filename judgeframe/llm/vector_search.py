@@ -60,7 +60,8 @@ class Curve:
         self.low = projected.min(axis=0)
         self.width = np.maximum(projected.max(axis=0) - self.low, 1e-12) * 1.5
         self.shift = random.random(self.directions.shape[1]) / 3
-        self.bounds = np.quantile(self.keys(sample), np.arange(1, ranges) / ranges, method="lower")
+        # Without repeated bounds, no range between two others is empty.
+        self.bounds = np.unique(np.quantile(self.keys(sample), np.arange(1, ranges) / ranges, method="lower"))
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         place = (vectors @ self.directions - self.low) / self.width + self.shift
@@ -81,6 +82,7 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, curves: int =
     vectors, those with null or non-finite components or of an unusual length,
     and rows without an id take no part. Equal vectors are searched as one and
     all of their rows can be found. ``part_rows`` bounds what a task compares.
+    With few vectors there are fewer than ``ranges``, so that each holds enough.
     """
     classes = pin(distinct_vectors(df, id_column, vector_column), "distinct-vectors")
     rows = df.select(F.col(id_column).alias("row"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("asks"))
@@ -88,9 +90,11 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, curves: int =
     asking = rows.where("asks").select("id").distinct().withColumn("asks", F.lit(True))
     sample = sample_vectors(classes, sample_rows)
     random = np.random.default_rng(seed)
+    n_vectors = classes.count()
+    ranges = max(1, min(ranges, n_vectors // (k + 1)))
     fitted = [Curve(sample, min(directions, sample.shape[1]), bits, ranges, random) for _ in range(curves)] if len(sample) else []
     known = df.sparkSession.sparkContext.broadcast(fitted)
-    parts = -(-classes.count() // (ranges * part_rows)) or 1
+    parts = -(-n_vectors // (ranges * part_rows)) or 1
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in batches:

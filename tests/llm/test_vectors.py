@@ -54,6 +54,13 @@ def test_nearest_vectors_are_found(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_small_tables_give_all_neighbours_asked_for(spark):
+    for n in (21, 50):
+        rows = [(k, v.tolist(), "") for k, v in enumerate(vectors()[:n])]
+        result = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.lit(True), curves=2).collect()
+        assert sorted((r.query_id, r.rank) for r in result) == [(k, rank) for k in range(n) for rank in range(1, 21)]
+
+
 def test_hilbert_curve_moves_one_cell_at_a_time():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert_keys(cells, 3))]
