@@ -8,7 +8,7 @@ so close pairs are rarely parted, and several trees make up for the rest.
 Vectors are compared only within leaves. Large leaves are cut into tiles and
 each pair of tiles is a task of its own, so no task holds a whole leaf. A pair
 that meets in several leaves counts in the first of them only. Equal vectors are
-folded into one row first.
+folded into one row first. Each length of vectors has its own trees.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from judgeframe.llm.components import connected_components
-from judgeframe.llm.vectors import distinct_vectors, matrix, sample_vectors
+from judgeframe.llm.vectors import by_length, count_by_length, distinct_vectors, matrix, sample_vectors
 from judgeframe.llm.work import pin
 
 
@@ -118,26 +118,29 @@ def near_duplicate_vectors(df: DataFrame, least_cosine: float = 0.95, trees: int
     ``component_id`` (the smallest id reachable by links, itself included) and
     ``kept`` (id = component_id). Equal vectors are linked. Null and zero
     vectors and those with null or non-finite components link with nothing, as
-    do vectors of an unusual length and rows without an id. The trees are fitted
-    on at most ``sample_rows`` vectors; all vectors are placed and compared.
+    do rows without an id; others link with vectors of their length. The trees are fitted
+    on at most ``sample_rows`` vectors of a length; all vectors are placed and compared.
     """
     classes = pin(distinct_vectors(df, id_column, vector_column), "distinct-vectors")
     scale = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     unit = classes.select("id", "copies", F.transform("vector", lambda x: x / scale).alias("vector"))
-    sample = sample_vectors(unit, sample_rows)
-    forest = []
-    if len(sample):
-        random, numbers = np.random.default_rng(seed), iter(range(1 << 30))
-        share = min(1.0, sample_rows / classes.count())
-        forest = [grow_tree(sample, max(20, int(leaf_rows * share)), margin, random, numbers) for _ in range(trees)]
-    known = df.sparkSession.sparkContext.broadcast(forest)
+    random, numbers = np.random.default_rng(seed), iter(range(1 << 30))
+    forests = {}
+    for length, n_vectors in count_by_length(unit).items():
+        sample = sample_vectors(unit, length, sample_rows)
+        share = min(1.0, sample_rows / n_vectors)
+        forests[length] = [grow_tree(sample, max(20, int(leaf_rows * share)), margin, random, numbers) for _ in range(trees)]
+    known = df.sparkSession.sparkContext.broadcast(forests)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found: list[list[int]] = [[] for _ in range(len(rows))]
-            vectors = matrix(rows["vector"])
-            for tree in known.value:
-                find_leaves(tree, vectors, np.arange(len(rows)), margin, found)
+            for length, places, vectors in by_length(rows["vector"]):
+                reached: list[list[int]] = [[] for _ in places]
+                for tree in known.value[length]:
+                    find_leaves(tree, vectors, np.arange(len(places)), margin, reached)
+                for place_in_rows, leaves in zip(places.tolist(), reached):
+                    found[place_in_rows] = leaves
             yield rows.assign(leaves=found)
 
     placed = pin(unit.mapInPandas(place, "id long, copies long, vector array<double>, leaves array<int>"), "placed-vectors")

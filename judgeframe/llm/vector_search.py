@@ -6,7 +6,8 @@ equally many vectors; Spark partitions the vectors by range, and a query is
 compared with its own range and the neighbouring ones. What the curves find is
 merged and ranked by the exact inner product.
 
-The ranges are fitted on a bounded sample; every vector is indexed. The wider
+The ranges are fitted on a bounded sample; every vector is indexed. Vectors of
+different lengths have no inner product, so each length has its own curves. The wider
 the ranges and the more curves, the more of the true neighbours are found.
 """
 
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from judgeframe.llm.vectors import distinct_vectors, matrix, sample_vectors
+from judgeframe.llm.vectors import by_length, count_by_length, distinct_vectors, matrix, sample_vectors
 from judgeframe.llm.work import pin
 
 
@@ -79,8 +80,8 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, curves: int =
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``,
     the inner product in double precision; equal scores are ordered by id, and
     fewer than ``k`` rows come back only if there are no more. Null and zero
-    vectors, those with null or non-finite components or of an unusual length,
-    and rows without an id take no part. Equal vectors are searched as one and
+    vectors, those with null or non-finite components and rows without an id take
+    no part, and only vectors of one length are neighbours. Equal vectors are searched as one and
     all of their rows can be found. ``part_rows`` bounds what a task compares.
     With few vectors there are fewer than ``ranges``, so that each holds enough.
     """
@@ -88,19 +89,23 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, curves: int =
     rows = df.select(F.col(id_column).alias("row"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("asks"))
     rows = pin(rows.where("row is not null").join(classes, "vector").select("row", "asks", "id"), "vector-rows")
     asking = rows.where("asks").select("id").distinct().withColumn("asks", F.lit(True))
-    sample = sample_vectors(classes, sample_rows)
     random = np.random.default_rng(seed)
-    n_vectors = classes.count()
-    ranges = max(1, min(ranges, n_vectors // (k + 1)))
-    fitted = [Curve(sample, min(directions, sample.shape[1]), bits, ranges, random) for _ in range(curves)] if len(sample) else []
+    fitted: dict[int, list[tuple[int, Curve]]] = {}
+    parts = 1
+    for length, n_vectors in count_by_length(classes).items():
+        sample = sample_vectors(classes, length, sample_rows)
+        filled = max(1, min(ranges, n_vectors // (k + 1)))
+        first_number = len(fitted) * curves
+        fitted[length] = [(first_number + c, Curve(sample, min(directions, length), bits, filled, random)) for c in range(curves)]
+        parts = max(parts, -(-n_vectors // (filled * part_rows)))
     known = df.sparkSession.sparkContext.broadcast(fitted)
-    parts = -(-n_vectors // (ranges * part_rows)) or 1
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in batches:
-            vectors = matrix(found["vector"])
-            for number, curve in enumerate(known.value):
-                yield found.assign(curve=number, own=curve.ranges(vectors) if len(found) else 0)
+            for length, places, vectors in by_length(found["vector"]):
+                own = found.iloc[places]
+                for number, curve in known.value[length]:
+                    yield own.assign(curve=number, own=curve.ranges(vectors))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         asked, offered = rows[rows["asks"]], rows[~rows["asks"]]

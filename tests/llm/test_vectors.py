@@ -61,6 +61,18 @@ def test_small_tables_give_all_neighbours_asked_for(spark):
         assert sorted((r.query_id, r.rank) for r in result) == [(k, rank) for k in range(n) for rank in range(1, 21)]
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    found = vectors()
+    rows = [(k, v.tolist(), "") for k, v in enumerate(found[:60])] + [(100 + k, v[:8].tolist(), "") for k, v in enumerate(found[:30])]
+    rows += [(200, found[0][:8].tolist(), ""), (201, (found[1][:8] * 1.001 + 1e-4).tolist(), "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    links = {r.vec_id: r for r in near_duplicate_vectors(docs).collect()}
+    assert (links[200].component_id, links[201].component_id) == (100, 101) and links[0].component_id == 0
+    near = nearest_vectors(docs, F.col("vec_id").isin(0, 200), k=40).collect()
+    assert {r.vec_id for r in near if r.query_id == 200} == {*range(100, 130), 201}
+    assert len(near) == 31 + 40 and all(r.vec_id < 60 for r in near if r.query_id == 0)
+
+
 def test_hilbert_curve_moves_one_cell_at_a_time():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert_keys(cells, 3))]
