@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from judgeframe.llm import (
+    dataset_manifest,
     language_id,
     language_model,
     line_dedup,
@@ -131,3 +132,23 @@ def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
     return found.vectors.join(F.broadcast(centroids), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def verified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest of all documents, and how a proof fares where a text lost its capitals.
+
+    The texts of one in five documents are changed after the manifest was built; a
+    changed text no longer leads to the root.
+    """
+    documents = read_table(spark, root, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(_fold("doc_id") == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    rows = documents.select(
+        "doc_id", "source", dataset_manifest.row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        dataset_manifest.row_digest("doc_id", "source", "lang", "n_chars", changed).alias("later"))
+    manifest = dataset_manifest.build_manifest(rows, "source", "doc_id", "leaf")
+    proof = F.array_join(F.transform("path", lambda run: F.concat(run["before"], run["after"])), "")
+    checked = manifest.rows.select(
+        "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), F.sha2(proof, 256).alias("proof_sha256"),
+        dataset_manifest.folded("later", "path").alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
