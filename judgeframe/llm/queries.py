@@ -21,6 +21,7 @@ from judgeframe.llm import (
     packing,
     personal_data,
     piece_tokens,
+    secret_scan,
     vector_clusters,
     vector_duplicates,
     vector_search,
@@ -40,6 +41,11 @@ def _fold(column: str, folds: int = 5) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
+def _written(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document into pieces and decode it again."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
@@ -103,14 +109,11 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find_personal_data(documents, personal_data.learn_spans(documents))
     base = F.filter("spans", lambda s: s["pattern"])
 
-    def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     counts = map(count, personal_data.KINDS)
-    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
 
 
 def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
@@ -152,3 +155,16 @@ def verified_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), F.sha2(proof, 256).alias("proof_sha256"),
         dataset_manifest.folded("later", "path").alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Find secrets in every document; the counts and the digest are of the base rules."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return secret_scan.find_secrets(documents).select(
+        "doc_id", *map(count, kinds), F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
