@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from judgeframe.llm import (
@@ -129,10 +129,10 @@ def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every vector with its cluster, its distance from the centroid, and how tight the clusters are."""
     found = vector_clusters.cluster_vectors(read_table(spark, root, "embeddings"))
-    # One row per centroid, so the window and the broadcast have eight rows.
     centroids = found.centroids.select(
-        "cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.lit(found.inertia).cast("long").alias("inertia"),
         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    # The broadcast side has one row per centroid.
     return found.vectors.join(F.broadcast(centroids), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 

@@ -34,10 +34,12 @@ _LONG = (1 << 63) - 1
 
 class Clusters(NamedTuple):
     """``vectors``: id, ``cluster`` and squared ``distance`` of every vector that takes part.
-    ``centroids``: one row per centroid, with ``size``, ``inertia`` and ``centroid``."""
+    ``centroids``: one row per centroid, with ``size``, ``inertia`` and ``centroid``.
+    ``inertia``: the sum of all distances."""
 
     vectors: DataFrame
     centroids: DataFrame
+    inertia: int
 
 
 def walsh_hadamard(rows: np.ndarray) -> np.ndarray:
@@ -142,7 +144,7 @@ def cluster_vectors(df: DataFrame, clusters: int = 8, rounds: int = 10, length:
     then moves each centroid to the floor of its vectors' mean; one without vectors
     stays. Repeated rows count each time. With fewer vectors than ``clusters``, each
     is a centroid; an empty table gives empty results. Scaled components beyond 2**50
-    count as 2**50, and distances beyond the largest long as that.
+    count as 2**50, and distances and their sums beyond the largest long as that.
     """
     if length & (length - 1):
         raise ValueError("the number of components must be a power of two")
@@ -167,7 +169,7 @@ def cluster_vectors(df: DataFrame, clusters: int = 8, rounds: int = 10, length:
     out = T.StructType([T.StructField(id_column, id_type), T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.LongType())])
     table = "cluster int, size long, inertia long, centroid array<long>"
     if not first:
-        return Clusters(spark.createDataFrame([], out), spark.createDataFrame([], table))
+        return Clusters(spark.createDataFrame([], out), spark.createDataFrame([], table), 0)
     centroids = from_walsh_hadamard(np.array([r["coefficients"] for r in first], object))
     for _ in range(rounds):
         sizes, totals = _sums(vectors, walsh_hadamard(centroids))
@@ -185,6 +187,9 @@ def cluster_vectors(df: DataFrame, clusters: int = 8, rounds: int = 10, length:
 
     assigned = pin(vectors.mapInArrow(assign, out), "vector-clusters")
     found = assigned.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia"))
-    sizes = {r["cluster"]: (r["n"], min(int(r["inertia"]), _LONG)) for r in found.collect()}
-    described = [(c, *sizes.get(c, (0, 0)), [int(x) for x in centroid]) for c, centroid in enumerate(centroids)]
-    return Clusters(assigned, spark.createDataFrame(described, table))
+    sizes = {r["cluster"]: (r["n"], int(r["inertia"])) for r in found.collect()}
+    described = []
+    for c, centroid in enumerate(centroids):
+        size, inertia = sizes.get(c, (0, 0))
+        described.append((c, size, min(inertia, _LONG), [int(x) for x in centroid]))
+    return Clusters(assigned, spark.createDataFrame(described, table), min(sum(i for _, i in sizes.values()), _LONG))
