@@ -194,7 +194,7 @@ def insert_tests(challenge_tests: DataFrame, challenges: DataFrame, batch: DataF
     known = challenges.select(F.col("id").alias("challenge_id")).distinct()
     accepted = batch.join(known, "challenge_id", "left_semi")
     rejected = batch.join(known, "challenge_id", "left_anti").withColumn("reason", F.lit("unknown challenge"))
-    rows = assign_ids(accepted, [F.col("src_id")], max_id(challenge_tests)).select(
+    rows = assign_ids(accepted, ["src_id"], max_id(challenge_tests), keys=["src_id"]).select(
         "src_id", "id", "challenge_id", "input_data", "expected_output", now_seconds(now).alias("created_at")
     )
     increments = accepted.groupBy("challenge_id").agg(F.count(F.lit(1)).cast("bigint").alias("delta"))

@@ -113,13 +113,19 @@ def max_id(table: DataFrame, column: str = "id") -> Column:
 
 
 def assign_ids(df: DataFrame, order: Sequence[Column | str], start_after: Column | int = 0,
-               name: str = "id") -> DataFrame:
+               name: str = "id", keys: Sequence[str] | None = None) -> DataFrame:
     """Give rows consecutive ids ``start_after + 1, + 2, ...`` in ``order``.
 
+    With ``keys``, columns that identify a row and that ``order`` reads, only these
+    are ranked and the ids join back to the rows, so long texts are neither
+    range-partitioned nor checkpointed.
+
     ``start_after`` is an int or a scalar Column, usually ``max_id(table)`` so
     new rows follow the table's largest id (from 1 if it is empty). The base is
     a scalar subquery evaluated once; no value goes through the Spark driver.
     """
+    if keys is not None:
+        return df.join(assign_ids(df.select(*keys), order, start_after, name), [*keys])
     base = F.lit(start_after) if isinstance(start_after, int) else start_after
     ranked = rank_within(df, [], order, name="__rank")
     return ranked.withColumn(name, (F.col("__rank") + base).cast("bigint")).drop("__rank")

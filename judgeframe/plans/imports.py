@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from judgeframe.operators import ingest as ING
 from judgeframe.session import new_work_dir
 from judgeframe.sources import csv_files as CSV
 from judgeframe.sources import tree_files as TREE
+from judgeframe.sources.csv_ranges import read_csv_ranges
+from judgeframe.sources.storage import list_files, path_table, read_files
 from judgeframe.store import Store, table_path, write_snapshot
 
 
@@ -64,7 +68,10 @@ def import_problem_csv(spark: SparkSession, root: str, now: int | Column | None
     out = _out(spark, out, "import_csv")
     s = Store(spark, root)
     stored = s.challenges
-    rows, failed = ING.import_problem_csv(stored, s.problem_csv_files, now)
+    batch, failed = ING.csv_import_batch(s.problem_csv_files)
+    # Ids are given to the parsed rows, so files are parsed once.
+    batch = write_snapshot(batch, table_path(out, "parsed_problems"))
+    rows, _ = ING.insert_challenges(stored, batch, now)
     rows = write_snapshot(rows, table_path(out, "imported_challenges"))
     write_snapshot(failed, table_path(out, "failed_csv_files"))
     write_snapshot(stored.unionByName(rows.drop("path", "record_no")), table_path(out, "challenges"))
@@ -79,6 +86,7 @@ def insert_challenges(spark: SparkSession, root: str, now: int | Column | None =
     s = Store(spark, root)
     stored = s.challenges
     batch, _failed = ING.csv_import_batch(s.problem_csv_files)
+    batch = write_snapshot(batch, table_path(out, "parsed_problems"))
     rows, rejected = ING.insert_challenges(stored, batch, now)
     rows = write_snapshot(rows, table_path(out, "new_challenges"))
     write_snapshot(rejected, table_path(out, "challenge_rejections"))
@@ -118,23 +126,64 @@ def import_problem_tree(spark: SparkSession, root: str, now: int | Column | None
     written rows, so the id assignment runs once.
     """
     out = _out(spark, out, "import_tree")
-    now = int(time.time()) if now is None else now  # challenges and tests share it
     s = Store(spark, root)
-    stored, stored_tests, files = s.challenges, s.challenge_tests, s.problem_tree_files
+    stored, tests = s.challenges, s.challenge_tests
+    now = int(time.time()) if now is None else now  # challenges and tests share it
+    new_challenges, new_tests, failed = _import_folders(s.problem_tree_files, stored, tests, now, out)
+    write_snapshot(failed, table_path(out, "failed_roots"))
+    write_snapshot(stored.unionByName(new_challenges.drop("problem_path")), table_path(out, "challenges"))
+    write_snapshot(tests.unionByName(new_tests), table_path(out, "challenge_tests"))
+    return new_challenges
+
+
+def _import_folders(files: DataFrame, challenges: DataFrame, challenge_tests: DataFrame, now: int | Column,
+                    out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write what problem folders add to the store: their challenges and tests. Returns both
+    and the failed roots."""
     folders = write_snapshot(ING.problem_folders(TREE.classify_tree_files(files)), table_path(out, "problem_folders"))
     plan = ING.tree_import_plan(files, folders)
-    new_challenges = write_snapshot(ING.new_tree_challenges(stored, plan["problems"], now),
-                                    table_path(out, "imported_challenges"))
-    new_tests = write_snapshot(ING.attach_samples(new_challenges, plan["samples"], stored_tests, now),
-                               table_path(out, "imported_tests"))
-    write_snapshot(ING.failed_roots(plan["roots"]), table_path(out, "failed_roots"))
+    new_challenges = write_snapshot(ING.new_tree_challenges(challenges, plan["problems"], now), table_path(out, "imported_challenges"))
+    new_tests = write_snapshot(ING.attach_samples(new_challenges, plan["samples"], challenge_tests, now), table_path(out, "imported_tests"))
     write_snapshot(plan["orphans"], table_path(out, "orphan_samples"))
-    write_snapshot(stored.unionByName(new_challenges.drop("problem_path")), table_path(out, "challenges"))
-    write_snapshot(
-        stored_tests.unionByName(new_tests.select("id", "challenge_id", "input_data", "expected_output", "created_at")),
-        table_path(out, "challenge_tests"),
-    )
-    return new_challenges
+    return new_challenges, new_tests.select(challenge_tests.columns), ING.failed_roots(plan["roots"])
+
+
+def import_from_path(spark: SparkSession, root: str, paths: DataFrame | Iterable[str] | str, now: int | Column | None = None,
+                     out: str | None = None) -> DataFrame:
+    """Import problems from files on storage.
+
+    Each path is a CSV export or a folder of problem folders. Files are listed and
+    read by the tasks, empty files and hidden folders included, and a large export is
+    read by many of them. A file or root that is not importable adds nothing.
+
+    Writes the new ``challenges`` and ``challenge_tests`` and ``failed_imports``
+    (``path`` and ``reason``). Returns the added challenges with their ``source`` (csv
+    or tree) and ``path``, the export or problem folder they come from.
+    """
+    out = _out(spark, out, "import_from_path")
+    s = Store(spark, root)
+    stored, tests = s.challenges, s.challenge_tests
+    now = int(time.time()) if now is None else now
+    given = path_table(spark, paths).distinct()
+    listed = write_snapshot(list_files(given), table_path(out, "listed_files"))
+
+    records, status = read_csv_ranges(listed.join(given, "path", "left_semi"))
+    status = write_snapshot(status, table_path(out, "csv_files"))
+    importable = records.where("record_no > 0").join(status.where("ok").select("path"), "path", "left_semi")
+    fields = importable.select("path", "record_no", *[F.col("fields")[i].alias(f"f{i}") for i in range(CSV.N_FIELDS)])
+    batch = CSV.parse_problem_rows(fields).select("path", "record_no", "title", "description", "difficulty")
+    of_files, _ = ING.insert_challenges(stored, batch, now)
+    of_files = write_snapshot(of_files.drop("record_no"), table_path(out, "imported_from_files"))
+
+    # Problem folders follow the exports, so their ids start after them.
+    with_files = stored.unionByName(of_files.drop("path"))
+    of_folders, new_tests, failed = _import_folders(read_files(listed.join(given, "path", "left_anti")), with_files, tests, now, out)
+    write_snapshot(status.where("not ok").select("path", "reason").union(failed), table_path(out, "failed_imports"))
+    write_snapshot(with_files.unionByName(of_folders.drop("problem_path")), table_path(out, "challenges"))
+    write_snapshot(tests.unionByName(new_tests), table_path(out, "challenge_tests"))
+    added = of_files.withColumn("source", F.lit("csv")).unionByName(
+        of_folders.withColumnRenamed("problem_path", "path").withColumn("source", F.lit("tree")))
+    return added.select("source", "path", "id", "title", "description", "difficulty", "test_count")
 
 
 def attach_samples(spark: SparkSession, root: str, now: int | Column | None = None,
