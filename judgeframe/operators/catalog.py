@@ -108,15 +108,64 @@ def list_challenges(challenges: DataFrame) -> DataFrame:
     return ranked.select("position", *CHALLENGE_COLUMNS)
 
 
+_SORTED_ROWS = 10_000  # rows that one task may sort to cut a page out of them
+
+
 def _window_rows(challenges: DataFrame, offset: int, limit: int) -> DataFrame:
     """Rows at ranks offset+1 .. offset+limit of the catalog order, with
-    ``position`` 1.. within the window."""
-    # Only ids and test counts are ranked; the window's full rows are fetched by id.
-    last = 2**63 - 1
-    ranked = rank_within(challenges.select("id", "test_count"), [], catalog_order(), name="position").where(
-        (F.col("position") > min(offset, last)) & (F.col("position") <= min(offset + limit, last)))
-    ranked = ranked.select("id", (F.col("position") - min(offset, last)).cast("int").alias("position"))
-    return challenges.join(ranked, "id")
+    ``position`` 1.. within the window.
+
+    Challenges are counted per ``test_count``, which tells the counts that the window
+    falls into. Where these hold many challenges, they are counted per range of ids, ever
+    finer, at both ends of the window. Only the rows that remain are ranked.
+    """
+    if not limit:
+        return challenges.limit(0).withColumn("position", F.lit(0))
+    rows = challenges.select("id", "test_count")
+    counts = rows.groupBy("test_count").agg(F.count("*").alias("n"))
+    # One row per value of a small counter.
+    before = F.coalesce(F.sum("n").over(Window.orderBy(F.desc("test_count")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = min(offset + limit, 2**63 - 1)
+    touched = counts.withColumn("before", before).where((F.col("before") < last) & (F.col("before") + F.col("n") > min(offset, last)))
+    ends = touched.agg(F.max(F.struct("test_count", "before", "n")).alias("first"), F.min(F.struct("test_count", "before", "n")).alias("last"),
+                       F.sum("n").alias("n")).first()
+    if ends["first"] is None:
+        return challenges.limit(0).withColumn("position", F.lit(0))
+    first, final = ends["first"], ends["last"]
+    chosen = F.col("test_count").between(final["test_count"], first["test_count"])
+    skipped = first["before"]
+    if ends["n"] > _SORTED_ROWS:
+        start, passed = _id_of_rank(rows, first["test_count"], offset - first["before"])
+        stop, _ = _id_of_rank(rows, final["test_count"], min(last - final["before"], final["n"]) - 1, upper=True)
+        skipped += passed
+        chosen = chosen & ((F.col("test_count") != first["test_count"]) | (F.col("id") >= start))
+        chosen = chosen & ((F.col("test_count") != final["test_count"]) | (F.col("id") <= stop))
+    found = challenges.where(chosen)
+    if limit <= _SORTED_ROWS:
+        page = found.orderBy(*catalog_order()).offset(offset - skipped).limit(limit)
+        return page.withColumn("position", F.row_number().over(Window.orderBy(*catalog_order())))
+    ranked = rank_within(found, [], catalog_order(), row_id="id", order_columns=["test_count"])
+    position = F.col("position") - (offset - skipped)
+    return ranked.withColumn("position", position).where(F.col("position").between(1, limit))
+
+
+def _id_of_rank(challenges: DataFrame, test_count: int, rank: int, upper: bool = False) -> tuple[int, int]:
+    """The id range, as its lower or ``upper`` end, that holds the challenge at ``rank`` (from 0) among those with
+    one test count, narrowed until few are left in it, and how many come before the range."""
+    rows = challenges.where(F.col("test_count") == test_count)
+    low, high = rows.agg(F.min("id"), F.max("id")).first()
+    passed = 0
+    while True:
+        width = (high - low) // 1000 + 1
+        block = F.floor((F.col("id") - low) / width)
+        for row in sorted(rows.where(F.col("id").between(low, high)).groupBy(block.alias("block")).count().collect()):
+            if passed + row["count"] > rank:
+                break
+            passed += row["count"]
+        low = low + row["block"] * width
+        high = min(high, low + width - 1)
+        if width == 1 or row["count"] <= _SORTED_ROWS // 4:
+            return (high if upper else low), passed
 
 
 def challenges_paginated(challenges: DataFrame, limit: int, offset: int) -> DataFrame:

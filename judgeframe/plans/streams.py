@@ -7,14 +7,16 @@ run again on the same folders, the queries resume from their checkpoints.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from judgeframe.session import new_work_dir
 from judgeframe.schemas import TABLES
-from judgeframe.store import Store, stored_as_folder, table_path
+from judgeframe.store import Store, stored_as_folder, table_path, write_snapshot
 from judgeframe.streaming import counts as SC
 from judgeframe.streaming import grading as SG
+from judgeframe.streaming import verdicts as SV
 
 
 def _source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
@@ -47,3 +49,25 @@ def stream_test_counts(spark: SparkSession, root: str, work: str | None = None)
     q.awaitTermination()
     s = Store(spark, root)
     return SC.current_counts(s.challenges, s.challenge_tests, SC.latest_delta_sums(spark, sink))
+
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The files of table ``name`` as a stream."""
+    folder, files = _source(spark, root, name)
+    reader = spark.readStream.format("parquet").schema(TABLES[name])
+    return (reader.option("pathGlobFilter", files) if files else reader).load(folder)
+
+
+def stream_submission_verdicts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Keep verdicts from the store's runs and builds as streams; writes and returns the verdicts table.
+
+    Run again with the same ``work`` folder, it takes in what has arrived since.
+    """
+    work = work or new_work_dir(spark, "stream_verdicts")
+    s = Store(spark, root)
+    sink, attempt = os.path.join(work, "changed_verdicts"), uuid.uuid4().hex
+    q = SV.start_verdict_stream(
+        _stream(spark, root, "runs"), _stream(spark, root, "builds"), s.solutions, s.challenge_tests, os.path.join(work, "static", attempt), sink,
+        os.path.join(work, "checkpoint"), state_partitions=spark.sparkContext.defaultParallelism)
+    q.awaitTermination()
+    return write_snapshot(SV.current_verdicts(spark, s.solutions, s.challenge_tests, sink), os.path.join(work, "verdicts", attempt))

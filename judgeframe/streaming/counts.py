@@ -19,11 +19,12 @@ plus the stored number of tests.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from judgeframe.operators.changes import actual_test_counts, change_deltas
 
@@ -35,7 +36,8 @@ def delta_sums(changes: DataFrame) -> DataFrame:
     return deltas.groupBy("challenge_id").agg(F.sum("delta").cast("bigint").alias("delta"))
 
 
-def _writer(sink: str):
+def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch to a new folder below ``sink``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         # Each attempt of a batch writes a folder of its own; a batch replayed
         # after a failure adds another attempt with the same rows.
@@ -63,9 +65,14 @@ def start_count_stream(spark: SparkSession, changes_dir: str, sink: str, checkpo
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     sums = delta_sums(reader.load(changes_dir))
     writer = (
-        sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_writer(sink))
+        sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_writer(sink))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return start_with_state(spark, writer, state_partitions)
+
+
+def start_with_state(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    """Start a stateful query with a number of state partitions of its own."""
     if state_partitions is None:
         return writer.start()
     previous = spark.conf.get("spark.sql.shuffle.partitions")

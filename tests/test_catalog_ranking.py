@@ -57,6 +57,20 @@ def test_pages_rank_only_ids_and_counts(spark):
     assert [r.id for r in sorted(p2, key=lambda r: r.position)] == order[30:60]
 
 
+@pytest.mark.parametrize("limit, sorted_rows", [(30, 50), (7, 8), (400, 90)])
+def test_windows_are_found_by_counting(spark, monkeypatch, limit, sorted_rows):
+    monkeypatch.setattr(C, "_SORTED_ROWS", sorted_rows)
+    rng = random.Random(limit)
+    ids = rng.sample(range(-(2**40), 2**40), 300) + rng.sample(range(3000), 700)
+    rows = [(i, rng.choice([0, 0, 0, 1, 2, -5]), "t", "d", 1, 0, 0) for i in ids]
+    df = spark.createDataFrame(rows, "id long, test_count long, title string, description string, difficulty long, created_at long, updated_at long")
+    order = [r[0] for r in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    for offset in (0, 130, 611, 995, 1000):
+        found = C.challenges_paginated(df, limit, offset).collect()
+        assert [r.id for r in sorted(found, key=lambda r: r.position)] == order[offset:offset + limit]
+        assert sorted(r.position for r in found) == list(range(1, len(found) + 1))
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 8])
 def test_rank_within_matches_brute_force(spark, partitions):
     rng = random.Random(partitions)

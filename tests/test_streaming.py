@@ -65,7 +65,7 @@ def test_count_stream_counts_each_change_once(spark, sf01, workdir):
 
 def test_replayed_batch_counts_once(spark, workdir):
     sink = os.path.join(workdir, "sums")
-    write = SC._writer(sink)
+    write = SC.batch_writer(sink)
     first = spark.createDataFrame([(1, 2), (2, -1)], "challenge_id bigint, delta bigint")
     write(first, 0)
     write(first, 0)  # the same batch again, as after a failure before its commit
