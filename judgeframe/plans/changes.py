@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from judgeframe.operators import changes as CH
+from judgeframe.operators import merging as MERGE
+from judgeframe.operators import publishing as PUB
 from judgeframe.operators.deletions import apply_effects, deletion_effects
+from judgeframe.operators.inserts import now_seconds, raise_test_counts
 from judgeframe.schemas import STORED_TABLES
 from judgeframe.session import new_work_dir
 from judgeframe.store import Store, table_path, write_snapshot
@@ -158,3 +161,44 @@ def process_deletion_requests(spark: SparkSession, root: str, out: str | None =
         write_snapshot(apply_effects(s.table(name), name, effects), table_path(out, name))
     row_key = F.coalesce(F.col("id").cast("string"), F.concat_ws(",", "user_id", "challenge_id"))
     return effects.select("table_name", row_key.alias("row_key"), "action", "test_count")
+
+
+def merge_duplicate_challenges(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fold problems stored more than once into one challenge each: write new snapshots of the
+    four tables that change and return what was merged."""
+    out = _out(spark, out, "merge_challenges")
+    s = Store(spark, root)
+    copies = write_snapshot(MERGE.challenge_copies(s.challenges), table_path(out, "challenge_copies"))
+    done = write_snapshot(MERGE.merge_completions_of_copies(s.user_completed_challenges, copies), table_path(out, "user_completed_challenges"))
+    problems = write_snapshot(
+        MERGE.merged_problems(copies, s.challenges, s.challenge_tests, s.solutions, done), table_path(out, "merged_problems"))
+    for name in ("challenge_tests", "solutions"):
+        write_snapshot(MERGE.move_to_kept(s.table(name), copies), table_path(out, name))
+    write_snapshot(MERGE.merge_challenges(s.challenges, copies, problems), table_path(out, "challenges"))
+    return problems
+
+
+def publish_new_tests(spark: SparkSession, root: str, now: int | None = None, out: str | None = None, previous: str | None = None) -> DataFrame:
+    """Store newly written tests, reopen the accepted solutions of their challenges, and
+    return the runs that the new tests call for.
+
+    Writes new snapshots of ``challenges``, ``challenge_tests`` and ``solutions``, the
+    rejected drafts with their reason, and last the ids of all published drafts. A later run
+    given that folder as ``previous`` starts from its tables and publishes only what is new.
+    """
+    out = _out(spark, out, "publish_new_tests")
+    feeds, s = Store(spark, root), Store(spark, previous or root)
+    before = spark.read.parquet(table_path(previous, "published_drafts")) if previous else None
+    checked = write_snapshot(PUB.check_drafts(feeds.new_tests, s.challenges, before), table_path(out, "checked_drafts"))
+    write_snapshot(checked.where("reason is not null").select("draft_id", "reason"), table_path(out, "rejected_drafts"))
+    published = write_snapshot(PUB.publish(checked.where("reason is null"), s.challenge_tests), table_path(out, "published_tests"))
+    to_run = write_snapshot(
+        PUB.runs_to_make(published, s.solutions, s.challenge_tests, feeds.runs, feeds.builds), table_path(out, "runs_to_make"))
+    new_rows = published.withColumn("created_at", now_seconds(now)).select(s.challenge_tests.columns)
+    write_snapshot(s.challenge_tests.unionByName(new_rows), table_path(out, "challenge_tests"))
+    added = published.groupBy("challenge_id").agg(F.count("*").alias("delta"))
+    write_snapshot(raise_test_counts(s.challenges, added).select(s.challenges.columns), table_path(out, "challenges"))
+    write_snapshot(PUB.reopen(s.solutions, to_run), table_path(out, "solutions"))
+    ids = published.select("draft_id")
+    write_snapshot(ids if before is None else before.union(ids), table_path(out, "published_drafts"))
+    return to_run

@@ -121,6 +121,22 @@ DELETION_REQUESTS = _schema(
     ("requested_at", LongType(), False),
 )
 
+NEW_TESTS = _schema(
+    ("draft_id", LongType(), False),
+    ("challenge_id", LongType(), False),
+    ("input_data", StringType(), True),
+    ("expected_output", StringType(), True),
+    ("offered_at", LongType(), False),
+)
+
+LIST_REQUESTS = _schema(
+    ("request_id", LongType(), False),
+    ("list", StringType(), False),
+    ("user_id", LongType(), True),
+    ("challenge_id", LongType(), True),
+    ("requested_at", LongType(), False),
+)
+
 GRADE_RESULTS = _schema(
     ("solution_id", LongType(), False),
     ("test_id", LongType(), False),
@@ -143,6 +159,8 @@ TABLES: dict[str, StructType] = {
     "account_requests": ACCOUNT_REQUESTS,
     "new_submissions": NEW_SUBMISSIONS,
     "deletion_requests": DELETION_REQUESTS,
+    "new_tests": NEW_TESTS,
+    "list_requests": LIST_REQUESTS,
 }
 
 # Primary keys of the stored tables, and the other keys that must be unique.
