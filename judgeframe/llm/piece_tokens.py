@@ -7,6 +7,11 @@ words leave the array, which is compacted until no pair remains. All
 occurrences merge at once where no pair with the new symbol ranks before the
 merge itself, else only the leftmost does, so the result is what merging one
 pair at a time gives.
+
+A word falls into parts wherever no piece holds the two characters that meet there,
+and each part merges on its own. Parts that are still very long, such as thousands of
+letters without a space, would take as many rounds as they have kinds of pairs; they are
+merged one pair at a time from a heap.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,7 @@ from judgeframe.llm.work import list_column, small_batches, text_bytes, text_col
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _CACHED_WORDS = 250_000
+_LONG_PART = 2000  # symbols
 _NONE = np.iinfo(np.int64).max
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -71,13 +78,31 @@ class PieceModel:
         for side in (self._pairs[:-1] >> 32, self._pairs[:-1] & 0xFFFFFFFF):
             np.minimum.at(earliest, side, self._rank[:-1])
         self._one_by_one = earliest[self._merged] <= self._rank
+        # Characters that are neighbours in some piece.
+        together = {ord(a) << 32 | ord(b) for p in normal for a, b in zip(p, p[1:])}
+        self._together = np.array([*sorted(together), _NONE], np.int64)
+        self._lookup: dict[int, tuple[int, int]] = {}
         self._words: dict[str, bytes] = {}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word; a word is text with marked spaces at its start only."""
-        symbols = self._symbol_of_point[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
-        word = np.repeat(np.arange(len(words)), list(map(len, words)))
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        symbols = self._symbol_of_point[points]
+        word_of_symbol = np.repeat(np.arange(len(words)), list(map(len, words)))
+        meeting = points[:-1] << 32 | points[1:]
+        apart = (word_of_symbol[1:] != word_of_symbol[:-1]) | (self._together[np.searchsorted(self._together, meeting)] != meeting)
+        # From here on, "word" numbers the parts of all words in their order.
+        word = np.concatenate([[0], np.cumsum(apart)]) if len(symbols) else np.empty(0, np.int64)
+        part_starts = np.flatnonzero(np.diff(word, prepend=-1))
+        word_of_part = word_of_symbol[part_starts]
         done_symbols, done_words = [], []
+        lengths = np.diff(part_starts, append=len(word))
+        if (lengths > _LONG_PART).any():
+            for part in np.flatnonzero(lengths > _LONG_PART).tolist():
+                done_symbols.append(self._merge_singly(symbols[part_starts[part]:part_starts[part] + lengths[part]].tolist()))
+                done_words.append(np.full(len(done_symbols[-1]), part))
+            short = np.repeat(lengths <= _LONG_PART, lengths)
+            symbols, word = symbols[short], word[short]
         while len(symbols):
             pair = np.full(len(symbols), -1, np.int64)
             near = (word[:-1] == word[1:]) & (symbols[:-1] >= 0) & (symbols[1:] >= 0)
@@ -105,10 +130,39 @@ class PieceModel:
         symbols, word = np.concatenate([*done_symbols, symbols]), np.concatenate([*done_words, word])
         order = np.argsort(word, kind="stable")
         symbols, sizes = self._with_bytes(symbols[order])
-        stops = 4 * np.concatenate([[0], np.cumsum(np.bincount(word[order], sizes, len(words)).astype(np.int64))])
+        stops = 4 * np.concatenate([[0], np.cumsum(np.bincount(word_of_part[word[order]], sizes, len(words)).astype(np.int64))])
         ids = symbols.astype("<i4").tobytes()
         return [ids[start:stop] for start, stop in zip(stops.tolist(), stops[1:].tolist())]
 
+    def _merge_singly(self, symbols: list[int | None]) -> np.ndarray:
+        """Merge the best-ranked pair, the leftmost of equal ones, until none remains."""
+        if not self._lookup:
+            self._lookup = dict(zip(self._pairs[:-1].tolist(), zip(self._rank[:-1].tolist(), self._merged[:-1].tolist())))
+        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        heap: list[tuple[int, int, int]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < len(symbols):
+                a, b = symbols[left], symbols[after[left]]
+                if a >= 0 and b >= 0 and (known := self._lookup.get(a << 32 | b)):
+                    heappush(heap, (known[0], left, a << 32 | b))
+
+        for place in range(len(symbols) - 1):
+            offer(place)
+        while heap:
+            _, left, pair = heappop(heap)
+            right = after[left]
+            # Either symbol may have been merged since.
+            if symbols[left] != pair >> 32 or right == len(symbols) or symbols[right] != pair & 0xFFFFFFFF:
+                continue
+            symbols[left], symbols[right] = self._lookup[pair][1], None
+            after[left] = after[right]
+            if after[left] < len(symbols):
+                before[after[left]] = left
+            offer(before[left])
+            offer(left)
+        return np.array([s for s in symbols if s is not None], np.int64)
+
     def _with_bytes(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters that are no pieces by the pieces of their bytes; also how many each symbol became."""
         sizes = np.ones(len(symbols), np.int64)

@@ -28,6 +28,16 @@ def test_pieces_equal_the_library(spark):
         assert (row.ids, row.decoded) == (ids, library.decode(ids))
 
 
+def test_long_words_equal_the_library():
+    rng = random.Random(9)
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        proto = file.read()
+    model, library = piece_tokens.PieceModel(proto), SentencePieceProcessor(model_proto=proto)
+    texts = ["".join(rng.choices(letters, k=30_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "aAbB01+/", "ha", "中文字漢é")] + ["a" * 30_001]
+    for text, ids in zip(texts, model.encode(texts)):
+        assert np.frombuffer(ids, "<i4").tolist() == library.encode(text) + [library.eos_id()]
+
+
 def test_packed_pieces_give_back_every_document(spark):
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(TEXTS)], "doc_id long, text string, length string")
     pieces = packing.cut_pieces(docs, os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), length=64)
