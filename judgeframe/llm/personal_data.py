@@ -53,6 +53,12 @@ def passes_luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def _below_256(number: str) -> bool:
+    """Whether a decimal number of any length is at most 255."""
+    digits = number.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) < 256
+
+
 def _emails(text: str) -> Iterator[Span]:
     end, at = 0, text.find("@")
     while at >= 0:
@@ -70,7 +76,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not _TRIGGER.search(text):
         return []
     found = list(_emails(text))
-    found += (Span("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")))
+    found += (Span("ip", *m.span()) for m in _IP.finditer(text) if all(_below_256(p) for p in m[0].split(".")))
     for kind, pattern, least, most in (("card", _CARD, 13, 19), ("phone", _PHONE, 9, 15)):
         for m in pattern.finditer(text):
             digits = "".join(_DIGITS.findall(m[0]))
