@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from judgeframe.llm.vectors import by_length, count_by_length, distinct_vectors, matrix, sample_vectors
 from judgeframe.llm.work import pin
 
+_ASKED_AT_ONCE = 1024  # queries whose scores are held at once
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """The place along a Hilbert curve of each row of ``cells``, whole numbers of ``bits`` bits.
@@ -98,6 +100,8 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, curves: int =
         first_number = len(fitted) * curves
         fitted[length] = [(first_number + c, Curve(sample, min(directions, length), bits, filled, random)) for c in range(curves)]
         parts = max(parts, -(-n_vectors // (filled * part_rows)))
+    # A query goes to three ranges; those of one range are divided among tasks as the vectors are.
+    asked_parts = max(1, -(-3 * asking.count() // (ranges * 4 * part_rows)))
     known = df.sparkSession.sparkContext.broadcast(fitted)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,11 +115,21 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, curves: int =
         asked, offered = rows[rows["asks"]], rows[~rows["asks"]]
         if not len(asked) or not len(offered):
             return pd.DataFrame({"query": [], "found": [], "score": []})
-        scores = matrix(asked["vector"]) @ matrix(offered["vector"]).T
+        ids, vectors = offered["id"].to_numpy(), matrix(offered["vector"]).T
         most = min(k + 1, len(offered))
-        best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-        return pd.DataFrame({"query": np.repeat(asked["id"].to_numpy(), most), "found": offered["id"].to_numpy()[best].reshape(-1),
-                             "score": np.take_along_axis(scores, best, axis=1).reshape(-1)})
+        found = []
+        for start in range(0, len(asked), _ASKED_AT_ONCE):
+            queries = asked.iloc[start:start + _ASKED_AT_ONCE]
+            scores = matrix(queries["vector"]) @ vectors
+            best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+            last = np.take_along_axis(scores, best, axis=1).min(axis=1)
+            # Where more vectors share the last score than there is room for, those with the smallest ids stay.
+            for query in np.flatnonzero((scores >= last[:, None]).sum(axis=1) > most).tolist():
+                near = np.flatnonzero(scores[query] >= last[query])
+                best[query] = near[np.lexsort((ids[near], -scores[query, near]))[:most]]
+            found.append(pd.DataFrame({"query": np.repeat(queries["id"].to_numpy(), most), "found": ids[best].reshape(-1),
+                                       "score": np.take_along_axis(scores, best, axis=1).reshape(-1)}))
+        return pd.concat(found)
 
     def first(rows: DataFrame, group: str, n: int, *order: Column | str) -> DataFrame:
         """The first ``n`` rows of each group, numbered; only these are shuffled."""
@@ -125,13 +139,18 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, curves: int =
         place, "id long, vector array<double>, asks boolean, curve int, own int")
     near = F.sequence(F.greatest(F.col("own") - 1, F.lit(0)), F.least(F.col("own") + 1, F.lit(ranges - 1)))
     all_parts = F.sequence(F.lit(0), F.lit(parts - 1))
-    own_part = F.array(F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+    all_asked = F.sequence(F.lit(0), F.lit(asked_parts - 1))
+
+    def one_of(n: int) -> Column:
+        return F.array(F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
+
     # Every vector is offered once on each curve and, if it asks, also sent to all parts of the ranges near it.
     copies = F.when(F.col("asks"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     sent = placed.select("curve", "own", "id", "vector", F.explode(copies).alias("asks"))
     sent = sent.withColumn("range", F.explode(F.when(F.col("asks"), near).otherwise(F.array("own"))))
-    sent = sent.withColumn("part", F.explode(F.when(F.col("asks"), all_parts).otherwise(own_part)))
-    found = sent.groupBy("curve", "range", "part").applyInPandas(compare, "query long, found long, score double")
+    sent = sent.withColumn("part", F.explode(F.when(F.col("asks"), all_parts).otherwise(one_of(parts))))
+    sent = sent.withColumn("asked_part", F.explode(F.when(F.col("asks"), one_of(asked_parts)).otherwise(all_asked)))
+    found = sent.groupBy("curve", "range", "part", "asked_part").applyInPandas(compare, "query long, found long, score double")
     best = first(found.groupBy("query", "found").agg(F.max("score").alias("score")), "query", k + 1, F.desc("score"), "found").drop("rank")
 
     offered_rows = first(rows.select(F.col("id").alias("found"), F.col("row").alias("near_row")), "found", k + 1, "near_row").drop("rank")

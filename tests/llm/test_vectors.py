@@ -61,6 +61,17 @@ def test_small_tables_give_all_neighbours_asked_for(spark):
         assert sorted((r.query_id, r.rank) for r in result) == [(k, rank) for k in range(n) for rank in range(1, 21)]
 
 
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    found = np.random.default_rng(6).integers(0, 2, size=(900, 12)).astype(float)
+    found[:, 0] = 1
+    rows = [(k, v.tolist(), "") for k, v in enumerate(found)]
+    result = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 30 == 0, k=10, ranges=3).collect()
+    scores = found @ found.T
+    for query in range(0, len(found), 30):
+        best = sorted((k for k in range(len(found)) if k != query), key=lambda k: (-scores[query, k], k))[:10]
+        assert [r.vec_id for r in sorted(result, key=lambda r: r.rank) if r.query_id == query] == best
+
+
 def test_vectors_of_each_length_are_compared(spark):
     found = vectors()
     rows = [(k, v.tolist(), "") for k, v in enumerate(found[:60])] + [(100 + k, v[:8].tolist(), "") for k, v in enumerate(found[:30])]
