@@ -14,7 +14,9 @@ that it shares most with. Then the texts of a bucket are compared with its first
 few, in later rounds with many more, if they are not yet connected to them.
 A bucket is done when all its texts are connected or have been compared, so no
 link is lost, and a large group of copies takes one comparison each. Only texts
-whose numbers of shingles are too far apart for a link are not compared. With the
+that cannot be linked are not compared: their numbers of shingles are too far apart, or
+their bitmaps are. In a text's bitmap each shingle flips one bit, so two bitmaps never
+differ in more bits than there are shingles that only one of the texts has. With the
 defaults, two texts right at the similarity limit share no bucket at most about
 once in 80,000 times, whatever their length.
 
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +43,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SKETCHED = 1 << 21  # hash values held at once for one text
 _SHORT = 16  # shingles of a text for which fewer are picked
 _SHORT_PICKS = 2
+_MOST_BITS = 1 << 14  # of a bitmap
 
 
 class _WordHashes(dict):
@@ -110,6 +113,24 @@ def buckets_of(found: np.ndarray, sketches: int, picks: int, similarity: float)
     return np.unique(np.concatenate(kinds)) if kinds else np.empty(0, np.int64)
 
 
+def shingle_bitmap(found: np.ndarray) -> np.ndarray:
+    """A bitmap with about two bits for each shingle, in which every shingle flips one."""
+    bits = min(_MOST_BITS, max(64, 1 << (len(found) * 3 // 2).bit_length()))
+    flipped = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flipped.astype(np.uint8)).view(np.int64)
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two bitmaps differ, the larger one folded to the size of the smaller."""
+    words = F.least(F.size(a), F.size(b))
+
+    def folded(bitmap: Column) -> Column:
+        halves = F.zip_with(F.slice(bitmap, F.lit(1), words), F.slice(bitmap, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bitmap) > words, halves).otherwise(bitmap)
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
     """The share of shingles that the best alignment within a band keeps.
 
@@ -142,26 +163,26 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
     kind = df.schema[id_column].dataType
     rows = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed_schema = T.StructType([T.StructField("id", kind), T.StructField("words", T.BinaryType()),
-                                  T.StructField("size", T.IntegerType()), T.StructField("buckets", T.ArrayType(T.LongType()))])
+                                  T.StructField("size", T.IntegerType()), T.StructField("buckets", T.ArrayType(T.LongType())),
+                                  T.StructField("bitmap", T.ArrayType(T.LongType()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in small_batches(batches):
-            digests, sizes, buckets = [], [], []
+            digests, sizes, buckets, bitmaps = [], [], [], []
             for text in text_bytes(batch.column(1)):
                 found = shingles(text or b"", words, hashes)
                 digests.append(hashlib.blake2b(b" ".join(text.lower().split()), digest_size=16).digest() if len(found) else None)
                 sizes.append(len(found))
                 buckets.append(buckets_of(found, sketches, picks, similarity))
-            flat = np.concatenate(buckets) if buckets else np.empty(0, np.int64)
+                bitmaps.append(shingle_bitmap(found))
+            lists = [list_column(np.concatenate(c) if c else np.empty(0, np.int64), list(map(len, c)), pa.int64()) for c in (buckets, bitmaps)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()),
-                 list_column(flat, list(map(len, buckets)), pa.int64())],
-                names=signed_schema.names)
+                [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), *lists], names=signed_schema.names)
 
     signed = pin(rows.mapInArrow(sign, signed_schema), "text-sketches")
     with_words = signed.where("id is not null and words is not null")
-    classes = with_words.groupBy("words").agg(F.min(F.struct("id", "size", "buckets")).alias("first"))
+    classes = with_words.groupBy("words").agg(F.min(F.struct("id", "size", "buckets", "bitmap")).alias("first"))
     classes = pin(classes.select("words", "first.*"), "text-classes")
     members = classes.select("id", "size", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -173,12 +194,14 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
         order = Window.partitionBy("bucket").orderBy("id")
         first = open_members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
         first = first.select("bucket", F.col("id").alias("pivot"), F.col("size").alias("pivot_size"),
-                             *([F.col("component").alias("pivot_component")] if components else []))
+                             *([F.col(c).alias(f"pivot_{c}") for c in ("component", "bitmap")] if not best_only else []))
         # Even if all shingles of the shorter text are kept, their share is at most the ratio of the sizes.
         ratio = F.least("size", "pivot_size") / F.greatest("size", "pivot_size")
         pairs = open_members.join(first, "bucket").where((F.col("id") != F.col("pivot")) & (ratio >= similarity))
-        if components:
-            pairs = pairs.where("component != pivot_component")
+        if not best_only:
+            # Shingles that only one of two linked texts has are at most this share of all shingles of both.
+            apart = (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("pivot_size")) + 1e-6  # for rounding at the limit
+            pairs = pairs.where((F.col("component") != F.col("pivot_component")) & (differing_bits(F.col("bitmap"), F.col("pivot_bitmap")) <= apart))
         pairs = pairs.groupBy(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).agg(F.count("*").alias("n"))
         if best_only:
             # The text it shares most buckets with settles most texts.
@@ -188,16 +211,20 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
             components = connected_components(found.union(components) if components else found)
         if not best_only:
             open_members = open_members.join(first.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
+        if best_only:
+            # The texts that are settled now, most of them, never need their bitmaps.
+            bitmaps = classes.select("id", "bitmap")
         pivots *= 4 if best_only else 8
-        best_only = False
-        open_members = open_members.select("bucket", "id", "size")
+        open_members = open_members.select("bucket", "id", "size", *([] if best_only else ["bitmap"]))
         if components:
             open_members = open_members.join(components.withColumnRenamed("node", "id"), "id", "left")
             open_members = open_members.withColumn("component", F.coalesce("component", "id"))
         else:
             open_members = open_members.withColumn("component", F.col("id"))
         split = open_members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_members = pin(open_members.join(split.where("low != high").select("bucket"), "bucket"), "buckets")
+        open_members = open_members.join(split.where("low != high").select("bucket"), "bucket")
+        open_members = pin(open_members.join(bitmaps, "id") if best_only else open_members, "buckets")
+        best_only = False
 
     grouped = signed.select("id", "words").join(classes.select("words", F.col("id").alias("first")), "words", "left")
     if components:

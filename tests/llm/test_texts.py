@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from judgeframe.llm import language_id, language_model, line_dedup, near_duplicates, personal_data
 from judgeframe.llm.components import connected_components
@@ -77,6 +78,19 @@ def test_short_texts_with_a_word_more_are_found(spark):
     assert [r.doc_id for r in found if r.group_id != r.doc_id // 2 * 2] == []
 
 
+def test_bitmaps_never_differ_more_than_shingles(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for size in (1, 40, 43, 400, 20_000):
+        base = rng.integers(0, 2**64, size, np.uint64)
+        for changed in (0, 1, size // 9, size // 3):
+            other = np.concatenate([base[changed:], rng.integers(0, 2**64, changed // 2, np.uint64)])
+            rows.append((*(near_duplicates.shingle_bitmap(x).tolist() for x in (base, other)), changed + changed // 2))
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>, apart int")
+    found = found.select("apart", near_duplicates.differing_bits(F.col("a"), F.col("b")).alias("bits")).collect()
+    assert all(r.bits <= r.apart for r in found) and sum(r.bits > r.apart // 2 for r in found) > 8
+
+
 def test_alignment_needs_the_same_order():
     a = np.arange(100, dtype=np.uint64)
     assert near_duplicates.aligned_similarity(a, a[5:], 0.8) == 0.95
@@ -164,3 +178,9 @@ def test_odd_rows_have_defined_results(spark, empty):
     assert len(scores) == n and all(r.n_tokens == len((r.text or "").split()) + 1 == r.n_known for r in scores)
     found = personal_data.find_personal_data(docs, personal_data.learn_spans(docs), redacted="text").collect()
     assert len(found) == n and all(r.spans == [] for r in found)
+
+
+def test_numbers_of_any_length_are_no_addresses():
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"{zeros}.1.2.3") == [("ip", 0, 5006)]
+    assert personal_data.pattern_spans(f"7{zeros}.1.2.3 256.1.1.1") == []
