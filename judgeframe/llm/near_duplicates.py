@@ -192,8 +192,8 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
     while not open_members.isEmpty():
         # One row per open bucket and pivot: the window keeps only the first few of each group before the shuffle.
         order = Window.partitionBy("bucket").orderBy("id")
-        first = open_members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        first = first.select("bucket", F.col("id").alias("pivot"), F.col("size").alias("pivot_size"),
+        placed = open_members.withColumn("place", F.row_number().over(order))
+        first = placed.where(F.col("place") <= pivots).select("bucket", F.col("id").alias("pivot"), F.col("size").alias("pivot_size"),
                              *([F.col(c).alias(f"pivot_{c}") for c in ("component", "bitmap")] if not best_only else []))
         # Even if all shingles of the shorter text are kept, their share is at most the ratio of the sizes.
         ratio = F.least("size", "pivot_size") / F.greatest("size", "pivot_size")
@@ -210,11 +210,11 @@ def near_duplicates(df: DataFrame, words: int = 5, similarity: float = 0.8, sket
         if not found.isEmpty():
             components = connected_components(found.union(components) if components else found)
         if not best_only:
-            open_members = open_members.join(first.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
+            open_members = placed.where(F.col("place") > pivots)
         if best_only:
             # The texts that are settled now, most of them, never need their bitmaps.
             bitmaps = classes.select("id", "bitmap")
-        pivots *= 4 if best_only else 8
+        pivots *= 4 if best_only else 32  # few pairs are left that the bitmaps let through
         open_members = open_members.select("bucket", "id", "size", *([] if best_only else ["bitmap"]))
         if components:
             open_members = open_members.join(components.withColumnRenamed("node", "id"), "id", "left")
