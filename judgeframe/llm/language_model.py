@@ -8,12 +8,12 @@ by their last two bytes, so that unseen words have a class too. Then
 
 The second factor comes from the counts. The first is a log-bilinear model: the
 vectors of the two classes before predict a vector, and its products with all
-class vectors give scores. As these scores are sums over pairs of classes, the
-likelihood of any number of texts depends only on how often each pair of classes
-occurs next to each other and one apart. Spark counts these pairs in all training
-texts, and the network is trained on the counts, whose size is fixed. When texts
-are scored, each batch runs its distinct contexts through one matrix product and
-a softmax.
+class vectors give scores. It is trained by noise-contrastive estimation: the model
+learns to tell the class that follows from classes drawn by their frequency, so a step
+needs no sum over all classes. Every training text takes part once. In each of a few
+rounds, tasks start from the same weights, learn from their share of the texts, and the
+results are averaged. When texts are scored, each batch runs its distinct contexts
+through one matrix product and a softmax, which makes the probabilities exact.
 
 Counts of the most frequent tokens travel with the model; those of all others
 are joined. So the model's size is bounded, but every count is exact.
@@ -23,11 +23,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import copy
 from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -39,6 +41,7 @@ from judgeframe.llm.work import free_name, pin, small_batches, text_bytes
 END = b""
 _COUNTED_TOKENS = 200_000
 _AT_ONCE = 1 << 11
+_WEIGHT_PARTS, _WEIGHT_GROUPS = 8, 32
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -79,8 +82,8 @@ class LogBilinear:
         n = len(counts)
         self.before = random.normal(scale=0.1, size=(2, n, size)).astype(np.float32)
         self.next = random.normal(scale=0.1, size=(n, size)).astype(np.float32)
-        share = (counts + 0.5) / (counts + 0.5).sum()
-        self.bias = np.log(share).astype(np.float32)
+        self.share = (counts + 0.5) / (counts + 0.5).sum()
+        self.bias = np.log(self.share).astype(np.float32)
 
     def log10_probabilities(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """One row per context, normalised over all classes."""
@@ -88,37 +91,58 @@ class LogBilinear:
         scores -= scores.max(axis=1, keepdims=True)
         return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.float32(math.log(10))
 
-    def train(self, near: np.ndarray, far: np.ndarray, random: np.random.Generator, steps: int = 1000, batch: int = 512,
-              rate: float = 0.2) -> None:
-        """Raise the likelihood of texts in which class ``b`` follows ``a`` directly ``near[a, b]`` times, and one later ``far[a, b]`` times.
+    def weights(self) -> np.ndarray:
+        return np.concatenate([self.before.reshape(-1), self.next.reshape(-1), self.bias])
 
-        What the texts hold enters each step in full. What the network expects
-        is estimated from contexts drawn as often as they occur.
+    def with_weights(self, weights: np.ndarray) -> LogBilinear:
+        """The same network with other weights."""
+        found = copy(self)
+        n, size = self.next.shape
+        found.before, found.next, found.bias = (
+            x.astype(np.float32) for x in (weights[:2 * n * size].reshape(2, n, size), weights[2 * n * size:-n].reshape(n, size), weights[-n:]))
+        return found
+
+    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], random: np.random.Generator, noise: int = 32, rate: float = 0.15) -> int:
+        """Learn from the two classes before and the class that follows, in batches, by telling it from ``noise`` drawn ones.
+
+        Returns the number of examples.
         """
-        # The end stands twice before each text, and the context of a text's first token is not a pair within it.
-        contexts = near.copy()
-        contexts[:, 0] = 0
-        contexts[0, 0] = near[:, 0].sum()
-        total = near.sum()
-        near, far = (near / total).astype(np.float32), (far / total).astype(np.float32)
-        up_to = np.cumsum(contexts.reshape(-1) / total)
-        share = near.sum(axis=0)
-        squares = [np.full_like(x, 1e-8) for x in (self.before, self.next, self.bias)]
-        for step in range(steps):
-            drawn = np.searchsorted(up_to, random.random(batch) * up_to[-1], "right")
-            f, s = np.divmod(drawn, len(self.bias))
-            predicted = self.before[0, f] + self.before[1, s]
-            expected = predicted @ self.next.T + self.bias
-            expected = np.exp(expected - expected.max(axis=1, keepdims=True))
-            expected /= expected.sum(axis=1, keepdims=True) * np.float32(batch)
-            pull = expected @ self.next
-            before = np.stack([far @ self.next, near @ self.next])
-            np.subtract.at(before[0], f, pull)
-            np.subtract.at(before[1], s, pull)
-            slopes = before, far.T @ self.before[0] + near.T @ self.before[1] - expected.T @ predicted, share - expected.sum(axis=0)
+        up_to = np.cumsum(self.share)
+        expected = np.log(noise * self.share).astype(np.float32)
+        squares = [np.full_like(x, 1e-6) for x in (self.before, self.next, self.bias)]
+        seen = 0
+        for first, second, following in batches:
+            drawn = np.searchsorted(up_to, random.random(noise) * up_to[-1], "right")
+            predicted = self.before[0, first] + self.before[1, second]
+            is_next = (predicted * self.next[following]).sum(axis=1) + self.bias[following] - expected[following]
+            is_drawn = predicted @ self.next[drawn].T + (self.bias - expected)[drawn]
+            # How far the two are from being told apart.
+            missed, taken = _logistic(is_next) - 1, _logistic(is_drawn)
+            pull = missed[:, None] * self.next[following] + taken @ self.next[drawn]
+            slopes = [np.zeros_like(x) for x in (self.before, self.next, self.bias)]
+            for side, classes in enumerate((first, second)):
+                _add_rows(slopes[0][side], classes, pull)
+            _add_rows(slopes[1], following, missed[:, None] * predicted)
+            np.add.at(slopes[1], drawn, taken.T @ predicted)
+            slopes[2] += np.bincount(following, missed, len(self.bias)).astype(np.float32)
+            np.add.at(slopes[2], drawn, taken.sum(axis=0))
             for weights, slope, square in zip((self.before, self.next, self.bias), slopes, squares):
+                slope /= len(first)
                 square += slope**2
-                weights += np.float32(rate * (1 - step / steps)) * slope / np.sqrt(square)
+                weights -= np.float32(rate) * slope / np.sqrt(square)
+            seen += len(first)
+        return seen
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the sum at its place."""
+    order = np.argsort(places, kind="stable")
+    starts = np.flatnonzero(np.diff(places[order], prepend=-1))
+    sums[places[order][starts]] += np.add.reduceat(rows[order], starts)
 
 
 def count_tokens(df: DataFrame, text_column: str = "text") -> DataFrame:
@@ -141,34 +165,52 @@ def count_tokens(df: DataFrame, text_column: str = "text") -> DataFrame:
     return df.select(text_column).mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(df: DataFrame, classes: Classes, text_column: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """How often a class follows another directly, and one later, in all texts; the end stands twice before each."""
-    known = df.sparkSession.sparkContext.broadcast(classes)
+def train_network(df: DataFrame, classes: Classes, network: LogBilinear, rounds: int = 3, batch: int = 512, seed: int = 5,
+                  text_column: str = "text") -> LogBilinear:
+    """Train on all texts, each in one of the rounds; the end stands twice before each text."""
+    for number in range(rounds):
+        known = df.sparkSession.sparkContext.broadcast((classes, network))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = known.value
-        class_of = _ClassOfToken(classes)
-        found = np.zeros((2, classes.n**2), np.int64)
-        for batch in small_batches(batches, 2 << 20):
-            texts = [tokens_of(t) for t in text_bytes(batch.column(0))]
-            own = np.fromiter(map(class_of.__getitem__, chain.from_iterable(texts)), np.int64)
-            before = np.concatenate([[0], own[:-1]])
-            # Each text follows the end of another, or the zeros.
-            earlier = np.concatenate([[0, 0], own[:-2]])[:len(own)]
-            starts = np.cumsum([0, *map(len, texts)])[:-1]
-            earlier[starts] = 0
-            for distance, first in enumerate((before, earlier)):
-                found[distance] += np.bincount(first * classes.n + own, minlength=classes.n**2)
-        pairs = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(found.reshape(-1)[pairs])], names=["pair", "n"])
-
-    counts = df.select(text_column).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    # At most two rows per pair of classes.
-    rows = counts.toPandas()
-    found = np.zeros(2 * classes.n**2)
-    found[rows["pair"].to_numpy(np.int64)] = rows["n"]
-    near, far = found.reshape(2, classes.n, classes.n)
-    return near, far
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            classes, network = known.value
+            task = TaskContext.get().partitionId()
+            own = network.with_weights(network.weights())
+            # Seeded by the task, so one that runs again gives the same weights.
+            seen = own.train(_examples(batches, classes, batch), np.random.default_rng((seed, number, task)))
+            parts = np.array_split(own.weights().astype(np.float64) * seen, _WEIGHT_PARTS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(_WEIGHT_PARTS), pa.int32()), pa.array([task % _WEIGHT_GROUPS] * _WEIGHT_PARTS, pa.int32()),
+                 pa.array([seen] * _WEIGHT_PARTS, pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "tasks", "seen", "weights"])
+
+        def add(rows: pd.DataFrame) -> pd.DataFrame:
+            total = sum(np.frombuffer(w) for w in rows["weights"])
+            return pd.DataFrame({"part": [rows["part"][0]], "seen": [rows["seen"].sum()], "weights": [total.tobytes()]})
+
+        texts = df.where(F.pmod(F.xxhash64(text_column), F.lit(rounds)) == number).select(text_column)
+        learned = texts.mapInArrow(learn, "part int, tasks int, seen long, weights binary")
+        # A bounded number of sums comes back, however many tasks there were.
+        sums = learned.groupBy("part", "tasks").applyInPandas(add, "part int, seen long, weights binary").toPandas()
+        if len(sums) and (seen := sums.loc[sums["part"] == 0, "seen"].sum()):
+            totals = [sum(np.frombuffer(w) for w in sums.loc[sums["part"] == part, "weights"]) for part in range(_WEIGHT_PARTS)]
+            network = network.with_weights(np.concatenate(totals) / seen)
+    return network
+
+
+def _examples(batches: Iterable[pa.RecordBatch], classes: Classes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The classes of each token and of the two before it, in shuffled batches."""
+    class_of = _ClassOfToken(classes)
+    random = np.random.default_rng(0)
+    for batch in small_batches(batches, 2 << 20):
+        texts = [tokens_of(t) for t in text_bytes(batch.column(0))]
+        own = np.fromiter(map(class_of.__getitem__, chain.from_iterable(texts)), np.int64)
+        # Each text follows the end of another, or the zeros.
+        before = np.concatenate([[0, 0], own])
+        earlier = before[:len(own)].copy()
+        earlier[np.cumsum([0, *map(len, texts)])[:-1]] = 0
+        order = random.permutation(len(own))
+        for start in range(0, len(own), size):
+            at = order[start:start + size]
+            yield earlier[at], before[at + 1], own[at]
 
 
 class _ClassOfToken(dict):
@@ -198,9 +240,9 @@ def _most_frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
     return {bytes(r["token"]): r["n"] for r in sorted(rows, key=lambda r: (-r["n"], r["token"]))}
 
 
-def learn_model(df: DataFrame, words: int = 160, endings: int = 350, frequent: int = 100_000, size: int = 24, seed: int = 5,
+def learn_model(df: DataFrame, words: int = 250, endings: int = 350, frequent: int = 100_000, size: int = 24, seed: int = 5,
                 text_column: str = "text") -> Model:
-    """Count all tokens of ``df`` and all pairs of their classes, and train the network on these.
+    """Count all tokens of ``df`` and train the network on all its texts.
 
     ``words``, ``endings`` and ``frequent`` bound the parts of the model. An empty
     table gives a model in which every token is unseen.
@@ -222,11 +264,7 @@ def learn_model(df: DataFrame, words: int = 160, endings: int = 350, frequent: i
         types[k] += row["types"]
     within = np.log10(n + 0.5 * (types + 1))
 
-    random = np.random.default_rng(seed)
-    network = LogBilinear(n, size, random)
-    near, far = count_pairs(df, classes, text_column)
-    if near.any():
-        network.train(near, far, random)
+    network = train_network(df, classes, LogBilinear(n, size, np.random.default_rng(seed)), seed=seed, text_column=text_column)
     return Model(counts, int(totals[0]), int(totals[1]), classes, top, within, network)
 
 

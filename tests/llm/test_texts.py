@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,12 +147,14 @@ def test_network_learns_from_all_texts(spark):
     model = language_model.learn_model(docs)
     left, right = model.classes(b"left"), model.classes(b"right")
     assert 10 ** model.network.log10_probabilities(np.array([right]), np.array([left]))[0, right] > 0.8
-    near, far = np.zeros((2, model.classes.n, model.classes.n))
+    plain = Counter()
     for text in texts:
         own = [0, 0, *map(model.classes, language_model.tokens_of(text.encode()))]
-        np.add.at(near, (own[1:-1], own[2:]), 1)
-        np.add.at(far, (own[:-2], own[2:]), 1)
-    np.testing.assert_array_equal(language_model.count_pairs(docs, model.classes), [near, far])
+        plain.update(zip(own, own[1:], own[2:]))
+    found = Counter()
+    for batch in language_model._examples([pa.record_batch([pa.array(texts)], names=["text"])], model.classes, 1000):
+        found.update(zip(*(classes.tolist() for classes in batch)))
+    assert found == plain
 
 
 def test_patterns_and_model_find_personal_data():
