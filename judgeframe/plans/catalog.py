@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from judgeframe.operators import catalog as C
-from judgeframe.store import Store
+from judgeframe.operators import requests as REQ
+from judgeframe.session import new_work_dir
+from judgeframe.store import Store, table_path, write_snapshot
 
 
 def catalog_page(spark: SparkSession, root: str, page: str | int | None = "1") -> DataFrame:
@@ -107,3 +110,18 @@ def user_by_id(spark: SparkSession, root: str, ids: DataFrame | Iterable) -> Dat
 def user_by_name(spark: SparkSession, root: str, names: DataFrame | Iterable) -> DataFrame:
     """Users with exactly the given usernames."""
     return C.user_by_name(Store(spark, root).users, names)
+
+
+def answer_list_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Answer the requests for single lists.
+
+    Writes one table for each kind of list, ``answers_<list>``, with the request and all
+    columns of the list; returns the id and position of every record delivered.
+    """
+    out = out or new_work_dir(spark, "answer_list_requests")
+    s = Store(spark, root)
+    delivered = []
+    for name, kind in REQ.LISTS.items():
+        answers = write_snapshot(REQ.answer_list(s.list_requests, name, s.table(kind.table)), table_path(out, f"answers_{name}"))
+        delivered.append(answers.select("request_id", F.lit(name).alias("list"), "position", F.col(kind.record).alias("record_id")))
+    return reduce(DataFrame.unionByName, delivered)
