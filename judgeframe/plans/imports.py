@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import time
 from collections.abc import Iterable
 
@@ -186,6 +187,31 @@ def import_from_path(spark: SparkSession, root: str, paths: DataFrame | Iterable
     return added.select("source", "path", "id", "title", "description", "difficulty", "test_count")
 
 
+def import_example_solutions(spark: SparkSession, root: str, username: str = "example", now: int | None = None, out: str | None = None) -> DataFrame:
+    """Import problem folders together with the sample solutions lying in them, as submissions of
+    the user ``username``, who is created with an unknown password if missing.
+
+    Writes new snapshots of ``users``, ``challenges``, ``challenge_tests`` and ``solutions``
+    and the failed roots; returns the added solutions.
+    """
+    out = _out(spark, out, "import_examples")
+    s = Store(spark, root)
+    users, stored, tests, solutions, files = s.users, s.challenges, s.challenge_tests, s.solutions, s.problem_tree_files
+    now = int(time.time()) if now is None else now
+    user = users.where(F.col("username") == username).agg(F.min("id")).first()[0]
+    if user is None:
+        user = users.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
+        users = users.unionByName(spark.createDataFrame([(user, username, secrets.token_hex(32), now, now)], users.schema))
+    write_snapshot(users, table_path(out, "users"))
+    new_challenges, new_tests, failed = _import_folders(files, stored, tests, now, out)
+    added = write_snapshot(ING.example_solutions(files, new_challenges, solutions, user, now), table_path(out, "example_solutions"))
+    write_snapshot(failed, table_path(out, "failed_roots"))
+    write_snapshot(stored.unionByName(new_challenges.drop("problem_path")), table_path(out, "challenges"))
+    write_snapshot(tests.unionByName(new_tests), table_path(out, "challenge_tests"))
+    write_snapshot(solutions.unionByName(added.select(solutions.columns)), table_path(out, "solutions"))
+    return added.drop("created_at")
+
+
 def attach_samples(spark: SparkSession, root: str, now: int | Column | None = None,
                    out: str | None = None) -> DataFrame:
     """Test rows for the samples of the folders an import would add, with the
