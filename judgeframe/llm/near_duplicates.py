@@ -114,8 +114,8 @@ def buckets_of(found: np.ndarray, sketches: int, picks: int, similarity: float)
 
 
 def shingle_bitmap(found: np.ndarray) -> np.ndarray:
-    """A bitmap with about two bits for each shingle, in which every shingle flips one."""
-    bits = min(_MOST_BITS, max(64, 1 << (len(found) * 3 // 2).bit_length()))
+    """A bitmap with about four bits for each shingle, in which every shingle flips one."""
+    bits = min(_MOST_BITS, max(256, 1 << (len(found) * 3).bit_length()))
     flipped = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flipped.astype(np.uint8)).view(np.int64)
 
