@@ -84,6 +84,7 @@ class LogBilinear:
         self.next = random.normal(scale=0.1, size=(n, size)).astype(np.float32)
         self.share = (counts + 0.5) / (counts + 0.5).sum()
         self.bias = np.log(self.share).astype(np.float32)
+        self.moved = [np.full_like(x, 1e-6) for x in (self.before, self.next, self.bias)]
 
     def log10_probabilities(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """One row per context, normalised over all classes."""
@@ -92,14 +93,14 @@ class LogBilinear:
         return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.float32(math.log(10))
 
     def weights(self) -> np.ndarray:
-        return np.concatenate([self.before.reshape(-1), self.next.reshape(-1), self.bias])
+        """All that training changes: the weights and how far each has moved, which slows its steps."""
+        return np.concatenate([x.reshape(-1) for x in (self.before, self.next, self.bias, *self.moved)])
 
     def with_weights(self, weights: np.ndarray) -> LogBilinear:
         """The same network with other weights."""
-        found = copy(self)
-        n, size = self.next.shape
-        found.before, found.next, found.bias = (
-            x.astype(np.float32) for x in (weights[:2 * n * size].reshape(2, n, size), weights[2 * n * size:-n].reshape(n, size), weights[-n:]))
+        found, shapes = copy(self), [x.shape for x in (self.before, self.next, self.bias)] * 2
+        parts = np.split(weights.astype(np.float32), np.cumsum([math.prod(shape) for shape in shapes])[:-1])
+        found.before, found.next, found.bias, *found.moved = (part.reshape(shape) for part, shape in zip(parts, shapes))
         return found
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], random: np.random.Generator, noise: int = 32, rate: float = 0.15) -> int:
@@ -109,7 +110,6 @@ class LogBilinear:
         """
         up_to = np.cumsum(self.share)
         expected = np.log(noise * self.share).astype(np.float32)
-        squares = [np.full_like(x, 1e-6) for x in (self.before, self.next, self.bias)]
         seen = 0
         for first, second, following in batches:
             drawn = np.searchsorted(up_to, random.random(noise) * up_to[-1], "right")
@@ -126,7 +126,7 @@ class LogBilinear:
             np.add.at(slopes[1], drawn, taken.T @ predicted)
             slopes[2] += np.bincount(following, missed, len(self.bias)).astype(np.float32)
             np.add.at(slopes[2], drawn, taken.sum(axis=0))
-            for weights, slope, square in zip((self.before, self.next, self.bias), slopes, squares):
+            for weights, slope, square in zip((self.before, self.next, self.bias), slopes, self.moved):
                 slope /= len(first)
                 square += slope**2
                 weights -= np.float32(rate) * slope / np.sqrt(square)
