@@ -5,9 +5,12 @@
 2. Keys found in enough documents are split into shards. For each shard a task
    builds a minimal perfect hash (levels of bit arrays) that numbers its keys
    without gaps, and compact arrays of fingerprints and counts in that order.
-3. Documents probe these arrays; no line is joined or shuffled. A pass over the
-   documents carries at most ``pass_bytes`` of arrays to the executors, and a
-   larger index takes several passes within one stage.
+3. The most frequent keys go to every task: those with more than one in
+   ``frequent_keys`` of all occurrences, so there are never more than that many.
+   Documents probe their arrays in place.
+4. If there are other keys, the hashes of the lines left are dealt to the shards
+   and probe the arrays there; only the numbers of the lines found return to
+   their texts. As frequent lines are settled before, no shard gets a hot key.
 
 A line that is not in the index would need the same 64-bit fingerprint as the
 one key in its slot to be taken for it.
@@ -17,18 +20,20 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from judgeframe.llm.work import free_name, pin, small_batches, text_bytes, text_column as to_text
 
 _COUNTED_KEYS = 200_000
+_SHARD_KEYS = 1 << 17
+_SHARD_LINES = 1 << 20  # that probe one shard, on average
 
 
 def _key(line: bytes) -> bytes:
@@ -115,10 +120,8 @@ def count_lines(df: DataFrame, text_column: str, min_chars: int) -> DataFrame:
     return counts.groupBy("high", "low").agg(F.sum("n").alias("n"))
 
 
-def build_index(keys: DataFrame, keys_per_shard: int = 1 << 17) -> tuple[DataFrame, int]:
-    """Shards of the index over ``high``, ``low`` and ``n``, and their number."""
-    keys = pin(keys, "line-keys")
-    n_shards = max(1, -(-keys.count() // keys_per_shard))
+def build_index(keys: DataFrame, n_shards: int) -> DataFrame:
+    """The index over ``high``, ``low`` and ``n``, one row for each shard that has keys."""
 
     def build(shard: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         high, low = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("high", "low"))
@@ -130,13 +133,41 @@ def build_index(keys: DataFrame, keys_per_shard: int = 1 << 17) -> tuple[DataFra
         return pd.DataFrame({"shard": [shard[0]], "levels": [[x.tobytes() for x in numbers.levels]],
                              "prints": [prints.tobytes()], "counts": [counts.tobytes()]})
 
-    shards = keys.withColumn("shard", F.pmod("high", F.lit(n_shards)).cast("int")).groupBy("shard").applyInPandas(
+    return keys.withColumn("shard", F.pmod("high", F.lit(n_shards)).cast("int")).groupBy("shard").applyInPandas(
         build, "shard int, levels array<binary>, prints binary, counts binary")
-    return pin(shards, "line-index"), n_shards
+
+
+class Shard:
+    """The arrays of one shard."""
+
+    def __init__(self, levels: list[bytes], prints: bytes, counts: bytes):
+        self.numbers = PerfectHash([np.frombuffer(x, "<u8") for x in levels])
+        self.prints, self.counts = np.frombuffer(prints, "<u8"), np.frombuffer(counts, "<u4")
+
+    def repeated(self, high: np.ndarray, low: np.ndarray, min_documents: int) -> np.ndarray:
+        """Which keys are in the shard with at least this count."""
+        number = self.numbers(high, low)
+        return (number >= 0) & (self.prints[number] == low) & (self.counts[number] >= min_documents)
+
+
+def _probe(shards: dict[int, Shard], n_shards: int, lines: list[list[bytes]], min_documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lines of some texts, in two columns, and which of them the shards know as repeated."""
+    keys = np.frombuffer(b"".join(_hash(_key(x)) for found in lines for x in found), "<u8").reshape(-1, 2)
+    high, low = np.ascontiguousarray(keys[:, 0]), np.ascontiguousarray(keys[:, 1])
+    shard = high.view(np.int64) % n_shards
+    gone = np.zeros(len(keys), bool)
+    for k, arrays in shards.items():
+        own = np.flatnonzero(shard == k)
+        gone[own] = arrays.repeated(high[own], low[own], min_documents)
+    return keys, gone
+
+
+def _split(texts: list[bytes | None]) -> list[list[bytes]]:
+    return [text.split(b"\n") if text else [] for text in texts]
 
 
 def drop_repeated_lines(df: DataFrame, min_documents: int = 10, min_chars: int = 1, text_column: str = "text",
-                        pass_bytes: int = 64 << 20) -> DataFrame:
+                        frequent_keys: int = 1 << 20) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_documents`` rows of ``df``.
 
     A key is the line without ASCII white space at its ends, in ASCII lower
@@ -145,75 +176,95 @@ def drop_repeated_lines(df: DataFrame, min_documents: int = 10, min_chars: int =
     columns are kept; ``n_lines`` (before dropping) and ``n_dropped`` are added
     or replaced. A text that loses all its lines becomes empty. Repeated rows
     count as often as they occur; an empty table stays empty.
+
+    At most ``frequent_keys`` keys, of about 20 bytes each, are sent to every task.
     """
-    spark = df.sparkSession
     df = df.drop("n_lines", "n_dropped")
-    keys = count_lines(df, text_column, max(1, min_chars)).where(F.col("n") >= min_documents)
-    index, n_shards = build_index(keys)
-    size = F.octet_length("prints") * 2
-    sizes = index.select("shard", size.alias("bytes")).orderBy("shard").collect()
-    groups: list[list[int]] = [[]]
-    filled = 0
-    for row in sizes:
-        if filled and filled + row["bytes"] > pass_bytes:
-            groups.append([])
-            filled = 0
-        groups[-1].append(row["shard"])
-        filled += row["bytes"]
-
-    marks = free_name(df, "__dropped")
-    at = df.columns.index(text_column)
-    marked = df.withColumn(marks, F.lit(None).cast("binary"))
-    for number, shards in enumerate(groups, 1):
-        arrays = spark.sparkContext.broadcast(
-            {r["shard"]: (r["levels"], r["prints"], r["counts"]) for r in index.where(F.col("shard").isin(shards)).collect()})
-        probe = _prober(arrays, n_shards, at, min_documents)
-        if number < len(groups):
-            marked = marked.mapInArrow(probe, marked.schema)
+    seen = Observation()
+    counts = count_lines(df, text_column, max(1, min_chars)).observe(seen, F.sum("n").alias("lines"))
+    keys = pin(counts.where(F.col("n") >= min_documents), "line-keys")
+    occurrences = keys.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") > occurrences // frequent_keys
+
+    n_shards = -(-frequent_keys // _SHARD_KEYS)
+    arrays = df.sparkSession.sparkContext.broadcast(
+        [(r["shard"], r["levels"], r["prints"], r["counts"]) for r in build_index(keys.where(frequent), n_shards).collect()])
+
+    def shards() -> dict[int, Shard]:
+        return {k: Shard(*found) for k, *found in arrays.value}
+
+    found_later = free_name(df, "__dropped")
+    others = keys.where(~frequent)
+    if others.isEmpty():
+        marked = df.withColumn(found_later, F.lit(None).cast("array<int>"))
+    else:
+        found = _probe_shards(df.select(text_column), others, shards, n_shards, min_documents, seen.get["lines"])
+        key = free_name(df, "__text")
+        marked = df.withColumn(key, _text_key(text_column)).join(found.toDF(key, found_later), key, "left").select(*df.columns, found_later)
 
+    at = df.columns.index(text_column)
     schema = T.StructType([*df.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in probe(batches):
-            texts, n_lines, n_dropped = [], [], []
-            for text, dropped in zip(text_bytes(batch.column(at)), batch.column(len(schema) - 2).to_pylist()):
-                n_lines.append((text or b"").count(b"\n") + 1)
-                n_dropped.append(sum(dropped) if dropped else 0)
+        known = shards()
+        for batch in small_batches(batches):
+            texts = text_bytes(batch.column(at))
+            lines = _split(texts)
+            _, gone = _probe(known, n_shards, lines, min_documents)
+            n_dropped, start = [], 0
+            for place, (found, later) in enumerate(zip(lines, batch.column(batch.num_columns - 1).to_pylist())):
+                own = gone[start:start + len(found)]
+                start += len(found)
+                if later:
+                    own[later] = True
+                n_dropped.append(int(own.sum()))
                 if n_dropped[-1]:
-                    text = b"\n".join(x for x, gone in zip(text.split(b"\n"), dropped) if not gone)
-                texts.append(text)
+                    texts[place] = b"\n".join(x for x, dropped in zip(found, own) if not dropped)
             columns = batch.columns[:-1]
             columns[at] = to_text(texts)
+            n_lines = [max(1, len(found)) for found in lines]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
                                              names=schema.names)
 
     return marked.mapInArrow(finish, schema)
 
 
-def _prober(arrays, n_shards: int, at: int, min_documents: int):
-    """Marks the lines of each text that the given shards know as repeated: one byte per line, in the last column."""
+def _text_key(text_column: str) -> Column:
+    """16 bytes that stand for a text."""
+    return F.substring(F.unhex(F.sha2(F.col(text_column).cast("binary"), 256)), 1, 16)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = {k: (PerfectHash([np.frombuffer(x, "<u8") for x in levels]), np.frombuffer(prints, "<u8"), np.frombuffer(counts, "<u4"))
-                  for k, (levels, prints, counts) in arrays.value.items()}
-        for batch in small_batches(batches):
-            texts = text_bytes(batch.column(at))
-            lines = [text.split(b"\n") if text else [] for text in texts]
-            keys = np.frombuffer(b"".join(_hash(_key(x)) for found in lines for x in found), "<u8").reshape(-1, 2)
-            high, low = np.ascontiguousarray(keys[:, 0]), np.ascontiguousarray(keys[:, 1])
-            shard = high.view(np.int64) % n_shards
-            gone = np.zeros(len(high), bool)
-            for k, (numbers, prints, counts) in shards.items():
-                own = np.flatnonzero(shard == k)
-                number = numbers(high[own], low[own])
-                gone[own] = (number >= 0) & (prints[number] == low[own]) & (counts[number] >= min_documents)
-            marks, start = [], 0
-            for found, before in zip(lines, batch.column(batch.num_columns - 1).to_pylist()):
-                own = gone[start:start + len(found)]
-                start += len(found)
-                if before:
-                    own = own | np.frombuffer(before, bool)
-                marks.append(own.tobytes() if own.any() else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(marks, pa.binary())], names=batch.schema.names)
 
-    return probe
+def _probe_shards(texts: DataFrame, keys: DataFrame, frequent: Callable[[], dict[int, Shard]], n_frequent: int, min_documents: int,
+                  n_lines: int) -> DataFrame:
+    """The numbers of the lines of each text that are among ``keys``: ``text`` (its key) and ``lines``.
+
+    Lines that the ``frequent`` shards know are left out.
+    """
+    n_shards = max(1, -(-n_lines // _SHARD_LINES))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent()
+        for batch in small_batches(batches):
+            lines = _split(text_bytes(batch.column(1)))
+            hashes, gone = _probe(known, n_frequent, lines, min_documents)
+            left = np.flatnonzero(~gone)
+            sizes = np.array(list(map(len, lines)), np.int64)
+            text = np.repeat(np.arange(len(lines)), sizes)
+            number = np.arange(len(gone)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            hashes = hashes[left].view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[:, 0] % n_shards, pa.int32()), pa.array(hashes[:, 0]), pa.array(hashes[:, 1]),
+                 batch.column(0).take(pa.array(text[left])), pa.array(number[left], pa.int32())],
+                names=["shard", "high", "low", "text", "line"])
+
+    def look_up(lines: pa.Table, index: pa.Table) -> pa.Table:
+        if not index.num_rows:
+            return lines.select(["text", "line"]).slice(0, 0)
+        arrays = Shard(*(index.column(c)[0].as_py() for c in ("levels", "prints", "counts")))
+        high, low = (lines.column(c).to_numpy().view(np.uint64) for c in ("high", "low"))
+        return lines.select(["text", "line"]).filter(pa.array(arrays.repeated(high, low, min_documents)))
+
+    dealt = texts.select(_text_key(texts.columns[0]), texts.columns[0]).mapInArrow(
+        deal, "shard int, high long, low long, text binary, line int")
+    found = dealt.groupBy("shard").cogroup(build_index(keys, n_shards).groupBy("shard")).applyInArrow(look_up, "text binary, line int")
+    return found.groupBy("text").agg(F.collect_set("line").alias("lines"))

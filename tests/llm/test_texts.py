@@ -29,13 +29,19 @@ def odd_documents(spark, empty: bool):
     return spark.createDataFrame(rows, f"{SCHEMA}, lang_pred string, n_lines int, score double")
 
 
-def test_repeated_lines_are_dropped(spark):
+@pytest.mark.parametrize("frequent_keys", [1 << 20, 25, 1])
+def test_repeated_lines_are_dropped(spark, frequent_keys):
     rng = random.Random(3)
     lines = [*(f"line {k}" for k in range(30)), "  Shared LINE \t", "shared line", "", "É"]
     texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 8))) for _ in range(60)]
     keys = [{re.sub("[A-Z]", lambda m: m[0].lower(), x.strip(" \t\r\x0b\x0c")) for x in t.split("\n")} for t in texts]
-    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), SCHEMA), min_documents=10, pass_bytes=1)
-    for row in kept.collect():
+    texts += texts[:5]
+    keys += keys[:5]
+    docs = spark.createDataFrame([*enumerate(texts), (None, None), (None, "")], SCHEMA)
+    *rows, null, empty = line_dedup.drop_repeated_lines(docs, min_documents=10, frequent_keys=frequent_keys).orderBy(
+        F.col("doc_id").asc_nulls_last(), F.col("text").asc_nulls_first()).collect()
+    assert len(rows) == len(texts) and null[1:] == (None, 1, 0) and empty[1:] == ("", 1, 0)
+    for row in rows:
         found = texts[row.doc_id].split("\n")
         own = [re.sub("[A-Z]", lambda m: m[0].lower(), x.strip(" \t\r\x0b\x0c")) for x in found]
         stays = [x for x, key in zip(found, own) if not key or sum(key in k for k in keys) < 10]
