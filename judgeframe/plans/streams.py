@@ -41,14 +41,14 @@ def stream_grade_outputs(spark: SparkSession, root: str, work: str | None = None
 def stream_test_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Count tests per challenge from the store's change feed as a stream."""
     work = work or new_work_dir(spark, "stream_counts")
-    sink, checkpoint = os.path.join(work, "delta_sums"), os.path.join(work, "checkpoint")
+    sink, checkpoint = os.path.join(work, "deltas"), os.path.join(work, "checkpoint")
     # One state partition per core of the cluster.
     folder, files = _source(spark, root, "test_changes")
     q = SC.start_count_stream(spark, folder, sink, checkpoint, file_glob=files, schema=TABLES["test_changes"],
                               state_partitions=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
     s = Store(spark, root)
-    return SC.current_counts(s.challenges, s.challenge_tests, SC.latest_delta_sums(spark, sink))
+    return SC.current_counts(s.challenges, s.challenge_tests, SC.summed_deltas(spark, sink))
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:

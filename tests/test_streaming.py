@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from judgeframe.operators.changes import change_deltas, distinct_changes, sum_deltas
 from judgeframe.plans import streams as PS
 from judgeframe.store import Store
 from judgeframe.streaming import counts as SC
@@ -56,10 +60,13 @@ def test_count_stream_counts_each_change_once(spark, sf01, workdir):
     SC.start_count_stream(spark, incoming, sink, ck, file_glob="changes_*.parquet", schema=schema).awaitTermination()
     _arrive(parts[1], incoming, "changes_1")
     _arrive(parts[0], incoming, "changes_2")  # every early change delivered again, later
-    SC.start_count_stream(spark, incoming, sink, ck, file_glob="changes_*.parquet", schema=schema,
-                          max_files_per_trigger=1).awaitTermination()
-    streamed = SC.current_counts(s.challenges, s.challenge_tests, SC.latest_delta_sums(spark, sink))
-    batch = SC.current_counts(s.challenges, s.challenge_tests, SC.delta_sums(changes))
+    q = SC.start_count_stream(spark, incoming, sink, ck, file_glob="changes_*.parquet", schema=schema, max_files_per_trigger=1)
+    q.awaitTermination()
+    # One row of state for each range of ids, not for each id.
+    ranges = changes.select(F.floor(F.col("change_id") / 4096)).distinct().count()
+    assert q.lastProgress.stateOperators[0].numRowsTotal <= ranges < changes.count() / 10
+    streamed = SC.current_counts(s.challenges, s.challenge_tests, SC.summed_deltas(spark, sink))
+    batch = SC.current_counts(s.challenges, s.challenge_tests, sum_deltas(change_deltas(distinct_changes(changes), keep_zero=True)))
     assert normalize(streamed.collect()) == normalize(batch.collect())
 
 
@@ -70,8 +77,29 @@ def test_replayed_batch_counts_once(spark, workdir):
     write(first, 0)
     write(first, 0)  # the same batch again, as after a failure before its commit
     write(spark.createDataFrame([(1, 5)], "challenge_id bigint, delta bigint"), 1)
-    got = {r.challenge_id: r.delta for r in SC.latest_delta_sums(spark, sink).collect()}
-    assert got == {1: 5, 2: -1}
+    got = {r.challenge_id: r.delta for r in SC.summed_deltas(spark, sink).collect()}
+    assert got == {1: 7, 2: -1}
+
+
+def test_seen_places_match_a_set():
+    rng, seen, known = np.random.default_rng(2), b"", set()
+    for size in (0, 1, 200, 60, 3000, 9000):
+        places = rng.integers(0, 4096, size)
+        seen, new = SC.mark_seen(seen, places)
+        want = [int(p) not in known and p not in places[:k] for k, p in enumerate(places)]
+        assert new.tolist() == want
+        known |= set(places.tolist())
+        assert len(seen) == min(2 * len(known), 512)
+
+
+def test_ids_beyond_double_precision_and_odd_changes_count(spark, workdir):
+    big = 2**62 + 1
+    rows = [(-1, None, big), (-4097, big, None), (big, big, big - 1), (big - 1, None, None), (0, 7, 7), (-1, None, big)]
+    folder = os.path.join(workdir, "changes")
+    spark.createDataFrame(rows, "change_id long, old_challenge_id long, new_challenge_id long").write.parquet(folder)
+    sink = os.path.join(workdir, "sink")
+    SC.start_count_stream(spark, folder, sink, os.path.join(workdir, "ck")).awaitTermination()
+    assert {tuple(r) for r in SC.summed_deltas(spark, sink).collect()} == {(big, -1), (big - 1, 1), (7, 0)}
 
 
 def test_streams_read_tables_stored_as_folders(spark, sf001, workdir):
@@ -88,4 +116,4 @@ def test_counts_read_every_attempt_of_a_batch(spark, workdir):
     # Made up: a first attempt that stopped after one of two rows, and its replay.
     spark.createDataFrame([(1, 5)], "challenge_id long, delta long").write.parquet(f"{sink}/batch_id=0/attempt=a")
     spark.createDataFrame([(1, 5), (2, 7)], "challenge_id long, delta long").write.parquet(f"{sink}/batch_id=0/attempt=b")
-    assert {(r.challenge_id, r.delta) for r in SC.latest_delta_sums(spark, sink).collect()} == {(1, 5), (2, 7)}
+    assert {(r.challenge_id, r.delta) for r in SC.summed_deltas(spark, sink).collect()} == {(1, 5), (2, 7)}
