@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 EFFECT_COLUMNS = ("table_name", "id", "user_id", "challenge_id", "action", "test_count")
 
 
-def _mark(rows: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
+def mark_rows(rows: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
     """``rows`` with a flag ``name``: whether ``column`` is one of the distinct ``ids``."""
     hits = ids.select(F.col(ids.columns[0]).alias(f"__{name}"))
     marked = rows.join(hits, F.col(column) == F.col(f"__{name}"), "left")
     return marked.withColumn(name, F.col(f"__{name}").isNotNull()).drop(f"__{name}")
 
 
-def _effects(rows: DataFrame, table: str, action: str) -> DataFrame:
+def effect_rows(rows: DataFrame, table: str, action: str) -> DataFrame:
     given = {"table_name": F.lit(table), "action": F.lit(action)}
     return rows.select(*[
         (given[c] if c in given else F.col(c) if c in rows.columns else F.lit(None).cast("bigint")).alias(c)
@@ -42,30 +42,30 @@ def deletion_effects(requests: DataFrame, users: DataFrame, challenges: DataFram
     gone_users = users.select("id").join(asked["user_id"].toDF("id"), "id", "left_semi")
     gone_challenges = challenges.select("id").join(asked["challenge_id"].toDF("id"), "id", "left_semi")
 
-    tests = _mark(challenge_tests.select("id", "challenge_id"), "id", asked["test_id"], "named")
-    tests = _mark(tests, "challenge_id", asked["challenge_id"], "with_challenge").where("named or with_challenge")
+    tests = mark_rows(challenge_tests.select("id", "challenge_id"), "id", asked["test_id"], "named")
+    tests = mark_rows(tests, "challenge_id", asked["challenge_id"], "with_challenge").where("named or with_challenge")
     fewer = tests.where("not with_challenge").groupBy("challenge_id").agg(F.count(F.lit(1)).alias("n"))
     counted = challenges.select("id", "test_count").join(fewer.withColumnRenamed("challenge_id", "id"), "id")
     counted = counted.select("id", (F.col("test_count") - F.col("n")).cast("bigint").alias("test_count"))
 
-    gone_solutions = _mark(solutions.select("id", "user_id", "challenge_id"), "id", asked["solution_id"], "named")
-    gone_solutions = _mark(gone_solutions, "user_id", asked["user_id"], "with_user")
-    gone_solutions = _mark(gone_solutions, "challenge_id", asked["challenge_id"], "with_challenge")
+    gone_solutions = mark_rows(solutions.select("id", "user_id", "challenge_id"), "id", asked["solution_id"], "named")
+    gone_solutions = mark_rows(gone_solutions, "user_id", asked["user_id"], "with_user")
+    gone_solutions = mark_rows(gone_solutions, "challenge_id", asked["challenge_id"], "with_challenge")
     gone_solutions = gone_solutions.where("named or with_user or with_challenge").select("id")
 
     done = completions.select("user_id", "challenge_id", "best_solution_id")
-    done = _mark(_mark(done, "user_id", asked["user_id"], "with_user"), "challenge_id", asked["challenge_id"], "with_challenge")
+    done = mark_rows(mark_rows(done, "user_id", asked["user_id"], "with_user"), "challenge_id", asked["challenge_id"], "with_challenge")
     unlinked = done.where("not with_user and not with_challenge").join(
         gone_solutions.union(asked["solution_id"]).toDF("best_solution_id"), "best_solution_id", "left_semi")
 
     parts = [
-        _effects(gone_users, "users", "deleted"),
-        _effects(gone_challenges, "challenges", "deleted"),
-        _effects(counted, "challenges", "changed"),
-        _effects(tests.select("id"), "challenge_tests", "deleted"),
-        _effects(gone_solutions, "solutions", "deleted"),
-        _effects(done.where("with_user or with_challenge").drop("best_solution_id"), "user_completed_challenges", "deleted"),
-        _effects(unlinked, "user_completed_challenges", "changed"),
+        effect_rows(gone_users, "users", "deleted"),
+        effect_rows(gone_challenges, "challenges", "deleted"),
+        effect_rows(counted, "challenges", "changed"),
+        effect_rows(tests.select("id"), "challenge_tests", "deleted"),
+        effect_rows(gone_solutions, "solutions", "deleted"),
+        effect_rows(done.where("with_user or with_challenge").drop("best_solution_id"), "user_completed_challenges", "deleted"),
+        effect_rows(unlinked, "user_completed_challenges", "changed"),
     ]
     effects = parts[0]
     for part in parts[1:]:
@@ -74,7 +74,7 @@ def deletion_effects(requests: DataFrame, users: DataFrame, challenges: DataFram
 
 
 def apply_effects(table: DataFrame, name: str, effects: DataFrame) -> DataFrame:
-    """The table ``name`` after the effects of :func:`deletion_effects`."""
+    """The table ``name`` after effects as :func:`deletion_effects` returns them."""
     key = ["user_id", "challenge_id"] if name == "user_completed_challenges" else ["id"]
     own = effects.where(F.col("table_name") == name)
     left = table.join(own.where("action = 'deleted'").select(*key), key, "left_anti")

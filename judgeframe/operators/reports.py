@@ -1,4 +1,4 @@
-"""Reports on graded solutions: the leaderboard, users' progress and how tests fare.
+"""Reports on graded solutions: the leaderboard, users' progress, how tests fare and daily activity.
 
 All of them judge solutions by the recorded runs and builds; stored statuses
 and completions are ignored.
@@ -13,6 +13,8 @@ from judgeframe.functions.labels import label_difficulty
 from judgeframe.operators.catalog import EXTRACT_TITLE_SQL, LABEL_DIFFICULTY_SQL, with_titles
 from judgeframe.operators.grading import GRADE_OUTPUTS_SQL, SUBMISSION_VERDICTS_SQL, gradable_solutions, graded_pairs
 
+_DAY = 86400
+
 
 def leaderboard(users: DataFrame, challenges: DataFrame, solutions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """All users ranked by the number of existing challenges they solved; equal
@@ -76,6 +78,34 @@ def audit_tests(challenge_tests: DataFrame, solutions: DataFrame, runs: DataFram
     ).withColumn("never_passed", (F.col("passed") == 0) & (F.col("failed") + F.col("crashed") > 0))
 
 
+def activity_report(users: DataFrame, solutions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Sign-ups, submissions, accepted solutions and active users of every UTC day that has any,
+    with the number of users active on that day or the 29 days before.
+
+    A day with a submission makes its user active for 30 days, or until their next such
+    day. The users that come and go are summed per day, and a running total over the
+    days gives those active, so no submission is copied to the days it counts for.
+    """
+    day = F.col("created_at") - F.pmod("created_at", F.lit(_DAY))
+    accepted = verdicts.where(F.col("status") == "accepted").select(F.col("solution_id").alias("id"), F.lit(1).alias("accepted"))
+    made = solutions.select("id", "user_id", day.alias("day_start")).join(accepted, "id", "left")
+    per_user = made.groupBy("day_start", "user_id").agg(F.count(F.lit(1)).alias("submissions"), F.count("accepted").alias("accepted"))
+    following = F.lead("day_start").over(Window.partitionBy("user_id").orderBy("day_start"))
+    per_user = per_user.withColumn("until", F.least(F.col("day_start") + 30 * _DAY, following))
+    # One pass over the users' days: each adds its numbers to its own day and takes its user off again later.
+    nothing = F.lit(0).cast("bigint")
+    own = F.struct("day_start", nothing.alias("new_users"), "submissions", "accepted", F.lit(1).alias("active_users"), F.lit(1).alias("change"))
+    later = F.struct(F.col("until").alias("day_start"), nothing.alias("new_users"), nothing.alias("submissions"), nothing.alias("accepted"),
+                     F.lit(0).alias("active_users"), F.lit(-1).alias("change"))
+    signed_up = users.groupBy(day.alias("day_start")).agg(F.count(F.lit(1)).alias("new_users"))
+    parts = per_user.select(F.inline(F.array(own, later))).unionByName(signed_up, allowMissingColumns=True)
+    sums = ("new_users", "submissions", "accepted", "active_users")
+    days = parts.groupBy("day_start").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in (*sums, "change")])
+    so_far = Window.orderBy("day_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("active_users_30d", F.sum("change").over(so_far))
+    return days.where("new_users > 0 or submissions > 0").select("day_start", *sums, "active_users_30d")
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what the reports return; tests compare the operators with it.
 LEADERBOARD_SQL = f"""
@@ -127,3 +157,16 @@ SELECT t.id AS test_id, t.challenge_id, COALESCE(passed, 0) AS passed, COALESCE(
        COALESCE(passed, 0) = 0 AND COALESCE(failed, 0) + COALESCE(crashed, 0) > 0 AS never_passed
 FROM challenge_tests t LEFT JOIN p ON p.test_id = t.id LEFT JOIN c ON c.test_id = t.id
 """
+
+ACTIVITY_REPORT_SQL = f"""
+WITH v AS ({SUBMISSION_VERDICTS_SQL}),
+s AS (SELECT s.user_id, CAST(floor(s.created_at / 86400) AS BIGINT) AS day, v.status = 'accepted' AS ok
+      FROM solutions s JOIN v ON v.solution_id = s.id),
+u AS (SELECT CAST(floor(created_at / 86400) AS BIGINT) AS day, count(*) AS n FROM users GROUP BY 1),
+days AS (SELECT day FROM s UNION SELECT day FROM u)
+SELECT d.day * 86400 AS day_start, COALESCE(any_value(u.n), 0) AS new_users,
+       count(s.day) FILTER (WHERE s.day = d.day) AS submissions, count(s.day) FILTER (WHERE s.day = d.day AND ok) AS accepted,
+       count(DISTINCT s.user_id) FILTER (WHERE s.day = d.day) AS active_users, count(DISTINCT s.user_id) AS active_users_30d
+FROM days d LEFT JOIN u ON u.day = d.day LEFT JOIN s ON s.day BETWEEN d.day - 29 AND d.day
+GROUP BY d.day
+"""

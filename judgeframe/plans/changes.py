@@ -17,6 +17,7 @@ from judgeframe.operators import merging as MERGE
 from judgeframe.operators import publishing as PUB
 from judgeframe.operators.deletions import apply_effects, deletion_effects
 from judgeframe.operators.inserts import now_seconds, raise_test_counts
+from judgeframe.operators.repairs import REPAIRED_TABLES, repair_effects
 from judgeframe.schemas import STORED_TABLES
 from judgeframe.session import new_work_dir
 from judgeframe.store import Store, table_path, write_snapshot
@@ -159,10 +160,25 @@ def process_deletion_requests(spark: SparkSession, root: str, out: str | None =
         deletion_effects(s.deletion_requests, *[s.table(name) for name in STORED_TABLES]), table_path(out, "deletion_effects"))
     for name in STORED_TABLES:
         write_snapshot(apply_effects(s.table(name), name, effects), table_path(out, name))
+    return _named_rows(effects)
+
+
+def _named_rows(effects: DataFrame) -> DataFrame:
     row_key = F.coalesce(F.col("id").cast("string"), F.concat_ws(",", "user_id", "challenge_id"))
     return effects.select("table_name", row_key.alias("row_key"), "action", "test_count")
 
 
+def repair_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Remove rows without parents, dangling links and wrong test counters: write new
+    snapshots of the four tables that change and return every row deleted or changed."""
+    out = _out(spark, out, "repair_store")
+    s = Store(spark, root)
+    effects = write_snapshot(repair_effects(*[s.table(name) for name in STORED_TABLES]), table_path(out, "repair_effects"))
+    for name in REPAIRED_TABLES:
+        write_snapshot(apply_effects(s.table(name), name, effects), table_path(out, name))
+    return _named_rows(effects)
+
+
 def merge_duplicate_challenges(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fold problems stored more than once into one challenge each: write new snapshots of the
     four tables that change and return what was merged."""

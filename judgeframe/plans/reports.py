@@ -29,3 +29,9 @@ def audit_tests(spark: SparkSession, root: str) -> DataFrame:
     """How many solutions pass, fail and crash on each stored test."""
     s = Store(spark, root)
     return R.audit_tests(s.challenge_tests, s.solutions, s.runs, s.builds)
+
+
+def activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups, submissions and active users day by day."""
+    s = Store(spark, root)
+    return R.activity_report(s.users, s.solutions, submission_verdicts(s.solutions, s.challenge_tests, s.runs, s.builds))
